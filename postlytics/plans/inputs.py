@@ -39,3 +39,13 @@ def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
 
 def stored_docs(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
     return stored.read_stored(spark, table_path(data_dir, collection), collection)
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A glob naming exactly one table, for file streams.
+
+    A file stream source needs a folder or a glob; written as a glob, a table
+    stored as one file streams just like a folder of files.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
