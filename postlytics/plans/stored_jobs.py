@@ -121,3 +121,139 @@ def words_for_country(spark: SparkSession, data_dir: str, country: str = DEFAULT
 def words_for_country_by_count(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
     docs = _docs(spark, data_dir, COUNTRY_WORD_TOTALS)
     return reports.words_for_country(docs, inputs.countries(spark, data_dir), country, order=reports.BY_COUNT)
+
+
+# Reference SQL (DuckDB dialect) stating what each job above returns, over
+# the stored collections and the country list registered as views by name.
+# The tests run it beside the Spark jobs and compare the rows.
+
+_LABEL_SHAPE = "(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2}, [0-9]{4}"
+
+READ_STORED_COUNTRY_COUNTS_SQL = """
+SELECT country, CAST(SUM(count) AS BIGINT) AS count FROM country_totals GROUP BY country
+"""
+
+READ_STORED_COUNTRY_DAY_COUNTS_SQL = f"""
+SELECT country, date,
+       CASE WHEN regexp_full_match(date, '{_LABEL_SHAPE}')
+            THEN CAST(try_strptime(date, '%b %d, %Y') AS DATE) END AS day,
+       CAST(SUM(count) AS BIGINT) AS count
+FROM country_day_totals GROUP BY country, date
+"""
+
+READ_STORED_WORD_COUNTS_SQL = """
+SELECT word, CAST(SUM(count) AS BIGINT) AS count FROM word_totals GROUP BY word
+"""
+
+READ_STORED_COUNTRY_WORD_COUNTS_SQL = """
+SELECT country, word, CAST(SUM(count) AS BIGINT) AS count, MIN(_id) AS first_id
+FROM country_word_totals GROUP BY country, word
+"""
+
+EXPORT_COUNTRY_REPORT_JSON_SQL = """
+SELECT CAST(json_object('country', country, 'count', CAST(SUM(count) AS BIGINT)) AS VARCHAR) AS json
+FROM country_totals GROUP BY country
+"""
+
+AUDIT_STORED_COUNTERS_SQL = """
+WITH t AS (SELECT country, CAST(SUM(count) AS BIGINT) AS country_total FROM country_totals GROUP BY country),
+     d AS (SELECT country, CAST(SUM(count) AS BIGINT) AS day_total FROM country_day_totals GROUP BY country)
+SELECT COALESCE(t.country, d.country) AS country, country_total, day_total,
+       COALESCE(country_total = day_total, false) AS consistent
+FROM t FULL OUTER JOIN d ON t.country = d.country
+"""
+
+AUDIT_STORED_WORD_COUNTERS_SQL = """
+WITH w AS (SELECT word, CAST(SUM(count) AS BIGINT) AS word_total FROM word_totals GROUP BY word),
+     c AS (SELECT word, CAST(SUM(count) AS BIGINT) AS country_word_total FROM country_word_totals GROUP BY word)
+SELECT COALESCE(w.word, c.word) AS word, word_total, country_word_total,
+       (word_total IS NOT NULL AND (country_word_total IS NULL OR country_word_total <= word_total)) AS consistent
+FROM w FULL OUTER JOIN c ON w.word = c.word
+"""
+
+CONSOLIDATE_WORD_DOCS_SQL = """
+SELECT MIN(_id) AS _id, word, CAST(SUM(count) AS BIGINT) AS count FROM word_totals GROUP BY word
+"""
+
+CONSOLIDATE_COUNTRY_WORD_DOCS_SQL = """
+SELECT MIN(_id) AS _id, country, word, CAST(SUM(count) AS BIGINT) AS count
+FROM country_word_totals GROUP BY country, word
+"""
+
+POSTS_PER_COUNTRY_SQL = """
+SELECT country, count, CAST(row_number() OVER (ORDER BY count DESC, country) AS INTEGER) AS rank
+FROM (SELECT country, CAST(SUM(count) AS BIGINT) AS count FROM country_totals GROUP BY country)
+ORDER BY rank
+"""
+
+POSTS_FOR_COUNTRY_SQL = """
+SELECT country, CAST(SUM(count) AS BIGINT) AS count FROM country_totals
+WHERE country IN (SELECT country FROM country_names WHERE lower(country) = 'trinidad and tobago')
+GROUP BY country
+"""
+
+POSTS_PER_COUNTRY_DAY_SQL = """
+SELECT country, date, CAST(SUM(count) AS BIGINT) AS count FROM country_day_totals
+GROUP BY country, date ORDER BY country, date
+"""
+
+DAYS_FOR_COUNTRY_SQL = """
+SELECT country, date, count, CAST(row_number() OVER (ORDER BY count DESC, date) AS INTEGER) AS rank
+FROM (SELECT country, date, CAST(SUM(count) AS BIGINT) AS count FROM country_day_totals
+      WHERE country IN (SELECT country FROM country_names WHERE lower(country) = 'india')
+      GROUP BY country, date)
+ORDER BY rank
+"""
+
+COUNTRIES_FOR_DAY_SQL = """
+SELECT country, date, count, CAST(row_number() OVER (ORDER BY count DESC, country) AS INTEGER) AS rank
+FROM (SELECT country, date, CAST(SUM(count) AS BIGINT) AS count FROM country_day_totals
+      WHERE date = 'Apr 03, 2020' GROUP BY country, date)
+ORDER BY rank
+"""
+
+POSTS_FOR_COUNTRY_DAY_SQL = """
+SELECT country, date, CAST(SUM(count) AS BIGINT) AS count FROM country_day_totals
+WHERE date = 'Apr 03, 2020'
+  AND country IN (SELECT country FROM country_names WHERE lower(country) = 'india')
+GROUP BY country, date
+"""
+
+TOP_WORDS_SQL = """
+SELECT word, count, CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank
+FROM (SELECT word, CAST(SUM(count) AS BIGINT) AS count FROM word_totals GROUP BY word)
+ORDER BY rank LIMIT 100
+"""
+
+KEYWORD_MENTIONS_SQL = """
+SELECT country, CAST(SUM(count) AS BIGINT) AS count_per_country FROM country_word_totals
+WHERE word IN ('donated', 'donate', 'donation', 'contribute')
+GROUP BY country ORDER BY country
+"""
+
+KEYWORD_MENTIONS_FOR_COUNTRY_SQL = """
+SELECT country, CAST(SUM(count) AS BIGINT) AS count_per_country FROM country_word_totals
+WHERE word IN ('donated', 'donate', 'donation', 'contribute')
+  AND country IN (SELECT country FROM country_names WHERE lower(country) = 'united states')
+GROUP BY country
+"""
+
+
+def _words_sql(order: str, country_filter: str = "") -> str:
+    return f"""
+SELECT country, list(word ORDER BY rn) AS words
+FROM (SELECT country, word,
+             row_number() OVER (PARTITION BY country ORDER BY {order}) AS rn
+      FROM (SELECT country, word, MIN(_id) AS mark, SUM(count) AS total
+            FROM country_word_totals {country_filter} GROUP BY country, word))
+WHERE rn <= 100
+GROUP BY country ORDER BY country
+"""
+
+
+_INDIA = "WHERE country IN (SELECT country FROM country_names WHERE lower(country) = 'india')"
+
+WORDS_PER_COUNTRY_SQL = _words_sql("mark, word")
+WORDS_PER_COUNTRY_BY_COUNT_SQL = _words_sql("total DESC, word")
+WORDS_FOR_COUNTRY_SQL = _words_sql("mark, word", _INDIA)
+WORDS_FOR_COUNTRY_BY_COUNT_SQL = _words_sql("total DESC, word", _INDIA)
