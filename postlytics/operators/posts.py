@@ -47,12 +47,16 @@ def parse_post_json(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     is null on a corrupt payload.
     """
     payload = decode_utf8(F.col("value"))
+    doc = F.from_json(payload, POST_JSON, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    # The decoded payload and its parse come out of a one-element ``inline``.
+    # Filters on them (such as "accepted") then stay above the parse instead
+    # of being pushed below it with the parse inlined, which would parse every
+    # payload twice.
     parsed = records.select(
         "partition",
         "offset",
         *keep,
-        payload.alias("payload"),
-        F.from_json(payload, POST_JSON, {"columnNameOfCorruptRecord": CORRUPT_FIELD}).alias("_doc"),
+        F.inline(F.array(F.struct(payload.alias("payload"), doc.alias("_doc")))),
     )
     doc = F.col("_doc")
     corrupt = (

@@ -21,7 +21,22 @@ def read_post_feed(spark: SparkSession, path: str, topic: str = TRACKED_TOPIC) -
     The topic filter reaches the Parquet scan, so other topics are skipped by
     row-group statistics where possible.
     """
-    return spark.read.schema(BROKER_RECORD).parquet(path).where(F.col("topic") == topic)
+    records = spark.read.schema(BROKER_RECORD).parquet(path).where(F.col("topic") == topic)
+    return spread(records)
+
+
+def spread(records: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread records over at least ``partitions`` tasks (default: the cluster's
+    parallelism) when the scan yields fewer.
+
+    Parsing payloads costs far more than moving them, so a feed stored in a
+    few unsplittable files is shuffled round-robin once; a feed already read
+    by enough tasks is left as it is and no shuffle is added.
+    """
+    target = partitions or records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= target:
+        return records
+    return records.repartition(target)
 
 
 def read_post_stream(

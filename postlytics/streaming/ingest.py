@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators import counters, posts
+from postlytics.sources.feed import spread
 from postlytics.sources.sinks import batch_path, ensure_table, read_batches, write_batch
 
 EVERY_TWO_SECONDS = {"processingTime": "2 seconds"}
@@ -31,7 +32,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, countries: DataFram
     """Clean one micro-batch and write its posts, rejects and counter deltas."""
     spark = batch.sparkSession
     posts_path = batch_path(f"{root}/posts", batch_id)
-    classified = posts.classify_and_clean(batch, countries, stop_words)
+    classified = posts.classify_and_clean(spread(batch), countries, stop_words)
     classified.write.mode("overwrite").partitionBy("outcome").parquet(posts_path)
     clean = posts.accepted_part(spark.read.parquet(posts_path))
     word, country_word = counters.word_and_country_word_counts(clean)
