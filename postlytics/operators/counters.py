@@ -48,17 +48,36 @@ def word_counts(clean: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+# (post_id, pos) is packed into one decimal, post_id * 10^10 + pos, whose
+# order is the pair's order because 0 < pos < 10^10.  The minimum of a
+# fixed-width number keeps the aggregation a hash aggregation; the minimum of
+# a struct would force a sort of every exploded word row.
+_POS_SPAN = 10**10
+_PACKED = "decimal(38,0)"
+
+
+def packed_first(post_id: str = "post_id", pos: str = "pos") -> F.Column:
+    """Minimum of the (post_id, pos) pairs, packed; see ``unpack_first``."""
+    packed = F.col(post_id).cast(_PACKED) * F.lit(_POS_SPAN).cast(_PACKED) + F.col(pos).cast(_PACKED)
+    return F.min(packed.cast(_PACKED)).alias("first")
+
+
 def _first_seen() -> F.Column:
-    return F.min(F.struct("post_id", "pos")).alias("first")
+    return packed_first()
+
+
+def unpack_first(first: str = "first") -> list[F.Column]:
+    """``first_post_id`` and ``first_pos`` from a packed minimum."""
+    post_id = F.floor(F.col(first) / F.lit(_POS_SPAN))
+    pos = F.col(first) - post_id * F.lit(_POS_SPAN)
+    return [post_id.cast("long").alias("first_post_id"), pos.cast("int").alias("first_pos")]
 
 
 def country_word_counts(clean: DataFrame) -> DataFrame:
     """Columns: country, word, count, first_post_id, first_pos."""
     words = explode_post_words(located_posts(clean))
     folded = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("count"), _first_seen())
-    return folded.select(
-        "country", "word", "count", F.col("first.post_id").alias("first_post_id"), F.col("first.pos").alias("first_pos")
-    )
+    return folded.select("country", "word", "count", *unpack_first())
 
 
 def word_and_country_word_counts(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,9 +89,7 @@ def word_and_country_word_counts(clean: DataFrame) -> tuple[DataFrame, DataFrame
     words = explode_post_words(clean)
     by_country = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("count"), _first_seen())
     word = by_country.groupBy("word").agg(F.sum("count").alias("count"))
-    country_word = by_country.where(F.col("country").isNotNull()).select(
-        "country", "word", "count", F.col("first.post_id").alias("first_post_id"), F.col("first.pos").alias("first_pos")
-    )
+    country_word = by_country.where(F.col("country").isNotNull()).select("country", "word", "count", *unpack_first())
     return word, country_word
 
 

@@ -76,9 +76,8 @@ def fold_counter(spark: SparkSession, root: str, name: str) -> DataFrame:
     keys = counters.COUNTER_KEYS[name]
     total = F.sum("count").alias("count")
     if name == "country_word":
-        first = F.min(F.struct("first_post_id", "first_pos")).alias("first")
-        folded = rows.groupBy(*keys).agg(total, first)
-        return folded.select(*keys, "count", "first.first_post_id", "first.first_pos")
+        folded = rows.groupBy(*keys).agg(total, counters.packed_first("first_post_id", "first_pos"))
+        return folded.select(*keys, "count", *counters.unpack_first())
     return rows.groupBy(*keys).agg(total)
 
 

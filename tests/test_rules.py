@@ -188,3 +188,19 @@ def test_stored_day_labels(spark):
         "Apr 03, 2020": (dt.date(2020, 4, 3), 3), "Apr 03,2020": (None, 2),
         "Feb 30, 2020": (None, 1), "apr 03, 2020": (None, 1),
     }
+
+
+def test_first_seen_packing_round_trips(spark):
+    rows = [
+        ("x", 9_000_000_000_000_000_007, 3),
+        ("x", 9_000_000_000_000_000_007, 2),
+        ("x", 9_000_000_000_000_000_008, 1),
+        ("y", 5, 2_000_000_000),
+        ("y", 6, 1),
+    ]
+    df = spark.createDataFrame(rows, "word string, post_id long, pos int")
+    got = df.groupBy("word").agg(counters.packed_first()).select("word", *counters.unpack_first()).collect()
+    assert {r.word: (r.first_post_id, r.first_pos) for r in got} == {
+        "x": (9_000_000_000_000_000_007, 2),
+        "y": (5, 2_000_000_000),
+    }
