@@ -36,8 +36,12 @@ def build_session(app_name: str = "postlytics", master: str | None = None, conf:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set on the session."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The cluster's shared checkpoint folder, as set on the session.
+
+    ``spark.checkpoint.dir`` wins; otherwise the folder given to
+    ``SparkContext.setCheckpointDir`` is used.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; set it to a folder every executor can reach"
