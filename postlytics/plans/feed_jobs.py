@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.operators import counters, posts, reports
+from postlytics.operators import counters, posts, quality, reports
 from postlytics.plans import inputs
 from postlytics.session import new_run_folder
 from postlytics.sources.sinks import write_table
@@ -142,3 +142,21 @@ def words_per_country_from_feed(spark: SparkSession, data_dir: str) -> DataFrame
     cw = counters.country_word_counts(_clean(spark, data_dir))
     order = [F.asc("first_post_id"), F.asc("first_pos"), F.asc("word")]
     return reports.first_k_per_country(cw, order, reports.TOP_K).orderBy("country")
+
+
+def late_arrivals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accepted records of each day arrived on a later day."""
+    clean = posts.clean_posts(
+        inputs.feed(spark, data_dir),
+        inputs.countries(spark, data_dir),
+        inputs.stop_words(spark, data_dir),
+        keep=("timestamp",),
+    )
+    return quality.late_arrivals_per_day(clean)
+
+
+def feed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct positions and copies per topic partition, all topics."""
+    from postlytics.sources.feed import read_post_feed_all_topics
+
+    return quality.feed_copies(read_post_feed_all_topics(spark, inputs.table_path(data_dir, inputs.POST_FEED)))

@@ -25,6 +25,11 @@ def read_post_feed(spark: SparkSession, path: str, topic: str = TRACKED_TOPIC) -
     return spread(records)
 
 
+def read_post_feed_all_topics(spark: SparkSession, path: str) -> DataFrame:
+    """Retained broker records of every topic, read as a table."""
+    return spark.read.schema(BROKER_RECORD).parquet(path)
+
+
 def spread(records: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread records over at least ``partitions`` tasks (default: the cluster's
     parallelism) when the scan yields fewer.

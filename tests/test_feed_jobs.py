@@ -144,3 +144,30 @@ def test_post_words(spark, any_dir, job):
     got = Counter((r.partition, r.offset, tuple(r.words)) for r in getattr(feed_jobs, job)(spark, any_dir).collect())
     want = Counter((r["partition"], r["offset"], tuple(r["words"])) for r in brute(any_dir).accepted())
     assert got == want
+
+
+def test_late_arrivals_per_day(spark, any_dir):
+    import datetime as dt
+
+    arrivals = {}
+    for r in rows(any_dir, "post_feed"):
+        if r["topic"] == "tracked_posts":
+            arrivals.setdefault((r["partition"], r["offset"]), r["timestamp"].astimezone(dt.timezone.utc).date())
+    want = {}
+    for r in brute(any_dir).accepted():
+        lag = (arrivals[(r["partition"], r["offset"])] - r["day"]).days
+        n, late, top = want.get(r["day"], (0, 0, None))
+        want[r["day"]] = (n + 1, late + (lag > 0), lag if top is None else max(top, lag))
+    got = {r.day: (r.records, r.late_records, r.max_days_late) for r in feed_jobs.late_arrivals_per_day(spark, any_dir).collect()}
+    assert got == want
+
+
+def test_feed_copies(spark, any_dir):
+    per = Counter((r["topic"], r["partition"], r["offset"]) for r in rows(any_dir, "post_feed"))
+    want = {}
+    for (topic, part, _), n in per.items():
+        total, positions = want.get((topic, part), (0, 0))
+        want[(topic, part)] = (total + n, positions + 1)
+    got = {(r.topic, r.partition): (r.rows, r.positions) for r in feed_jobs.feed_copies(spark, any_dir).collect()}
+    assert got == want
+    assert all(r.copies == r.rows - r.positions for r in feed_jobs.feed_copies(spark, any_dir).collect())
