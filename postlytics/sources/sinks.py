@@ -8,6 +8,7 @@ twice.  A table's totals are the sums over its batches.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,51 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id int").parquet(table)
 
 
+def snapshot_path(table: str, upto_batch: int) -> str:
+    return f"{table}/_snapshots/upto={int(upto_batch)}"
+
+
+def latest_snapshot(spark: SparkSession, table: str, schema: str) -> tuple[int, DataFrame] | None:
+    """The newest rolled-up snapshot of a table and the last batch it covers.
+
+    Snapshots live under ``<table>/_snapshots/upto=N``; the underscore keeps
+    them out of the batch listing.  Only committed files are listed.
+    """
+    try:
+        files = spark.read.schema(schema).parquet(f"{table}/_snapshots").inputFiles()
+    except AnalysisException:
+        return None
+    covered = [int(part.split("=", 1)[1]) for f in files for part in f.split("/") if part.startswith("upto=")]
+    if not covered:
+        return None
+    upto = max(covered)
+    return upto, spark.read.schema(schema).parquet(snapshot_path(table, upto))
+
+
+def read_rolled_up(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Rows of a per-batch table: the latest snapshot plus every newer batch.
+
+    The result has the batch rows' columns plus ``batch_id`` (snapshot rows
+    carry the last batch they cover).  Folding it gives the same totals as
+    folding every batch.
+    """
+    batches = read_batches(spark, table, schema)
+    snapshot = latest_snapshot(spark, table, schema)
+    if snapshot is None:
+        return batches
+    upto, rows = snapshot
+    return batches.where(F.col("batch_id") > upto).unionByName(rows.withColumn("batch_id", F.lit(upto)))
+
+
+def write_snapshot(rolled_up: DataFrame, table: str, upto_batch: int) -> None:
+    """Write a table's folded rows for batches up to ``upto_batch``.
+
+    Writing the same snapshot again replaces it; batch folders are left in
+    place and newer readers simply skip the batches a snapshot covers.
+    """
+    rolled_up.write.mode("overwrite").parquet(snapshot_path(table, upto_batch))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a result to ``path`` and return it read back.
 

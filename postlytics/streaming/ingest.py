@@ -16,7 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators import counters, posts
 from postlytics.sources.feed import spread
-from postlytics.sources.sinks import batch_path, ensure_table, read_batches, write_batch
+from postlytics.sources.sinks import (
+    batch_path,
+    ensure_table,
+    latest_snapshot,
+    read_rolled_up,
+    write_batch,
+    write_snapshot,
+)
 
 EVERY_TWO_SECONDS = {"processingTime": "2 seconds"}
 
@@ -70,9 +77,17 @@ def start_ingest(
     )
 
 
-def fold_counter(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Totals of one counter table over all its batches."""
-    rows = read_batches(spark, f"{root}/{name}", COUNTER_SCHEMAS[name])
+def fold_counter(spark: SparkSession, root: str, name: str, upto_batch: int | None = None) -> DataFrame:
+    """Totals of one counter table over all its batches (or those up to
+    ``upto_batch``), starting from its latest rolled-up snapshot."""
+    rows = read_rolled_up(spark, f"{root}/{name}", COUNTER_SCHEMAS[name])
+    if upto_batch is not None:
+        rows = rows.where(F.col("batch_id") <= upto_batch)
+    return fold_rows(rows, name)
+
+
+def fold_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Fold per-batch counter rows by key."""
     keys = counters.COUNTER_KEYS[name]
     total = F.sum("count").alias("count")
     if name == "country_word":
@@ -90,3 +105,18 @@ def read_counters(spark: SparkSession, root: str) -> DataFrame:
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Records the job set aside, with their reason."""
     return posts.rejected_part(spark.read.parquet(f"{root}/posts"))
+
+
+def roll_up_counters(spark: SparkSession, root: str, upto_batch: int) -> None:
+    """Roll each counter's batches up to ``upto_batch`` into one snapshot.
+
+    A long-running stream writes a few small files per counter every
+    trigger; readers of a rolled-up table read one snapshot plus the newer
+    batches instead.  Run it for a batch the stream has already committed.
+    """
+    for name, schema in COUNTER_SCHEMAS.items():
+        table = f"{root}/{name}"
+        current = latest_snapshot(spark, table, schema)
+        if current is not None and current[0] >= upto_batch:
+            continue
+        write_snapshot(fold_counter(spark, root, name, upto_batch), table, upto_batch)

@@ -93,6 +93,14 @@ def test_ingest_across_batches_and_restart(spark, small_dir, split_feed, brute_f
     ingest.ingest_batch(replay, 0, root, countries, stops)
     assert stacked(ingest.read_counters(spark, root)) == expected_counters(brute_feed)
 
+    # Rolling batches up into snapshots leaves every total unchanged.
+    ingest.roll_up_counters(spark, root, 2)
+    assert stacked(ingest.read_counters(spark, root)) == expected_counters(brute_feed)
+    ingest.roll_up_counters(spark, root, 4)
+    ingest.roll_up_counters(spark, root, 4)
+    ingest.roll_up_counters(spark, root, 3)
+    assert stacked(ingest.read_counters(spark, root)) == expected_counters(brute_feed)
+
     rejects = Counter(r.reason for r in ingest.read_rejects(spark, root).collect())
     assert rejects == Counter(r["reason"] for r in brute_feed.records if r["reason"])
 
