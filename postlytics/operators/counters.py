@@ -80,16 +80,22 @@ def country_word_counts(clean: DataFrame) -> DataFrame:
     return folded.select("country", "word", "count", *unpack_first())
 
 
-def word_and_country_word_counts(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both word counters from one pass over the exploded words.
+def words_by_country(clean: DataFrame) -> DataFrame:
+    """Every kept word folded by (country, word), unknown countries included.
 
-    Words are folded once by (country, word), unknown countries included;
-    the word counter is then a small second fold of that result.
+    This one pass over the exploded words feeds both word counters; write it
+    once and derive them with ``split_words_by_country``.
+    Columns: country, word, count, first_post_id, first_pos.
     """
     words = explode_post_words(clean)
-    by_country = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("count"), _first_seen())
+    folded = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("count"), _first_seen())
+    return folded.select("country", "word", "count", *unpack_first())
+
+
+def split_words_by_country(by_country: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The word counter (a small second fold) and the country-word counter."""
     word = by_country.groupBy("word").agg(F.sum("count").alias("count"))
-    country_word = by_country.where(F.col("country").isNotNull()).select("country", "word", "count", *unpack_first())
+    country_word = by_country.where(F.col("country").isNotNull())
     return word, country_word
 
 

@@ -113,7 +113,8 @@ def backfill_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_run_folder(spark, "backfill")
     clean = posts.accepted_part(write_classified(spark, data_dir, folder))
-    word, country_word = counters.word_and_country_word_counts(clean)
+    by_country = write_table(counters.words_by_country(clean), f"{folder}/words_by_country")
+    word, country_word = counters.split_words_by_country(by_country)
     tables = {
         "country": counters.country_counts(clean),
         "country_day": counters.country_day_counts(clean),

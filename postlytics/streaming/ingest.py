@@ -42,7 +42,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, countries: DataFram
     classified = posts.classify_and_clean(spread(batch), countries, stop_words)
     classified.write.mode("overwrite").partitionBy("outcome").parquet(posts_path)
     clean = posts.accepted_part(spark.read.parquet(posts_path))
-    word, country_word = counters.word_and_country_word_counts(clean)
+    by_country_path = batch_path(f"{root}/words_by_country", batch_id)
+    counters.words_by_country(clean).write.mode("overwrite").parquet(by_country_path)
+    word, country_word = counters.split_words_by_country(spark.read.parquet(by_country_path))
     deltas = {
         "country": counters.country_counts(clean),
         "country_day": counters.country_day_counts(clean),
