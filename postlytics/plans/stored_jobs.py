@@ -7,7 +7,6 @@ arguments named below; the operators in ``operators.reports`` take any.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlytics.operators import reports, stored
 from postlytics.plans import inputs

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators import counters, posts
+from postlytics.sources.feed import spread
 from postlytics.sources.sinks import ensure_table, read_batches, write_batch
 from postlytics.streaming.ingest import COUNTER_SCHEMAS, EVERY_TWO_SECONDS, fold_counter
 
@@ -74,6 +75,7 @@ def start_word_counts(
     build = counters.word_counts if name == "word" else counters.country_word_counts
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         if name == "word":
             clean = posts.with_words(
                 posts.classify_records(batch).where(F.col("reason").isNull()), stop_words
