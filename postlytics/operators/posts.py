@@ -129,15 +129,51 @@ def with_country(posts: DataFrame, countries: DataFrame) -> DataFrame:
     return joined.withColumnRenamed("_listed", "country")
 
 
-def with_words(posts: DataFrame, stop_words: list[str]) -> DataFrame:
-    """Add ``words``: distinct kept words in order of first occurrence."""
+StopWords = list[str] | DataFrame
+
+
+def with_words(posts: DataFrame, stop_words: StopWords) -> DataFrame:
+    """Add ``words``: distinct kept words in order of first occurrence.
+
+    A stop-word list is applied inside the expression; a stop-word table
+    too large to ship to every task is applied with a join.
+    """
+    if isinstance(stop_words, DataFrame):
+        return _with_words_by_join(posts, stop_words)
     return posts.withColumn("words", kept_words(F.col("text"), stop_words))
 
 
+def _with_words_by_join(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``with_words`` for a stop-word table of any size.
+
+    Candidate tokens are exploded with their positions, stop words are
+    removed with an anti join, and the survivors are gathered back per record
+    position (partition, offset).  Rows sharing a position are copies of one
+    record, so their identical tokens collapse into one list that every copy
+    receives.
+    """
+    if posts.isStreaming:
+        raise ValueError("a stop-word table above the list limit needs a batch input (use foreachBatch)")
+    keys = ["partition", "offset"]
+    candidates = posts.withColumn("_candidates", kept_words(F.col("text"), []))
+    tokens = candidates.select(*keys, F.posexplode("_candidates").alias("_pos", "_token"))
+    stops = stop_words.select(F.col("word").alias("_token")).distinct()
+    kept = tokens.join(stops, "_token", "left_anti")
+    gathered = kept.groupBy(*keys).agg(
+        F.array_distinct(F.sort_array(F.collect_list(F.struct("_pos", "_token")))).alias("_kept")
+    )
+    joined = candidates.join(gathered, keys, "left")
+    words = F.when(
+        F.col("text").isNotNull(),
+        F.coalesce(F.transform("_kept", lambda t: t["_token"]), F.array().cast("array<string>")),
+    )
+    return joined.withColumn("words", words).drop("_candidates", "_kept")
+
+
 def clean_posts(
     records: DataFrame,
     countries: DataFrame,
-    stop_words: list[str],
+    stop_words: StopWords,
     keep: Iterable[str] = (),
 ) -> DataFrame:
     """Accepted records as clean posts.
@@ -192,7 +228,7 @@ def resolve_country(records: DataFrame, countries: DataFrame) -> DataFrame:
     return resolved.select("partition", "offset", "post_id", "location", "candidate", "country")
 
 
-def post_words(records: DataFrame, stop_words: list[str]) -> DataFrame:
+def post_words(records: DataFrame, stop_words: StopWords) -> DataFrame:
     """Kept words of every accepted record (no country lookup needed).
 
     Columns: partition, offset, post_id, words.
@@ -239,7 +275,7 @@ def explode_post_words(clean: DataFrame) -> DataFrame:
     return exploded.where(F.col("word").isNotNull()).withColumn("pos", (F.col("pos") + 1).cast("int"))
 
 
-def classify_and_clean(records: DataFrame, countries: DataFrame, stop_words: list[str]) -> DataFrame:
+def classify_and_clean(records: DataFrame, countries: DataFrame, stop_words: StopWords) -> DataFrame:
     """Every record once, with its outcome, ready to be split into two tables.
 
     Accepted records carry their clean columns; rejected ones carry their
@@ -248,7 +284,7 @@ def classify_and_clean(records: DataFrame, countries: DataFrame, stop_words: lis
     of the feed.  Columns: partition, offset, post_id, day, country, words,
     reason, payload, outcome.
     """
-    classified = with_country(classify_records(records), countries)
+    classified = with_words(with_country(classify_records(records), countries), stop_words)
     accepted = F.col("reason").isNull()
     return classified.select(
         "partition",
@@ -256,7 +292,7 @@ def classify_and_clean(records: DataFrame, countries: DataFrame, stop_words: lis
         F.when(accepted, F.col("post_id")).alias("post_id"),
         F.when(accepted, F.col("day")).alias("day"),
         F.when(accepted, F.col("country")).alias("country"),
-        F.when(accepted, kept_words(F.col("text"), stop_words)).alias("words"),
+        F.when(accepted, F.col("words")).alias("words"),
         "reason",
         F.when(~accepted, F.col("payload")).alias("payload"),
         F.coalesce(F.col("reason"), F.lit(ACCEPTED)).alias("outcome"),

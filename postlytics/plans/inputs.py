@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlytics.operators.posts import StopWords
 from postlytics.sources import stored
 from postlytics.sources.feed import read_post_feed
 from postlytics.sources.relay import read_relay_messages
@@ -32,7 +33,7 @@ def countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("country string").parquet(table_path(data_dir, COUNTRY_NAMES))
 
 
-def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+def stop_words(spark: SparkSession, data_dir: str) -> StopWords:
     table = spark.read.schema("word string").parquet(table_path(data_dir, STOP_WORDS))
     return load_stop_words(table)
 

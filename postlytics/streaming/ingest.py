@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators import counters, posts
+from postlytics.operators.posts import StopWords
 from postlytics.sources.feed import spread
 from postlytics.sources.sinks import (
     batch_path,
@@ -35,7 +36,7 @@ COUNTER_SCHEMAS = {
 }
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, root: str, countries: DataFrame, stop_words: list[str]) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, root: str, countries: DataFrame, stop_words: StopWords) -> None:
     """Clean one micro-batch and write its posts, rejects and counter deltas."""
     spark = batch.sparkSession
     posts_path = batch_path(f"{root}/posts", batch_id)
@@ -59,7 +60,7 @@ def start_ingest(
     records: DataFrame,
     root: str,
     countries: DataFrame,
-    stop_words: list[str],
+    stop_words: StopWords,
     checkpoint: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:

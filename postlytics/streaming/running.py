@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators import counters, posts
+from postlytics.operators.posts import StopWords
 from postlytics.sources.feed import spread
 from postlytics.sources.sinks import ensure_table, read_batches, write_batch
 from postlytics.streaming.ingest import COUNTER_SCHEMAS, EVERY_TWO_SECONDS, fold_counter
@@ -35,7 +36,7 @@ def start_running_counts(
     keys: Sequence[str],
     table: str,
     countries: DataFrame,
-    stop_words: list[str],
+    stop_words: StopWords,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
@@ -65,7 +66,7 @@ def start_word_counts(
     name: str,
     root: str,
     countries: DataFrame,
-    stop_words: list[str],
+    stop_words: StopWords,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:

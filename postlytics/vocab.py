@@ -40,11 +40,17 @@ def bounded_values(df: DataFrame, column: str, limit: int = MAX_LIST_ENTRIES) ->
     return sorted(row[0] for row in values)
 
 
-def load_stop_words(df: DataFrame, limit: int = MAX_LIST_ENTRIES) -> list[str]:
+def load_stop_words(df: DataFrame, limit: int = MAX_LIST_ENTRIES) -> list[str] | DataFrame:
     """Stop words that can affect results.
 
     Only lower-case ASCII words of three or more letters can ever match a kept
-    token, so the rest of the table is dropped before the list is shipped.
+    token, so the rest of the table is dropped first.  Up to ``limit``
+    distinct words come back as a list that every task holds as a hash set;
+    a longer list comes back as a one-column DataFrame ``word``, which the
+    word extraction then applies with a join instead.
     """
-    kept = df.where(F.col("word").rlike(r"\A[a-z]{3,}\z"))
-    return bounded_values(kept, "word", limit)
+    kept = df.where(F.col("word").rlike(r"\A[a-z]{3,}\z")).select("word").distinct()
+    try:
+        return bounded_values(kept, "word", limit)
+    except ValueError:
+        return kept

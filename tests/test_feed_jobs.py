@@ -171,3 +171,20 @@ def test_feed_copies(spark, any_dir):
     got = {(r.topic, r.partition): (r.rows, r.positions) for r in feed_jobs.feed_copies(spark, any_dir).collect()}
     assert got == want
     assert all(r.copies == r.rows - r.positions for r in feed_jobs.feed_copies(spark, any_dir).collect())
+
+
+def test_large_stop_lists_use_a_join(spark, any_dir):
+    from postlytics.operators import posts
+    from postlytics.plans import inputs
+    from postlytics.vocab import load_stop_words
+
+    table = spark.read.parquet(f"{any_dir}/stop_words.parquet")
+    as_table = load_stop_words(table, limit=2)
+    assert not isinstance(as_table, list)
+    feed, countries = inputs.feed(spark, any_dir), inputs.countries(spark, any_dir)
+    by_join = posts.clean_posts(feed, countries, as_table)
+    got = Counter((r.partition, r.offset, r.country, tuple(r.words)) for r in by_join.collect())
+    want = Counter((r["partition"], r["offset"], r["country"], tuple(r["words"])) for r in brute(any_dir).accepted())
+    assert got == want
+    rejects = posts.rejected_part(posts.classify_and_clean(feed, countries, as_table))
+    assert rejects.count() == sum(1 for r in brute(any_dir).records if r["reason"])
