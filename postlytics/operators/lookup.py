@@ -1,11 +1,11 @@
-"""Joins against small reference tables."""
+"""Joins against small lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table shipped whole to every task.
+# Largest lookup table shipped whole to every task.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -17,9 +17,9 @@ def lookup_join(
     how: str = "left",
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``df`` to a reference table on ``df[on] == dim[dim_key]``.
+    """Join ``df`` to a lookup table on ``df[on] == dim[dim_key]``.
 
-    The reference table is broadcast only after its row count has been
+    The lookup table is broadcast only after its row count has been
     checked against ``max_rows``; a larger one is joined with a shuffle, and
     adaptive execution splits a skewed key.
     """

@@ -1,4 +1,4 @@
-"""Fixed vocabularies and loaders for the reference lists kept in tables."""
+"""Fixed vocabularies and loaders for the lookup lists kept in tables."""
 
 from __future__ import annotations
 
@@ -14,13 +14,13 @@ DONATION_WORDS = ("donated", "donate", "donation", "contribute")
 # Topic the collector publishes to and the stream job reads.
 TRACKED_TOPIC = "tracked_posts"
 
-# Reference lists (country names, stop words) are small by nature.  They are
+# Lookup lists (country names, stop words) are small by nature.  They are
 # shipped to every task, so their size is checked before that happens.
 MAX_LIST_ENTRIES = 100_000
 
 
 def bounded_values(df: DataFrame, column: str, limit: int = MAX_LIST_ENTRIES) -> list[str]:
-    """Distinct non-null values of one column of a small reference table.
+    """Distinct non-null values of one column of a small lookup table.
 
     Raises ``ValueError`` when the table holds more than ``limit`` distinct
     values, instead of pulling an unbounded list onto the Spark driver.
@@ -34,7 +34,7 @@ def bounded_values(df: DataFrame, column: str, limit: int = MAX_LIST_ENTRIES) ->
     )
     if len(values) > limit:
         raise ValueError(
-            f"reference list {column!r} has more than {limit} distinct entries; "
+            f"lookup list {column!r} has more than {limit} distinct entries; "
             "raise the limit only if every task can hold it"
         )
     return sorted(row[0] for row in values)
