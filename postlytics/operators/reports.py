@@ -154,3 +154,17 @@ def words_for_country(
     """``words_per_country`` for one country.  Columns: country, words."""
     mine = _for_country(_country_words(country_word_docs), countries, country)
     return first_k_per_country(mine, _order(order), k)
+
+
+def top_words_per_day(clean: DataFrame, k: int = 10) -> DataFrame:
+    """Each day's k words found in the most clean posts, any country.
+
+    Ranked by count, then word; the per-day cut happens inside every task
+    before the shuffle, so a busy day moves at most k rows per task.
+    Columns: day, word, count, rank.
+    """
+    words = clean.select("day", F.explode("words").alias("word"))
+    counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
+    window = Window.partitionBy("day").orderBy(F.desc("count"), F.asc("word"))
+    ranked = counts.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
+    return ranked.orderBy("day", "rank")

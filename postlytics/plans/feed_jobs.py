@@ -161,3 +161,8 @@ def feed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     from postlytics.sources.feed import read_post_feed_all_topics
 
     return quality.feed_copies(read_post_feed_all_topics(spark, inputs.table_path(data_dir, inputs.POST_FEED)))
+
+
+def top_words_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten most common words, a daily trend the stored counters lack."""
+    return reports.top_words_per_day(_clean(spark, data_dir))

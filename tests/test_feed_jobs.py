@@ -188,3 +188,16 @@ def test_large_stop_lists_use_a_join(spark, any_dir):
     assert got == want
     rejects = posts.rejected_part(posts.classify_and_clean(feed, countries, as_table))
     assert rejects.count() == sum(1 for r in brute(any_dir).records if r["reason"])
+
+
+def test_top_words_per_day(spark, any_dir):
+    per_day = {}
+    for r in brute(any_dir).accepted():
+        day = per_day.setdefault(r["day"], Counter())
+        day.update(r["words"])
+    want = []
+    for day, counts in per_day.items():
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        want += [(day, w, c, i) for i, (w, c) in enumerate(ranked, 1)]
+    got = [(r.day, r.word, r["count"], r["rank"]) for r in feed_jobs.top_words_per_day(spark, any_dir).collect()]
+    assert got == sorted(want, key=lambda t: (t[0], t[3]))

@@ -15,7 +15,7 @@ from postlytics.operators.collector import collect_tracked_posts
 from postlytics.plans import inputs
 from postlytics.sources.feed import read_post_stream
 from postlytics.sources.relay import read_relay_stream
-from postlytics.sources.sinks import publish_stream
+from postlytics.sources.sinks import ensure_table, publish_stream
 from postlytics.streaming import ingest, running
 from postlytics.streaming.jobs import run_until_caught_up
 
@@ -159,3 +159,27 @@ def test_stream_job_uses_production_trigger(spark, small_dir):
     n = sum(1 for r in rows(small_dir, "post_feed") if r["topic"] == "tracked_posts")
     assert df.count() == n
     assert run_until_caught_up is jobs.run_until_caught_up
+
+
+def test_ingest_recovers_from_a_failed_batch(spark, small_dir, split_feed, brute_feed):
+    """A micro-batch that fails midway is redone on restart, never counted twice."""
+    root = tempfile.mkdtemp(prefix="ingest-failure-")
+    countries = inputs.countries(spark, small_dir)
+    stops = inputs.stop_words(spark, small_dir)
+    for name, schema in ingest.COUNTER_SCHEMAS.items():
+        ensure_table(spark, f"{root}/{name}", schema)
+
+    def failing(batch, batch_id):
+        ingest.ingest_batch(batch, batch_id, root, countries, stops)
+        if batch_id == 2:
+            raise RuntimeError("simulated task loss after the batch's writes")
+
+    q = (
+        one_file_per_batch(spark, split_feed).writeStream.foreachBatch(failing)
+        .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
+    )
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    q = ingest.start_ingest(one_file_per_batch(spark, split_feed), root, countries, stops, trigger=ALL_AT_ONCE)
+    q.awaitTermination()
+    assert stacked(ingest.read_counters(spark, root)) == expected_counters(brute_feed)
