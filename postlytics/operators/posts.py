@@ -36,7 +36,8 @@ MISSING_TEXT = "missing_text"
 ACCEPTED = "accepted"
 REJECT_REASONS = (BAD_JSON, BAD_TIMESTAMP, BAD_LOCATION, MISSING_TEXT)
 
-_POST_FIELDS = ("post_id", "created_at", "timestamp_ms", "text", "location")
+# Stop words: a list shipped to every task, or a table applied with a join.
+StopWords = list[str] | DataFrame
 
 
 def parse_post_json(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -129,9 +130,6 @@ def with_country(posts: DataFrame, countries: DataFrame) -> DataFrame:
     return joined.withColumnRenamed("_listed", "country")
 
 
-StopWords = list[str] | DataFrame
-
-
 def with_words(posts: DataFrame, stop_words: StopWords) -> DataFrame:
     """Add ``words``: distinct kept words in order of first occurrence.
 
@@ -304,8 +302,10 @@ REJECT_COLUMNS = ("partition", "offset", "reason", "payload")
 
 
 def accepted_part(classified: DataFrame) -> DataFrame:
+    """Clean posts from a table written by ``classify_and_clean``."""
     return classified.where(F.col("outcome") == ACCEPTED).select(*CLEAN_COLUMNS)
 
 
 def rejected_part(classified: DataFrame) -> DataFrame:
+    """Rejected records from a table written by ``classify_and_clean``."""
     return classified.where(F.col("outcome") != ACCEPTED).select(*REJECT_COLUMNS)

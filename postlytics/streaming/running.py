@@ -42,6 +42,7 @@ def start_running_counts(
 ) -> StreamingQuery:
     """Start a stateful running count keyed by ``keys`` (country or country, day)."""
     live = running_counts(posts.clean_posts(records, countries, stop_words), keys)
+    ensure_table(records.sparkSession, table, _running_schema(live))
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed, table, batch_id)
@@ -55,6 +56,10 @@ def start_running_counts(
     )
 
 
+def _running_schema(live: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in live.schema.fields)
+
+
 def read_running_counts(spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """Current totals: each key's count from the latest batch that changed it."""
     rows = read_batches(spark, table, schema)
