@@ -33,7 +33,7 @@ def write_classified(spark: SparkSession, data_dir: str, folder: str) -> DataFra
         inputs.feed(spark, data_dir), inputs.countries(spark, data_dir), inputs.stop_words(spark, data_dir)
     )
     path = f"{folder}/posts"
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    classified.write.partitionBy("outcome").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,9 +1,9 @@
 """Upserts of new feed records into the stored counters.
 
 New counts are first written as one applied batch, ``applied/batch_id=N``;
-writing batch N again replaces it, so applying the same records twice adds
+writing batch N again supersedes it, so applying the same records twice adds
 them once.  The merged counter (stored totals plus every applied batch) is
-then written as a new collection with one document per key.
+then written as a new version of the collection with one document per key.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postlytics.operators import counters, posts, stored
 from postlytics.plans import inputs
 from postlytics.session import new_run_folder
-from postlytics.sources.sinks import ensure_table, read_batches, write_batch, write_table
+from postlytics.sources.sinks import ensure_table, new_attempt, read_batches, write_batch, write_table
 from postlytics.sources.stored import COUNTRY_DAY_TOTALS, COUNTRY_TOTALS, COUNTRY_WORD_TOTALS, WORD_TOTALS
 
 
@@ -37,7 +37,7 @@ def apply_counts(
     ensure_table(spark, applied, schema)
     write_batch(new_counts.select(*keys, F.col("count").cast("long").alias("count")), applied, batch_id)
     merged = stored.merge_counts(stored_docs, read_batches(spark, applied, schema).drop("batch_id"), keys)
-    return write_table(merged, f"{folder}/merged")
+    return write_table(merged, f"{folder}/merged/version={new_attempt()}")
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:

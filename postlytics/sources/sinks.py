@@ -1,56 +1,98 @@
 """Writers: counter tables, clean and reject tables, JSON exports, the topic.
 
-Counter tables hold one folder per applied batch, ``batch_id=N``.  Writing a
-batch overwrites that folder only, so applying the same batch again (a
-replayed micro-batch, a retried job) replaces its rows instead of adding them
-twice.  A table's totals are the sums over its batches.
+Per-batch tables hold one folder per applied batch and write attempt,
+``batch_id=N/attempt=A``, where attempt names are unique and ordered by
+time.  Readers take only the newest attempt of each batch, so applying the
+same batch again (a replayed micro-batch, a retried job) replaces its rows
+instead of adding them twice, and nothing is ever deleted.  A table's totals
+are the sums over its batches.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def batch_path(table: str, batch_id: int) -> str:
-    return f"{table}/batch_id={int(batch_id)}"
+def new_attempt() -> str:
+    """A unique name for one write attempt; later attempts sort higher."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def batch_path(table: str, batch_id: int, attempt: str | None = None) -> str:
+    base = f"{table}/batch_id={int(batch_id)}"
+    return base if attempt is None else f"{base}/attempt={attempt}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one batch's rows, replacing any earlier write of that batch."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Iterable[str] = ()) -> str:
+    """Write one batch's rows as a new attempt; returns the folder written."""
+    path = batch_path(table, batch_id, new_attempt())
+    df.write.partitionBy(*partition_by).parquet(path)
+    return path
 
 
 def ensure_table(spark: SparkSession, table: str, schema: str) -> None:
     """Create an empty table folder so that it can be read before any batch."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(batch_path(table, -1))
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(batch_path(table, -1, "0"))
+
+
+def _partition_values(path: str) -> dict[str, str]:
+    return dict(part.split("=", 1) for part in path.split("/") if "=" in part)
+
+
+def stale_attempts(files: Iterable[str]) -> list[str]:
+    """``batch_id/attempt`` keys of every attempt that a newer one replaced."""
+    attempts: dict[str, set[str]] = {}
+    for f in files:
+        values = _partition_values(f)
+        if "batch_id" in values and "attempt" in values:
+            attempts.setdefault(values["batch_id"], set()).add(values["attempt"])
+    return [f"{b}/{a}" for b, seen in attempts.items() for a in sorted(seen)[:-1]]
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All batches of a table, with the ``batch_id`` partition column."""
-    return spark.read.schema(f"{schema}, batch_id int").parquet(table)
+    """The newest attempt of every batch, with the ``batch_id`` column.
+
+    Attempts are found from the file listing Spark makes anyway; older
+    attempts of a batch (left by a failure) are pruned like any partition.
+    """
+    rows = spark.read.schema(f"{schema}, batch_id int, attempt string").parquet(table)
+    stale = stale_attempts(rows.inputFiles())
+    if stale:
+        key = F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt"))
+        rows = rows.where(~key.isin(stale))
+    return rows.drop("attempt")
 
 
-def snapshot_path(table: str, upto_batch: int) -> str:
-    return f"{table}/_snapshots/upto={int(upto_batch)}"
+def snapshot_path(table: str, upto_batch: int, attempt: str) -> str:
+    return f"{table}/_snapshots/upto={int(upto_batch)}/attempt={attempt}"
 
 
 def latest_snapshot(spark: SparkSession, table: str, schema: str) -> tuple[int, DataFrame] | None:
     """The newest rolled-up snapshot of a table and the last batch it covers.
 
-    Snapshots live under ``<table>/_snapshots/upto=N``; the underscore keeps
-    them out of the batch listing.  Only committed files are listed.
+    Snapshots live under ``<table>/_snapshots/upto=N/attempt=A``; the
+    underscore keeps them out of the batch listing.  Only committed files are
+    listed.
     """
     try:
         files = spark.read.schema(schema).parquet(f"{table}/_snapshots").inputFiles()
     except AnalysisException:
         return None
-    covered = [int(part.split("=", 1)[1]) for f in files for part in f.split("/") if part.startswith("upto=")]
-    if not covered:
+    found = set()
+    for f in files:
+        values = _partition_values(f)
+        if "upto" in values and "attempt" in values:
+            found.add((int(values["upto"]), values["attempt"]))
+    if not found:
         return None
-    upto = max(covered)
-    return upto, spark.read.schema(schema).parquet(snapshot_path(table, upto))
+    upto, attempt = max(found)
+    return upto, spark.read.schema(schema).parquet(snapshot_path(table, upto, attempt))
 
 
 def read_rolled_up(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -71,26 +113,28 @@ def read_rolled_up(spark: SparkSession, table: str, schema: str) -> DataFrame:
 def write_snapshot(rolled_up: DataFrame, table: str, upto_batch: int) -> None:
     """Write a table's folded rows for batches up to ``upto_batch``.
 
-    Writing the same snapshot again replaces it; batch folders are left in
-    place and newer readers simply skip the batches a snapshot covers.
+    Writing the same snapshot again adds a newer attempt that readers prefer;
+    batch folders are left in place and readers skip the batches a snapshot
+    covers.
     """
-    rolled_up.write.mode("overwrite").parquet(snapshot_path(table, upto_batch))
+    rolled_up.write.parquet(snapshot_path(table, upto_batch, new_attempt()))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a result to ``path`` and return it read back.
+    """Write a result to a new folder ``path`` and return it read back.
 
     Reading the written files back cuts the lineage, so a lost executor
-    re-reads files instead of recomputing the whole plan.
+    re-reads files instead of recomputing the whole plan.  An existing
+    folder is never replaced: the write fails instead.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def export_json(df: DataFrame, path: str) -> DataFrame:
     """Write rows as JSON lines to ``path``; returns the lines as ``json``."""
     lines = df.select(F.to_json(F.struct(*df.columns)).alias("json"))
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(path)
     return df.sparkSession.read.text(path).withColumnRenamed("value", "json")
 
 

@@ -3,9 +3,10 @@
 Every micro-batch is cleaned once; the clean posts and rejects are written
 under ``<root>/posts/batch_id=N`` (partitioned by outcome) and each counter
 receives that batch's counts under ``<root>/<counter>/batch_id=N``.  A
-replayed micro-batch overwrites its own folders, and the stream checkpoint
-records which batches are done, so a restart neither loses nor double counts
-records.  A counter's totals are the sums over its batches.
+replayed micro-batch writes a newer attempt of its own folders, which readers
+prefer, and the stream checkpoint records which batches are done, so a
+restart neither loses nor double counts records.  A counter's totals are the
+sums over its batches.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from postlytics.operators import counters, posts
 from postlytics.operators.posts import StopWords
 from postlytics.sources.feed import spread
 from postlytics.sources.sinks import (
-    batch_path,
     ensure_table,
     latest_snapshot,
+    read_batches,
     read_rolled_up,
     write_batch,
     write_snapshot,
@@ -28,6 +29,12 @@ from postlytics.sources.sinks import (
 
 EVERY_TWO_SECONDS = {"processingTime": "2 seconds"}
 
+# Clean posts and rejects of one batch, as written by ``ingest_batch``.
+POSTS_SCHEMA = (
+    "partition int, offset bigint, post_id bigint, day date, country string, "
+    "words array<string>, reason string, payload string, outcome string"
+)
+
 COUNTER_SCHEMAS = {
     "country": "country string, count long",
     "country_day": "country string, day date, count long",
@@ -39,12 +46,10 @@ COUNTER_SCHEMAS = {
 def ingest_batch(batch: DataFrame, batch_id: int, root: str, countries: DataFrame, stop_words: StopWords) -> None:
     """Clean one micro-batch and write its posts, rejects and counter deltas."""
     spark = batch.sparkSession
-    posts_path = batch_path(f"{root}/posts", batch_id)
     classified = posts.classify_and_clean(spread(batch), countries, stop_words)
-    classified.write.mode("overwrite").partitionBy("outcome").parquet(posts_path)
+    posts_path = write_batch(classified, f"{root}/posts", batch_id, partition_by=["outcome"])
     clean = posts.accepted_part(spark.read.parquet(posts_path))
-    by_country_path = batch_path(f"{root}/words_by_country", batch_id)
-    counters.words_by_country(clean).write.mode("overwrite").parquet(by_country_path)
+    by_country_path = write_batch(counters.words_by_country(clean), f"{root}/words_by_country", batch_id)
     word, country_word = counters.split_words_by_country(spark.read.parquet(by_country_path))
     deltas = {
         "country": counters.country_counts(clean),
@@ -107,7 +112,7 @@ def read_counters(spark: SparkSession, root: str) -> DataFrame:
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Records the job set aside, with their reason."""
-    return posts.rejected_part(spark.read.parquet(f"{root}/posts"))
+    return posts.rejected_part(read_batches(spark, f"{root}/posts", POSTS_SCHEMA))
 
 
 def roll_up_counters(spark: SparkSession, root: str, upto_batch: int) -> None:
