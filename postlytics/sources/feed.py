@@ -15,6 +15,12 @@ from postlytics.schemas import BROKER_RECORD
 from postlytics.vocab import TRACKED_TOPIC
 
 
+# Upper bounds on one micro-batch, so that catching up on a large backlog
+# runs as many bounded batches instead of one batch holding all of it.
+MAX_RECORDS_PER_BATCH = 50_000_000
+MAX_FILES_PER_BATCH = 1_000
+
+
 def read_post_feed(spark: SparkSession, path: str, topic: str = TRACKED_TOPIC) -> DataFrame:
     """Retained broker records of one topic, read as a table.
 
@@ -57,13 +63,16 @@ def read_post_stream(
     carries ``kafka.bootstrap.servers`` and the like; offsets start at the
     earliest retained record unless ``startingOffsets`` says otherwise.  Any
     other format reads new files of broker records under ``path`` and keeps
-    the records of ``topic``.
+    the records of ``topic``.  Micro-batches are capped (records or files per
+    trigger) unless ``options`` sets its own cap.
     """
     opts = dict(options or {})
     if fmt == "kafka":
         opts.setdefault("subscribe", topic)
         opts.setdefault("startingOffsets", "earliest")
+        opts.setdefault("maxOffsetsPerTrigger", str(MAX_RECORDS_PER_BATCH))
         return spark.readStream.format("kafka").options(**opts).load()
+    opts.setdefault("maxFilesPerTrigger", str(MAX_FILES_PER_BATCH))
     reader = spark.readStream.schema(BROKER_RECORD).options(**opts).format(fmt)
     return reader.load(path).where(F.col("topic") == topic)
 

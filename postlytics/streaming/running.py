@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlytics.operators import counters, posts
 from postlytics.operators.posts import StopWords
 from postlytics.sources.feed import spread
-from postlytics.sources.sinks import ensure_table, read_batches, write_batch
+from postlytics.sources.sinks import ensure_table, latest_snapshot, read_rolled_up, write_batch, write_snapshot
 from postlytics.streaming.ingest import COUNTER_SCHEMAS, EVERY_TWO_SECONDS, fold_counter
 
 
@@ -60,12 +60,30 @@ def _running_schema(live: DataFrame) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in live.schema.fields)
 
 
-def read_running_counts(spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """Current totals: each key's count from the latest batch that changed it."""
-    rows = read_batches(spark, table, schema)
+def read_running_counts(
+    spark: SparkSession, table: str, schema: str, keys: Sequence[str], upto_batch: int | None = None
+) -> DataFrame:
+    """Current totals: each key's count from the latest batch that changed it
+    (among batches up to ``upto_batch`` when given)."""
+    rows = read_rolled_up(spark, table, schema)
+    if upto_batch is not None:
+        rows = rows.where(F.col("batch_id") <= upto_batch)
     return rows.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
 
 
+def roll_up_running_counts(spark: SparkSession, table: str, schema: str, keys: Sequence[str], upto_batch: int) -> None:
+    """Keep only each key's latest total up to ``upto_batch``, as one snapshot.
+
+    Every micro-batch writes the keys it changed, so a long-running stream
+    leaves many small batch folders; readers of a rolled-up table read one
+    snapshot plus the newer batches.
+    """
+    current = latest_snapshot(spark, table, schema)
+    if current is not None and current[0] >= upto_batch:
+        return
+    write_snapshot(read_running_counts(spark, table, schema, keys, upto_batch), table, upto_batch)
+
+
 def start_word_counts(
     records: DataFrame,
     name: str,

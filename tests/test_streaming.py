@@ -117,6 +117,12 @@ def test_stateful_running_counts(spark, small_dir, split_feed, brute_feed, name)
     want = {(k,) if name == "country" else k: v for k, v in want.items()}
     assert got == want
 
+    schema = ingest.COUNTER_SCHEMAS[name]
+    running.roll_up_running_counts(spark, f"{root}/table", schema, keys, 2)
+    running.roll_up_running_counts(spark, f"{root}/table", schema, keys, 3)
+    rolled = running.read_running_counts(spark, f"{root}/table", schema, keys).collect()
+    assert {tuple(r[k] for k in keys): r["count"] for r in rolled} == want
+
 
 @pytest.mark.parametrize("name", ["word", "country_word"])
 def test_word_running_counts(spark, small_dir, split_feed, brute_feed, name):
