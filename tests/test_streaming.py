@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from brute import Feed, mentions, parse, rows
+from brute import Feed, mentions, rows
 from postlytics.operators.collector import collect_tracked_posts
 from postlytics.plans import inputs
 from postlytics.sources.feed import read_post_stream
@@ -152,8 +152,11 @@ def test_collector_publishes_lines_unchanged(spark, small_dir):
         msg = r["message"]
         if msg is None:
             continue
-        corrupt, f = parse(msg)
-        if not corrupt and isinstance(f["text"], str) and mentions(f["text"]):
+        try:
+            doc = json.loads(msg)
+        except ValueError:
+            continue
+        if isinstance(doc, dict) and isinstance(doc.get("text"), str) and mentions(doc["text"]):
             want[(r["seq"], msg)] += 1
     assert got == want
 
