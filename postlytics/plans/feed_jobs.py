@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from postlytics.operators import counters, posts, quality, reports
 from postlytics.plans import inputs
 from postlytics.session import new_run_folder
+from postlytics.sources import feed
 from postlytics.sources.sinks import write_table
 from postlytics.vocab import DONATION_WORDS
 
@@ -38,9 +39,7 @@ def write_classified(spark: SparkSession, data_dir: str, folder: str) -> DataFra
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    from postlytics.sources.feed import decode_payloads as decode
-
-    return decode(inputs.feed(spark, data_dir))
+    return feed.decode_payloads(inputs.feed(spark, data_dir))
 
 
 def parse_post_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,9 +157,7 @@ def late_arrivals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct positions and copies per topic partition, all topics."""
-    from postlytics.sources.feed import read_post_feed_all_topics
-
-    return quality.feed_copies(read_post_feed_all_topics(spark, inputs.table_path(data_dir, inputs.POST_FEED)))
+    return quality.feed_copies(feed.read_post_feed_all_topics(spark, inputs.table_path(data_dir, inputs.POST_FEED)))
 
 
 def top_words_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

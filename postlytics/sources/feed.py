@@ -77,11 +77,6 @@ def read_post_stream(
     return reader.load(path).where(F.col("topic") == topic)
 
 
-def with_payload(records: DataFrame) -> DataFrame:
-    """Add ``payload``: the record value as UTF-8 text (U+FFFD for bad bytes)."""
-    return records.withColumn("payload", decode_utf8(F.col("value")))
-
-
 def decode_payloads(records: DataFrame) -> DataFrame:
     """Payloads as text with only the record position kept.
 

@@ -107,6 +107,7 @@ def test_rejects_and_day_fallback(spark):
         0: "bad_json", 1: "bad_json", 2: "bad_timestamp", 3: "bad_timestamp", 4: "bad_location",
         5: "missing_text", 6: None, 7: "bad_json", 8: "bad_json", 9: "bad_json", 10: None,
     }
+    assert {r for r in got.values() if r} <= set(posts.REJECT_REASONS)
     days = {r.offset: (r.day, r.source) for r in posts.post_days(records(spark, payloads)).collect()}
     assert days[6] == (dt.date(2020, 4, 3), "timestamp_ms")
 
