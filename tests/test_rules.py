@@ -205,3 +205,14 @@ def test_first_seen_packing_round_trips(spark):
         "x": (9_000_000_000_000_000_007, 2),
         "y": (5, 2_000_000_000),
     }
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark):
+    rows = [post(created="Fri Apr 03 23:30:00 +0000 2020"), post(created="junk", ms="1585956600000")]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        days = {r.offset: r.day for r in posts.post_days(records(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == {0: dt.date(2020, 4, 3), 1: dt.date(2020, 4, 3)}
