@@ -44,8 +44,13 @@ def spread(records: DataFrame, partitions: int | None = None) -> DataFrame:
     few unsplittable files is shuffled round-robin once; a feed already read
     by enough tasks is left as it is and no shuffle is added.
     """
-    target = partitions or records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= target:
+    try:
+        target = partitions or records.sparkSession.sparkContext.defaultParallelism
+        current = records.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return records
+    if current >= target:
         return records
     return records.repartition(target)
 
