@@ -39,35 +39,53 @@ def write_classified(spark: SparkSession, data_dir: str, folder: str) -> DataFra
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload text of every tracked-topic record, with its position; the first step of every feed
+    job, exposed for inspection.
+    """
     return feed.decode_payloads(inputs.feed(spark, data_dir))
 
 
 def parse_post_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post members every later step uses, and which payloads are unusable JSON."""
     parsed = posts.parse_post_json(inputs.feed(spark, data_dir))
     return parsed.drop("payload")
 
 
 def filter_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose text mentions a tracked term: the collector's rule, applied to the retained
+    feed.
+    """
     return posts.filter_tracked_posts(inputs.feed(spark, data_dir))
 
 
 def post_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UTC day of each usable record and whether it came from the creation time or the epoch
+    milliseconds.
+    """
     return posts.post_days(inputs.feed(spark, data_dir))
 
 
 def resolve_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each usable record's free-text location resolves to a listed country, with the candidate
+    it was matched on.
+    """
     return posts.resolve_country(inputs.feed(spark, data_dir), inputs.countries(spark, data_dir))
 
 
 def post_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct kept words of each accepted record, in the order they first occur."""
     return posts.post_words(inputs.feed(spark, data_dir), inputs.stop_words(spark, data_dir))
 
 
 def route_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which counters each accepted record feeds: words only, or country and words."""
     return posts.route_posts(_clean(spark, data_dir))
 
 
 def explode_post_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per accepted record and kept word, with its position: the input of both word
+    counters.
+    """
     return posts.explode_post_words(_clean(spark, data_dir))
 
 
@@ -85,22 +103,29 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input-quality monitor: records accepted and records rejected per reason."""
     return posts.reject_reason_counts(inputs.feed(spark, data_dir))
 
 
 def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per country, from the raw feed."""
     return counters.country_counts(_clean(spark, data_dir))
 
 
 def country_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per country and post day (late records count on their own day), from the raw feed."""
     return counters.country_day_counts(_clean(spark, data_dir))
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts containing each kept word, any country, from the raw feed."""
     return counters.word_counts(_clean(spark, data_dir))
 
 
 def country_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per country containing each word, with where the word was first seen, from the raw
+    feed.
+    """
     return counters.country_word_counts(_clean(spark, data_dir))
 
 
@@ -125,6 +150,7 @@ def backfill_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_words_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred words found in the most posts, computed end to end from the raw feed."""
     return reports.top_k_words(counters.word_counts(_clean(spark, data_dir)))
 
 

@@ -47,24 +47,30 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed's posts per country to the stored counter and write it back, one document per
+    country.
+    """
     docs = inputs.stored_docs(spark, data_dir, COUNTRY_TOTALS)
     new = counters.country_counts(_clean(spark, data_dir))
     return apply_counts(docs, new, ["country"], new_run_folder(spark, "merge-country"))
 
 
 def merge_country_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed's daily counts, under stored-style day labels, to the stored daily counter."""
     docs = inputs.stored_docs(spark, data_dir, COUNTRY_DAY_TOTALS)
     new = stored.labelled_days(counters.country_day_counts(_clean(spark, data_dir)))
     return apply_counts(docs, new, ["country", "date"], new_run_folder(spark, "merge-country-day"))
 
 
 def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed's per-word counts to the stored word counter."""
     docs = inputs.stored_docs(spark, data_dir, WORD_TOTALS)
     new = counters.word_counts(_clean(spark, data_dir))
     return apply_counts(docs, new, ["word"], new_run_folder(spark, "merge-word"))
 
 
 def merge_country_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed's per-country word counts to the stored country-word counter."""
     docs = inputs.stored_docs(spark, data_dir, COUNTRY_WORD_TOTALS)
     new = counters.country_word_counts(_clean(spark, data_dir))
     return apply_counts(docs, new, ["country", "word"], new_run_folder(spark, "merge-country-word"))

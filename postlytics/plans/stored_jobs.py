@@ -23,18 +23,27 @@ def _docs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stored_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored posts-per-country counter with duplicate documents folded into one total per country.
+    """
     return stored.fold_country_totals(_docs(spark, data_dir, COUNTRY_TOTALS))
 
 
 def read_stored_country_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored daily counter folded per (country, label), with the label read as a date where well
+    formed.
+    """
     return stored.fold_country_day_totals(_docs(spark, data_dir, COUNTRY_DAY_TOTALS))
 
 
 def read_stored_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored per-word counter with duplicate documents folded into one total per word."""
     return stored.fold_word_totals(_docs(spark, data_dir, WORD_TOTALS))
 
 
 def read_stored_country_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored per-country word counter folded per key, keeping the earliest document id as first-
+    seen mark.
+    """
     return stored.fold_country_word_totals(_docs(spark, data_dir, COUNTRY_WORD_TOTALS))
 
 
@@ -45,10 +54,13 @@ def export_country_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_stored_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored.audit_country_totals(_docs(spark, data_dir, COUNTRY_TOTALS), _docs(spark, data_dir, COUNTRY_DAY_TOTALS))
+    """Whether each country's stored total equals the sum of its stored daily counts."""
+    totals = _docs(spark, data_dir, COUNTRY_TOTALS)
+    return stored.audit_country_totals(totals, _docs(spark, data_dir, COUNTRY_DAY_TOTALS))
 
 
 def audit_stored_word_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether any word's per-country stored counts add up to more than its overall stored count."""
     return stored.audit_word_totals(_docs(spark, data_dir, WORD_TOTALS), _docs(spark, data_dir, COUNTRY_WORD_TOTALS))
 
 
@@ -65,59 +77,73 @@ def consolidate_country_word_docs(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def posts_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per country from the stored counter, ranked busiest first."""
     return reports.posts_per_country(_docs(spark, data_dir, COUNTRY_TOTALS))
 
 
 def posts_for_country(spark: SparkSession, data_dir: str, country: str = "trinidad_and_tobago") -> DataFrame:
+    """One country's stored total from a URL-style name; an unknown country gives no rows."""
     return reports.posts_for_country(_docs(spark, data_dir, COUNTRY_TOTALS), inputs.countries(spark, data_dir), country)
 
 
 def posts_per_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored daily count per country, under the stored day labels."""
     return reports.posts_per_country_day(_docs(spark, data_dir, COUNTRY_DAY_TOTALS))
 
 
 def days_for_country(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    return reports.days_for_country(_docs(spark, data_dir, COUNTRY_DAY_TOTALS), inputs.countries(spark, data_dir), country)
+    """One country's stored daily counts, busiest day first."""
+    docs = _docs(spark, data_dir, COUNTRY_DAY_TOTALS)
+    return reports.days_for_country(docs, inputs.countries(spark, data_dir), country)
 
 
 def countries_for_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The countries posting on one day (URL-style, e.g. apr_03_2020), busiest first."""
     return reports.countries_for_day(_docs(spark, data_dir, COUNTRY_DAY_TOTALS), day)
 
 
 def posts_for_country_day(
     spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, day: str = DEFAULT_DAY
 ) -> DataFrame:
+    """One country's stored count on one day, from URL-style arguments."""
     docs = _docs(spark, data_dir, COUNTRY_DAY_TOTALS)
     return reports.posts_for_country_day(docs, inputs.countries(spark, data_dir), country, day)
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred words found in the most posts, from the stored word counter."""
     return reports.top_words(_docs(spark, data_dir, WORD_TOTALS))
 
 
 def keyword_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donation-word mentions per country, summed from the stored country-word counter."""
     return reports.keyword_mentions(_docs(spark, data_dir, COUNTRY_WORD_TOTALS))
 
 
 def keyword_mentions_for_country(spark: SparkSession, data_dir: str, country: str = "united_states") -> DataFrame:
+    """Donation-word mentions of one country, from a URL-style name."""
     docs = _docs(spark, data_dir, COUNTRY_WORD_TOTALS)
     return reports.keyword_mentions_for_country(docs, inputs.countries(spark, data_dir), country)
 
 
 def words_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's first hundred stored words, in the order they were first stored."""
     return reports.words_per_country(_docs(spark, data_dir, COUNTRY_WORD_TOTALS), order=reports.FIRST_STORED)
 
 
 def words_per_country_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's hundred most counted stored words."""
     return reports.words_per_country(_docs(spark, data_dir, COUNTRY_WORD_TOTALS), order=reports.BY_COUNT)
 
 
 def words_for_country(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """One country's first hundred stored words, in first-stored order."""
     docs = _docs(spark, data_dir, COUNTRY_WORD_TOTALS)
     return reports.words_for_country(docs, inputs.countries(spark, data_dir), country, order=reports.FIRST_STORED)
 
 
 def words_for_country_by_count(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """One country's hundred most counted stored words."""
     docs = _docs(spark, data_dir, COUNTRY_WORD_TOTALS)
     return reports.words_for_country(docs, inputs.countries(spark, data_dir), country, order=reports.BY_COUNT)
 

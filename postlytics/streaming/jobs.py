@@ -78,10 +78,14 @@ def _running(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def running_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live posts per country as a stateful stream with no expiry; returns the totals once caught
+    up.
+    """
     return _running(spark, data_dir, "country")
 
 
 def running_country_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live posts per country and day with no watermark, so late posts update their own day."""
     return _running(spark, data_dir, "country_day")
 
 
@@ -100,10 +104,13 @@ def _running_words(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live per-word totals kept as per-batch counts (word keys never expire, so no state is kept).
+    """
     return _running_words(spark, data_dir, "word")
 
 
 def running_country_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live per-country word totals with first-seen marks, kept as per-batch counts."""
     return _running_words(spark, data_dir, "country_word")
 
 
