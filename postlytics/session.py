@@ -25,7 +25,11 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "postlytics", master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "postlytics",
+    master: str | None = None,
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
     """A session with the recommended settings, for scripts and notebooks."""
     builder = SparkSession.builder.appName(app_name)
     if master:
