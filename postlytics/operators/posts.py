@@ -147,19 +147,18 @@ def _with_words_by_join(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     Candidate tokens are exploded with their positions, stop words are
     removed with an anti join, and the survivors are gathered back per record
     position (partition, offset).  Rows sharing a position are copies of one
-    record, so their identical tokens collapse into one list that every copy
-    receives.
+    record with identical tokens; they are collapsed before the shuffle, so
+    even a record copied millions of times gathers one short list, which every
+    copy then receives.
     """
     if posts.isStreaming:
         raise ValueError("a stop-word table above the list limit needs a batch input (use foreachBatch)")
     keys = ["partition", "offset"]
     candidates = posts.withColumn("_candidates", kept_words(F.col("text"), []))
-    tokens = candidates.select(*keys, F.posexplode("_candidates").alias("_pos", "_token"))
+    tokens = candidates.select(*keys, F.posexplode("_candidates").alias("_pos", "_token")).distinct()
     stops = stop_words.select(F.col("word").alias("_token")).distinct()
     kept = tokens.join(stops, "_token", "left_anti")
-    gathered = kept.groupBy(*keys).agg(
-        F.array_distinct(F.sort_array(F.collect_list(F.struct("_pos", "_token")))).alias("_kept")
-    )
+    gathered = kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_pos", "_token"))).alias("_kept"))
     joined = candidates.join(gathered, keys, "left")
     words = F.when(
         F.col("text").isNotNull(),
