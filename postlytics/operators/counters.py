@@ -99,20 +99,27 @@ def split_words_by_country(by_country: DataFrame) -> tuple[DataFrame, DataFrame]
     return word, country_word
 
 
-def stack_counters(country: DataFrame, country_day: DataFrame, word: DataFrame, country_word: DataFrame) -> DataFrame:
+def stack_counters(
+    country: DataFrame,
+    country_day: DataFrame,
+    word: DataFrame,
+    country_word: DataFrame,
+    with_first_seen: bool = False,
+) -> DataFrame:
     """The four counters as one table keyed by (counter, country, day, word).
 
-    Columns outside a counter's key are null.
+    Columns outside a counter's key are null.  ``with_first_seen`` also
+    keeps ``first_post_id`` and ``first_pos`` (null except for country_word).
     """
+    extra = ("first_post_id", "first_pos") if with_first_seen else ()
+    types = {"country": "string", "day": "date", "word": "string", "first_post_id": "long", "first_pos": "int"}
+
     def shaped(df: DataFrame, name: str) -> DataFrame:
-        cols = {c: (F.col(c) if c in df.columns else F.lit(None)) for c in ("country", "day", "word")}
-        return df.select(
-            F.lit(name).alias("counter"),
-            cols["country"].cast("string").alias("country"),
-            cols["day"].cast("date").alias("day"),
-            cols["word"].cast("string").alias("word"),
-            F.col("count").cast("long").alias("count"),
-        )
+        cols = [
+            (F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c)
+            for c in ("country", "day", "word", *extra)
+        ]
+        return df.select(F.lit(name).alias("counter"), *cols[:3], F.col("count").cast("long").alias("count"), *cols[3:])
 
     return (
         shaped(country, "country")

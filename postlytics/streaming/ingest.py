@@ -1,12 +1,13 @@
 """The stream job: clean each record once and keep the four counters.
 
-Every micro-batch is cleaned once; the clean posts and rejects are written
-under ``<root>/posts/batch_id=N`` (partitioned by outcome) and each counter
-receives that batch's counts under ``<root>/<counter>/batch_id=N``.  A
-replayed micro-batch writes a newer attempt of its own folders, which readers
-prefer, and the stream checkpoint records which batches are done, so a
-restart neither loses nor double counts records.  A counter's totals are the
-sums over its batches.
+Every micro-batch is cleaned once and written in three Spark jobs: the clean
+posts and rejects under ``<root>/posts/batch_id=N`` (partitioned by
+outcome), the batch's words folded by (country, word), and the four
+counters' deltas as one table ``<root>/counters/batch_id=N`` partitioned by
+counter name.  A replayed micro-batch writes a newer attempt of its own
+folders, which readers prefer, and the stream checkpoint records which
+batches are done, so a restart neither loses nor double counts records.  A
+counter's totals are the sums over its batches.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from postlytics.operators import counters, posts
 from postlytics.operators.posts import StopWords
 from postlytics.sources.feed import spread
 from postlytics.sources.sinks import (
-    ensure_table,
     latest_snapshot,
     read_batches,
     read_rolled_up,
@@ -35,6 +35,11 @@ POSTS_SCHEMA = (
     "words array<string>, reason string, payload string, outcome string"
 )
 
+# The four counters' per-batch rows, stacked; ``counter`` names the counter.
+COUNTERS_SCHEMA = (
+    "counter string, country string, day date, word string, count long, first_post_id long, first_pos int"
+)
+
 COUNTER_SCHEMAS = {
     "country": "country string, count long",
     "country_day": "country string, day date, count long",
@@ -51,14 +56,29 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, countries: DataFram
     clean = posts.accepted_part(spark.read.parquet(posts_path))
     by_country_path = write_batch(counters.words_by_country(clean), f"{root}/words_by_country", batch_id)
     word, country_word = counters.split_words_by_country(spark.read.parquet(by_country_path))
-    deltas = {
-        "country": counters.country_counts(clean),
-        "country_day": counters.country_day_counts(clean),
-        "word": word,
-        "country_word": country_word,
-    }
-    for name, delta in deltas.items():
-        write_batch(delta, f"{root}/{name}", batch_id)
+    deltas = counters.stack_counters(
+        counters.country_counts(clean),
+        counters.country_day_counts(clean),
+        word,
+        country_word,
+        with_first_seen=True,
+    )
+    write_counter_rows(deltas, root, batch_id)
+
+
+def write_counter_rows(stacked: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's stacked counter rows, partitioned by counter name."""
+    write_batch(stacked, counters_table(root), batch_id, partition_by=["counter"])
+
+
+def counters_table(root: str) -> str:
+    return f"{root}/counters"
+
+
+def ensure_counters(spark: SparkSession, root: str) -> None:
+    """Create the (empty) counters table so it can be read before any batch."""
+    empty = spark.createDataFrame([], COUNTERS_SCHEMA)
+    empty.write.mode("ignore").partitionBy("counter").parquet(f"{counters_table(root)}/batch_id=-1/attempt=0")
 
 
 def start_ingest(
@@ -70,9 +90,7 @@ def start_ingest(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the ingest job over a stream of broker records."""
-    spark = records.sparkSession
-    for name, schema in COUNTER_SCHEMAS.items():
-        ensure_table(spark, f"{root}/{name}", schema)
+    ensure_counters(records.sparkSession, root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, root, countries, stop_words)
@@ -86,9 +104,9 @@ def start_ingest(
 
 
 def fold_counter(spark: SparkSession, root: str, name: str, upto_batch: int | None = None) -> DataFrame:
-    """Totals of one counter table over all its batches (or those up to
-    ``upto_batch``), starting from its latest rolled-up snapshot."""
-    rows = read_rolled_up(spark, f"{root}/{name}", COUNTER_SCHEMAS[name])
+    """Totals of one counter over all its batches (or those up to
+    ``upto_batch``), starting from the latest rolled-up snapshot."""
+    rows = read_rolled_up(spark, counters_table(root), COUNTERS_SCHEMA).where(F.col("counter") == name)
     if upto_batch is not None:
         rows = rows.where(F.col("batch_id") <= upto_batch)
     return fold_rows(rows, name)
@@ -116,15 +134,15 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roll_up_counters(spark: SparkSession, root: str, upto_batch: int) -> None:
-    """Roll each counter's batches up to ``upto_batch`` into one snapshot.
+    """Roll the counters' batches up to ``upto_batch`` into one snapshot.
 
     A long-running stream writes a few small files per counter every
     trigger; readers of a rolled-up table read one snapshot plus the newer
     batches instead.  Run it for a batch the stream has already committed.
     """
-    for name, schema in COUNTER_SCHEMAS.items():
-        table = f"{root}/{name}"
-        current = latest_snapshot(spark, table, schema)
-        if current is not None and current[0] >= upto_batch:
-            continue
-        write_snapshot(fold_counter(spark, root, name, upto_batch), table, upto_batch)
+    table = counters_table(root)
+    current = latest_snapshot(spark, table, COUNTERS_SCHEMA)
+    if current is not None and current[0] >= upto_batch:
+        return
+    folded = {name: fold_counter(spark, root, name, upto_batch) for name in COUNTER_SCHEMAS}
+    write_snapshot(counters.stack_counters(**folded, with_first_seen=True), table, upto_batch)

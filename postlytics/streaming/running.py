@@ -23,7 +23,13 @@ from postlytics.operators import counters, posts
 from postlytics.operators.posts import StopWords
 from postlytics.sources.feed import spread
 from postlytics.sources.sinks import ensure_table, latest_snapshot, read_rolled_up, write_batch, write_snapshot
-from postlytics.streaming.ingest import COUNTER_SCHEMAS, EVERY_TWO_SECONDS, fold_counter
+from postlytics.streaming.ingest import (
+    COUNTERS_SCHEMA,
+    EVERY_TWO_SECONDS,
+    ensure_counters,
+    fold_counter,
+    write_counter_rows,
+)
 
 
 def running_counts(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,19 +100,18 @@ def start_word_counts(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start writing per-batch counts of the ``word`` or ``country_word`` counter."""
-    spark = records.sparkSession
-    ensure_table(spark, f"{root}/{name}", COUNTER_SCHEMAS[name])
-    build = counters.word_counts if name == "word" else counters.country_word_counts
+    ensure_counters(records.sparkSession, root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch)
         if name == "word":
-            clean = posts.with_words(
-                posts.classify_records(batch).where(F.col("reason").isNull()), stop_words
-            ).withColumn("country", F.lit(None).cast("string"))
+            accepted = posts.classify_records(batch).where(F.col("reason").isNull())
+            clean = posts.with_words(accepted, stop_words).withColumn("country", F.lit(None).cast("string"))
+            delta = counters.word_counts(clean).select(F.lit(name).alias("counter"), "word", "count")
         else:
             clean = posts.clean_posts(batch, countries, stop_words)
-        write_batch(build(clean), f"{root}/{name}", batch_id)
+            delta = counters.country_word_counts(clean).withColumn("counter", F.lit(name))
+        write_counter_rows(_as_counter_rows(delta), root, batch_id)
 
     return (
         records.writeStream.foreachBatch(each_batch)
@@ -116,6 +121,12 @@ def start_word_counts(
     )
 
 
+def _as_counter_rows(delta: DataFrame) -> DataFrame:
+    """Shape one counter's rows like the stacked counters table."""
+    fields = [f.strip().split(" ") for f in COUNTERS_SCHEMA.split(",")]
+    return delta.select(*[(F.col(n) if n in delta.columns else F.lit(None)).cast(t).alias(n) for n, t in fields])
+
+
 def read_word_counts(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Totals of a word counter over all batches."""
     return fold_counter(spark, root, name)

@@ -15,7 +15,7 @@ from postlytics.operators.collector import collect_tracked_posts
 from postlytics.plans import inputs
 from postlytics.sources.feed import read_post_stream
 from postlytics.sources.relay import read_relay_stream
-from postlytics.sources.sinks import ensure_table, publish_stream
+from postlytics.sources.sinks import publish_stream
 from postlytics.streaming import ingest, running
 from postlytics.streaming.jobs import run_until_caught_up
 
@@ -84,7 +84,7 @@ def test_ingest_across_batches_and_restart(spark, small_dir, split_feed, brute_f
     q = ingest.start_ingest(one_file_per_batch(spark, staged), root, countries, stops, trigger=ALL_AT_ONCE)
     q.awaitTermination()
     assert stacked(ingest.read_counters(spark, root)) == expected_counters(brute_feed)
-    batches = {r.batch_id for r in spark.read.parquet(f"{root}/country").select("batch_id").distinct().collect()}
+    batches = {r.batch_id for r in spark.read.parquet(f"{root}/counters").select("batch_id").distinct().collect()}
     assert batches >= {0, 1, 2, 3, 4}
 
     # Replaying a micro-batch rewrites its own rows and adds nothing.
@@ -175,8 +175,7 @@ def test_ingest_recovers_from_a_failed_batch(spark, small_dir, split_feed, brute
     root = tempfile.mkdtemp(prefix="ingest-failure-")
     countries = inputs.countries(spark, small_dir)
     stops = inputs.stop_words(spark, small_dir)
-    for name, schema in ingest.COUNTER_SCHEMAS.items():
-        ensure_table(spark, f"{root}/{name}", schema)
+    ingest.ensure_counters(spark, root)
 
     def failing(batch, batch_id):
         ingest.ingest_batch(batch, batch_id, root, countries, stops)
