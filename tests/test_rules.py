@@ -216,3 +216,24 @@ def test_days_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert days == {0: dt.date(2020, 4, 3), 1: dt.date(2020, 4, 3)}
+
+
+def test_lookups_that_match_nothing_return_no_rows(spark):
+    day_docs = spark.createDataFrame(
+        [("1", "India", "Apr 03, 2020", 2), ("2", "India", "Apr 3, 2020", 1)],
+        "_id string, country string, date string, count int",
+    )
+    word_docs = spark.createDataFrame(
+        [("1", "India", "donate", 2), ("2", "India", "masks", 1)],
+        "_id string, country string, word string, count int",
+    )
+    names = countries_df(spark)
+    assert reports.countries_for_day(day_docs, "apr_3_2020").count() == 0
+    assert reports.days_for_country(day_docs, names, "atlantis").count() == 0
+    assert reports.posts_for_country_day(day_docs, names, "india", "apr_04_2020").count() == 0
+    assert reports.keyword_mentions_for_country(word_docs, names, "united_states").count() == 0
+    assert reports.words_for_country(word_docs, names, "georgia").count() == 0
+    hit = reports.countries_for_day(day_docs, "APR_03_2020").collect()
+    assert [(r.country, r.date, r["count"], r["rank"]) for r in hit] == [("India", "Apr 03, 2020", 2, 1)]
+    words = reports.words_for_country(word_docs, names, "INDIA", order=reports.BY_COUNT).collect()
+    assert [list(r.words) for r in words] == [["donate", "masks"]]
