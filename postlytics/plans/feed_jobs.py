@@ -189,3 +189,14 @@ def feed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most common words, a daily trend the stored counters lack."""
     return reports.top_words_per_day(_clean(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for ``feed_copies``, over ``post_feed``
+# registered as a view; the tests compare it with the Spark job.
+FEED_COPIES_SQL = """
+SELECT topic, "partition", CAST(SUM(n) AS BIGINT) AS rows, CAST(COUNT(*) AS BIGINT) AS positions,
+       CAST(SUM(n) - COUNT(*) AS BIGINT) AS copies
+FROM (SELECT topic, "partition", "offset", COUNT(*) AS n FROM post_feed GROUP BY topic, "partition", "offset")
+GROUP BY topic, "partition"
+ORDER BY topic, "partition"
+"""

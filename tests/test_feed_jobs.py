@@ -201,3 +201,13 @@ def test_top_words_per_day(spark, any_dir):
         want += [(day, w, c, i) for i, (w, c) in enumerate(ranked, 1)]
     got = [(r.day, r.word, r["count"], r["rank"]) for r in feed_jobs.top_words_per_day(spark, any_dir).collect()]
     assert got == sorted(want, key=lambda t: (t[0], t[3]))
+
+
+def test_feed_copies_matches_reference_sql(spark, any_dir):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW post_feed AS SELECT * FROM read_parquet('{any_dir}/post_feed.parquet')")
+    want = con.execute(feed_jobs.FEED_COPIES_SQL).fetchall()
+    got = [tuple(r) for r in feed_jobs.feed_copies(spark, any_dir).collect()]
+    assert got == want
