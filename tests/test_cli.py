@@ -12,3 +12,18 @@ def test_jobs_are_found_by_name():
 def test_helpers_are_not_jobs():
     for name in ("write_classified", "run_until_caught_up", "_clean", "nope"):
         assert find_job(name) is None
+
+
+def test_runs_a_job_from_the_shell(small_dir):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    env = dict(os.environ, PYTHONPATH=str(Path(__file__).resolve().parent.parent))
+    done = subprocess.run(
+        [sys.executable, "-m", "postlytics", "posts_per_country", small_dir, "--show", "3"],
+        capture_output=True, text=True, env=env, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "| 1  |" in done.stdout or "|1   |" in done.stdout
