@@ -40,7 +40,11 @@ def test_country_list_is_broadcast(spark, small_dir):
 
 
 def test_per_country_lists_are_cut_before_the_shuffle(spark, small_dir):
-    for df in (feed_jobs.words_per_country_from_feed(spark, small_dir), stored_jobs.words_per_country(spark, small_dir)):
+    for df in (
+        feed_jobs.words_per_country_from_feed(spark, small_dir),
+        stored_jobs.words_per_country(spark, small_dir),
+        feed_jobs.top_words_per_day(spark, small_dir),
+    ):
         plan = plan_of(df)
         assert "WindowGroupLimit" in plan and "Partial" in plan
 
