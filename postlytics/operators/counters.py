@@ -62,10 +62,6 @@ def packed_first(post_id: str = "post_id", pos: str = "pos") -> F.Column:
     return F.min(packed.cast(_PACKED)).alias("first")
 
 
-def _first_seen() -> F.Column:
-    return packed_first()
-
-
 def unpack_first(first: str = "first") -> list[F.Column]:
     """``first_post_id`` and ``first_pos`` from a packed minimum."""
     post_id = F.floor(F.col(first) / F.lit(_POS_SPAN))
@@ -76,7 +72,7 @@ def unpack_first(first: str = "first") -> list[F.Column]:
 def country_word_counts(clean: DataFrame) -> DataFrame:
     """Columns: country, word, count, first_post_id, first_pos."""
     words = explode_post_words(located_posts(clean))
-    folded = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("count"), _first_seen())
+    folded = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("count"), packed_first())
     return folded.select("country", "word", "count", *unpack_first())
 
 
@@ -88,7 +84,7 @@ def words_by_country(clean: DataFrame) -> DataFrame:
     Columns: country, word, count, first_post_id, first_pos.
     """
     words = explode_post_words(clean)
-    folded = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("count"), _first_seen())
+    folded = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("count"), packed_first())
     return folded.select("country", "word", "count", *unpack_first())
 
 
