@@ -62,3 +62,81 @@ def test_counter_invariants(spark, any_dir):
         assert r["count"] <= words[r.word]
         per_word[r.word] += r["count"]
     assert all(total <= words[w] for w, total in per_word.items())
+
+
+# Generated payloads: made-up posts with mixed, often malformed members.
+CREATED = st.one_of(
+    st.none(),
+    st.sampled_from(["junk", "", "Apr 3", "2020-04-03T08:01:03Z", "Fri Apr 3 08:01:03 +0000 2020"]),
+    st.builds(
+        lambda wd, mon, d, h, off, y: f"{wd} {mon} {d:02d} {h:02d}:30:00 {off} {y}",
+        st.sampled_from(["Fri", "Xyz", "sat"]),
+        st.sampled_from(["Jan", "Feb", "Apr", "apr", "Dec", "Foo"]),
+        st.integers(0, 32),
+        st.integers(0, 24),
+        st.sampled_from(["+0000", "-0500", "+0530", "+9999"]),
+        st.integers(1999, 2021),
+    ),
+)
+EPOCH = st.one_of(
+    st.none(),
+    st.sampled_from(["x", "", "-1e99", "9223372036854775807", "253402300799999", "253402300800000", "0"]),
+    st.integers(0, 2_000_000_000_000).map(str),
+)
+LOCATION = st.one_of(st.none(), st.sampled_from(["India", "India,", ",", ",,", " ", "Pune, India", "USA", "India, "]))
+USER = st.one_of(st.none(), st.just("absent"), st.sampled_from([5, "x", [1]]), LOCATION.map(lambda loc: {"location": loc}))
+TEXT = st.one_of(st.none(), st.just("absent"), st.text(ALPHABET, max_size=30))
+
+
+def _payload(created, epoch, user, text, pid):
+    import json
+
+    doc = {"id": pid}
+    if created is not None:
+        doc["created_at"] = created
+    if epoch is not None:
+        doc["timestamp_ms"] = epoch
+    if user != "absent":
+        doc["user"] = user
+    if text != "absent":
+        doc["text"] = text
+    return json.dumps(doc)
+
+
+PAYLOADS = st.lists(
+    st.one_of(
+        st.builds(_payload, CREATED, EPOCH, USER, TEXT, st.integers(1, 10**18)),
+        st.sampled_from(['{"cut', "", "[1]", "null", '{"delete":{"status":{"id":1}}}']),
+    ),
+    min_size=1,
+    max_size=30,
+)
+
+
+@SETTINGS
+@given(PAYLOADS)
+def test_classification_matches_rules(spark, payloads):
+    from brute import day_of, parse
+
+    from postlytics.operators import posts
+
+    rows = [(p.encode("utf-8"), "tracked_posts", 0, i) for i, p in enumerate(payloads)]
+    df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long")
+    got = {r.offset: (r.reason, r.day) for r in posts.classify_records(df).collect()}
+    for i, p in enumerate(payloads):
+        corrupt, f = parse(p)
+        if corrupt:
+            want = ("bad_json", None)
+        else:
+            day, _ = day_of(f)
+            loc = f["location"]
+            if day is None:
+                reason = "bad_timestamp"
+            elif isinstance(loc, str) and loc and set(loc) == {","}:
+                reason = "bad_location"
+            elif f["text"] is None:
+                reason = "missing_text"
+            else:
+                reason = None
+            want = (reason, day)
+        assert got[i] == want, p
