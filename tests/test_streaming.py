@@ -191,3 +191,21 @@ def test_ingest_recovers_from_a_failed_batch(spark, small_dir, split_feed, brute
     q = ingest.start_ingest(one_file_per_batch(spark, split_feed), root, countries, stops, trigger=ALL_AT_ONCE)
     q.awaitTermination()
     assert stacked(ingest.read_counters(spark, root)) == expected_counters(brute_feed)
+
+
+def test_ingest_on_odd_tables(spark, data_root):
+    odd = f"{data_root}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("odd tables not present")
+    folder = tempfile.mkdtemp(prefix="feed-odd-")
+    table = pq.read_table(f"{odd}/post_feed.parquet")
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), f"{folder}/part-{i}.parquet")
+    root = tempfile.mkdtemp(prefix="ingest-odd-")
+    q = ingest.start_ingest(
+        one_file_per_batch(spark, folder), root, inputs.countries(spark, odd), inputs.stop_words(spark, odd),
+        trigger=ALL_AT_ONCE,
+    )
+    q.awaitTermination()
+    assert stacked(ingest.read_counters(spark, root)) == expected_counters(Feed(odd))
