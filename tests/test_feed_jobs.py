@@ -211,3 +211,36 @@ def test_feed_copies_matches_reference_sql(spark, any_dir):
     want = con.execute(feed_jobs.FEED_COPIES_SQL).fetchall()
     got = [tuple(r) for r in feed_jobs.feed_copies(spark, any_dir).collect()]
     assert got == want
+
+
+def test_merges_add_feed_counts_to_stored_totals(spark, any_dir):
+    from brute import fold
+
+    from postlytics.plans import merge_jobs
+
+    b = brute(any_dir)
+
+    def merged(stored, new):
+        out = dict(stored)
+        for k, v in new.items():
+            out[k] = out.get(k, 0) + v
+        return out
+
+    stored = fold(rows(any_dir, "country_totals"), ["country"])
+    want = merged(stored, {(k,): v for k, v in b.country_counts().items()})
+    got = {(r.country,): r["count"] for r in merge_jobs.merge_country_counts(spark, any_dir).collect()}
+    assert got == want
+
+    stored = fold(rows(any_dir, "country_day_totals"), ["country", "date"])
+    new = {(c, d.strftime("%b %d, %Y")): v for (c, d), v in b.country_day_counts().items()}
+    got = {(r.country, r.date): r["count"] for r in merge_jobs.merge_country_day_counts(spark, any_dir).collect()}
+    assert got == merged(stored, new)
+
+    stored = fold(rows(any_dir, "word_totals"), ["word"])
+    got = {(r.word,): r["count"] for r in merge_jobs.merge_word_counts(spark, any_dir).collect()}
+    assert got == merged(stored, {(k,): v for k, v in b.word_counts().items()})
+
+    stored = fold(rows(any_dir, "country_word_totals"), ["country", "word"])
+    new = {k: v[0] for k, v in b.country_word_counts().items()}
+    got = {(r.country, r.word): r["count"] for r in merge_jobs.merge_country_word_counts(spark, any_dir).collect()}
+    assert got == merged(stored, new)

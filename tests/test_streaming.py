@@ -209,3 +209,12 @@ def test_ingest_on_odd_tables(spark, data_root):
     )
     q.awaitTermination()
     assert stacked(ingest.read_counters(spark, root)) == expected_counters(Feed(odd))
+
+
+def test_stream_job_equals_backfill(spark, small_dir):
+    from postlytics.plans import feed_jobs
+    from postlytics.streaming import jobs
+
+    assert stacked(jobs.ingest_post_stream(spark, small_dir)) == stacked(feed_jobs.backfill_counters(spark, small_dir))
+    running_words = {r.word: r["count"] for r in jobs.running_word_counts(spark, small_dir).collect()}
+    assert running_words == {r.word: r["count"] for r in feed_jobs.word_counts(spark, small_dir).collect()}
