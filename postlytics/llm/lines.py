@@ -18,13 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.llm.sizes import broadcast_if_small
 from postlytics.session import new_run_folder
 from postlytics.sources.sinks import write_table
 
 MAX_EDITS = 1
 MIN_CHARS = 20
 LETTERS = "etaoinshrdlucmgp"
-BROADCAST_IDS = 4_000_000
 
 
 def _segments(edits: int) -> tuple[str, str]:
@@ -113,9 +113,7 @@ def near_lines(distinct: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     folder = new_run_folder(distinct.sparkSession, "line-pairs")
     pairs = write_table(index.join(probe, "key").where((F.col("id") != F.col("other")) & close).select("id", "other").distinct(), folder)
     wanted = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id"))).distinct()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    texts = distinct.join(wanted, "id").select("id", "line", "first")
+    texts = distinct.join(broadcast_if_small(wanted), "id").select("id", "line", "first")
     right = texts.select(F.col("id").alias("other"), F.col("line").alias("b"), F.col("first").alias("other_first"))
     both = pairs.join(texts.withColumnRenamed("line", "a"), "id").join(right, "other")
     found = with_distance(both, edits).where(F.col("distance") <= edits)
