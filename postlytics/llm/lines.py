@@ -106,12 +106,14 @@ def near_lines(distinct: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     occurs (any ordered value).
     """
     own, probes = _segments(edits)
+    folder = new_run_folder(distinct.sparkSession, "line-pairs")
     keyed = distinct.select("id", F.expr(_letter_parity()).alias("parity"), F.expr(own).alias("own"), F.expr(probes).alias("probes"))
+    keyed = write_table(keyed, f"{folder}/keys")
     index = keyed.select("id", "parity", F.explode("own").alias("key"))
     probe = keyed.select(F.col("id").alias("other"), F.col("parity").alias("other_parity"), F.explode(F.concat("own", "probes")).alias("key"))
     close = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * edits
-    folder = new_run_folder(distinct.sparkSession, "line-pairs")
-    pairs = write_table(index.join(probe, "key").where((F.col("id") != F.col("other")) & close).select("id", "other").distinct(), folder)
+    pairs = index.join(probe, "key").where((F.col("id") != F.col("other")) & close).select("id", "other").distinct()
+    pairs = write_table(pairs, f"{folder}/pairs")
     wanted = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id"))).distinct()
     texts = distinct.join(broadcast_if_small(wanted), "id").select("id", "line", "first")
     right = texts.select(F.col("id").alias("other"), F.col("line").alias("b"), F.col("first").alias("other_first"))
