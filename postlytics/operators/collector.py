@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.functions.json_text import is_object, object_of, parse_object, string_member
 from postlytics.functions.text import mentions_any
-from postlytics.schemas import CORRUPT_FIELD, RELAY_JSON
+from postlytics.schemas import RELAY_MEMBERS
 from postlytics.vocab import TRACKED_TERMS
 
 
@@ -19,8 +20,8 @@ def collect_tracked_posts(relay: DataFrame, terms: Iterable[str] = TRACKED_TERMS
     match are dropped; kept lines are passed on exactly as received.
     Columns: seq, value.
     """
-    doc = F.from_json(F.col("message"), RELAY_JSON, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    parsed = relay.where(F.col("message").isNotNull()).select("seq", "message", doc.alias("_doc"))
-    usable = F.col("_doc").isNotNull() & F.col(f"_doc.{CORRUPT_FIELD}").isNull()
-    hit = F.coalesce(mentions_any(F.col("_doc.text"), terms), F.lit(False))
-    return parsed.where(usable & hit).select("seq", F.col("message").alias("value"))
+    doc = parse_object(F.col("message"), RELAY_MEMBERS)
+    parsed = relay.where(F.col("message").isNotNull()).select("seq", "message", F.inline(F.array(F.struct(doc.alias("_doc")))))
+    text = string_member(object_of(F.col("_doc"))["text"])
+    hit = F.coalesce(mentions_any(text, terms), F.lit(False))
+    return parsed.where(is_object(F.col("_doc")) & hit).select("seq", F.col("message").alias("value"))

@@ -71,7 +71,7 @@ def unpack_first(first: str = "first") -> list[F.Column]:
 
 def country_word_counts(clean: DataFrame) -> DataFrame:
     """Columns: country, word, count, first_post_id, first_pos."""
-    words = explode_post_words(located_posts(clean))
+    words = explode_post_words(clean.where(F.col("country").isNotNull()))
     folded = words.groupBy("country", "word").agg(F.count(F.lit(1)).alias("count"), packed_first())
     return folded.select("country", "word", "count", *unpack_first())
 

@@ -22,11 +22,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.functions.json_text import is_object, object_of, parse_object, string_member
 from postlytics.functions.dates import day_from_created_at, day_from_epoch_ms
 from postlytics.functions.location import commas_only, country_candidate
 from postlytics.functions.text import decode_utf8, kept_words, mentions_any
 from postlytics.operators.lookup import lookup_join
-from postlytics.schemas import CORRUPT_FIELD, POST_JSON
+from postlytics.schemas import POST_MEMBERS
+from postlytics.session import new_run_folder
+from postlytics.sources.sinks import write_table
 from postlytics.vocab import TRACKED_TERMS
 
 BAD_JSON = "bad_json"
@@ -48,7 +51,7 @@ def parse_post_json(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     is null on a corrupt payload.
     """
     payload = decode_utf8(F.col("value"))
-    doc = F.from_json(payload, POST_JSON, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    doc = parse_object(payload, POST_MEMBERS)
     # The decoded payload and its parse come out of a one-element ``inline``.
     # Filters on them (such as "accepted") then stay above the parse instead
     # of being pushed below it with the parse inlined, which would parse every
@@ -59,18 +62,13 @@ def parse_post_json(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         *keep,
         F.inline(F.array(F.struct(payload.alias("payload"), doc.alias("_doc")))),
     )
-    doc = F.col("_doc")
-    corrupt = (
-        F.col("payload").isNull()
-        | F.col("payload").rlike(r"\A\s*\z")
-        | doc.isNull()
-        | doc[CORRUPT_FIELD].isNotNull()
-    )
+    doc = object_of(F.col("_doc"))
+    corrupt = ~is_object(F.col("_doc"))
     fields = {
         "post_id": doc["id"].try_cast("long"),
-        "created_at": doc["created_at"],
-        "timestamp_ms": doc["timestamp_ms"],
-        "text": doc["text"],
+        "created_at": string_member(doc["created_at"]),
+        "timestamp_ms": string_member(doc["timestamp_ms"]),
+        "text": string_member(doc["text"]),
         "location": doc["user"]["location"],
     }
     return parsed.select(
@@ -149,12 +147,13 @@ def _with_words_by_join(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
     position (partition, offset).  Rows sharing a position are copies of one
     record with identical tokens; they are collapsed before the shuffle, so
     even a record copied millions of times gathers one short list, which every
-    copy then receives.
+    copy then receives.  The posts are written and read back first, so that
+    their payloads are parsed once for both uses; in a stream, call this on
+    each micro-batch.
     """
-    if posts.isStreaming:
-        raise ValueError("a stop-word table above the list limit needs a batch input (use foreachBatch)")
     keys = ["partition", "offset"]
     candidates = posts.withColumn("_candidates", kept_words(F.col("text"), []))
+    candidates = write_table(candidates, new_run_folder(posts.sparkSession, "stop-words"))
     tokens = candidates.select(*keys, F.posexplode("_candidates").alias("_pos", "_token")).distinct()
     stops = stop_words.select(F.col("word").alias("_token")).distinct()
     kept = tokens.join(stops, "_token", "left_anti")
@@ -169,18 +168,22 @@ def _with_words_by_join(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def clean_posts(
     records: DataFrame,
-    countries: DataFrame,
+    countries: DataFrame | None,
     stop_words: StopWords,
     keep: Iterable[str] = (),
 ) -> DataFrame:
     """Accepted records as clean posts.
 
+    Jobs that need no country pass None for ``countries``; all are null then.
     Columns: partition, offset, the ``keep`` columns, post_id, day, country,
     words.
     """
     keep = tuple(keep)
     accepted = classify_records(records, keep).where(F.col("reason").isNull())
-    located = with_country(accepted, countries)
+    if countries is None:
+        located = accepted.withColumn("country", F.lit(None).cast("string"))
+    else:
+        located = with_country(accepted, countries)
     worded = with_words(located, stop_words)
     return worded.select("partition", "offset", *keep, "post_id", "day", "country", "words")
 

@@ -30,9 +30,12 @@ def _ranked(df: DataFrame, *order: F.Column) -> DataFrame:
 
 
 def _for_country(folded: DataFrame, countries: DataFrame, country: str) -> DataFrame:
-    """Rows of the one listed country the argument names (ignoring case)."""
-    wanted = resolve_country_argument(countries, country)
-    return folded.join(wanted, "country", "left_semi")
+    """Rows of the one listed country the argument names (ignoring case).
+
+    The name is looked up first, so that the scan can skip other countries.
+    """
+    names = [r.country for r in resolve_country_argument(countries, country).select("country").distinct().collect()]
+    return folded.where(F.col("country").isin(names) if names else F.lit(False))
 
 
 def posts_per_country(country_docs: DataFrame) -> DataFrame:
@@ -163,7 +166,7 @@ def top_words_per_day(clean: DataFrame, k: int = 10) -> DataFrame:
     before the shuffle, so a busy day moves at most k rows per task.
     Columns: day, word, count, rank.
     """
-    words = clean.select("day", F.explode("words").alias("word"))
+    words = clean.select("day", F.posexplode_outer("words").alias("pos", "word")).where(F.col("word").isNotNull())
     counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
     window = Window.partitionBy("day").orderBy(F.desc("count"), F.asc("word"))
     ranked = counts.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postlytics.operators import counters, posts, quality, reports
 from postlytics.plans import inputs
+from postlytics.schemas import POSTS_SCHEMA
 from postlytics.session import new_run_folder
 from postlytics.sources import feed
 from postlytics.sources.sinks import write_table
@@ -24,6 +25,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _clean_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean posts for jobs that need no country."""
+    return posts.clean_posts(inputs.feed(spark, data_dir), None, inputs.stop_words(spark, data_dir))
+
+
 def write_classified(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Parse the feed once and write clean posts and rejects side by side.
 
@@ -35,7 +41,7 @@ def write_classified(spark: SparkSession, data_dir: str, folder: str) -> DataFra
     )
     path = f"{folder}/posts"
     classified.write.partitionBy("outcome").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(POSTS_SCHEMA).parquet(path)  # an empty feed leaves no file to tell the schema
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +125,7 @@ def country_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts containing each kept word, any country, from the raw feed."""
-    return counters.word_counts(_clean(spark, data_dir))
+    return counters.word_counts(_clean_words(spark, data_dir))
 
 
 def country_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +157,12 @@ def backfill_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred words found in the most posts, computed end to end from the raw feed."""
-    return reports.top_k_words(counters.word_counts(_clean(spark, data_dir)))
+    return reports.top_k_words(counters.word_counts(_clean_words(spark, data_dir)))
 
 
 def keyword_mentions_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the number of distinct donation words summed over its posts."""
-    located = counters.located_posts(_clean(spark, data_dir))
+    located = _clean(spark, data_dir).where(F.col("country").isNotNull())
     keywords = list(DONATION_WORDS)
     hits = F.size(F.filter("words", lambda w: w.isin(keywords)))
     summed = located.groupBy("country").agg(F.sum(hits.cast("long")).alias("count_per_country"))
@@ -174,7 +180,7 @@ def late_arrivals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accepted records of each day arrived on a later day."""
     clean = posts.clean_posts(
         inputs.feed(spark, data_dir),
-        inputs.countries(spark, data_dir),
+        None,
         inputs.stop_words(spark, data_dir),
         keep=("timestamp",),
     )
@@ -188,7 +194,7 @@ def feed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most common words, a daily trend the stored counters lack."""
-    return reports.top_words_per_day(_clean(spark, data_dir))
+    return reports.top_words_per_day(_clean_words(spark, data_dir))
 
 
 # Reference SQL (DuckDB dialect) for ``feed_copies``, over ``post_feed``

@@ -32,15 +32,16 @@ RELAY_MESSAGE = StructType(
     ]
 )
 
-# The few post members the jobs read.  Scalars are read as strings so that a
-# mistyped scalar never marks the whole payload as corrupt; only a malformed
-# document or a ``user`` that is not an object does.  ``_corrupt_record``
-# receives the payload when parsing fails.
-CORRUPT_FIELD = "_corrupt_record"
-POST_JSON = (
-    "id string, created_at string, timestamp_ms string, text string, "
-    f"user struct<location: string>, {CORRUPT_FIELD} string"
-)
+# The few post members the jobs read.  Strings are read as variants, so that a
+# number or object in their place is seen as such and never marks the payload
+# as corrupt; only a malformed document or a ``user`` that is not an object does.
+POST_MEMBERS = "id string, created_at variant, timestamp_ms variant, text variant, user struct<location: string>"
 
 # Relay lines only need their text member to be checked.
-RELAY_JSON = f"text string, {CORRUPT_FIELD} string"
+RELAY_MEMBERS = "text variant"
+
+# Clean posts and rejects side by side, as written by ``classify_and_clean``.
+POSTS_SCHEMA = (
+    "partition int, offset bigint, post_id bigint, day date, country string, "
+    "words array<string>, reason string, payload string, outcome string"
+)

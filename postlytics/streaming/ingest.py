@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators import counters, posts
 from postlytics.operators.posts import StopWords
+from postlytics.schemas import POSTS_SCHEMA
 from postlytics.sources.feed import spread
 from postlytics.sources.sinks import (
     latest_snapshot,
@@ -29,12 +30,6 @@ from postlytics.sources.sinks import (
 
 EVERY_TWO_SECONDS = {"processingTime": "2 seconds"}
 
-# Clean posts and rejects of one batch, as written by ``ingest_batch``.
-POSTS_SCHEMA = (
-    "partition int, offset bigint, post_id bigint, day date, country string, "
-    "words array<string>, reason string, payload string, outcome string"
-)
-
 # The four counters' per-batch rows, stacked; ``counter`` names the counter.
 COUNTERS_SCHEMA = (
     "counter string, country string, day date, word string, count long, first_post_id long, first_pos int"
@@ -53,9 +48,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, countries: DataFram
     spark = batch.sparkSession
     classified = posts.classify_and_clean(spread(batch), countries, stop_words)
     posts_path = write_batch(classified, f"{root}/posts", batch_id, partition_by=["outcome"])
-    clean = posts.accepted_part(spark.read.parquet(posts_path))
+    clean = posts.accepted_part(spark.read.schema(POSTS_SCHEMA).parquet(posts_path))
     by_country_path = write_batch(counters.words_by_country(clean), f"{root}/words_by_country", batch_id)
-    word, country_word = counters.split_words_by_country(spark.read.parquet(by_country_path))
+    word, country_word = counters.split_words_by_country(spark.read.schema(COUNTER_SCHEMAS["country_word"]).parquet(by_country_path))
     deltas = counters.stack_counters(
         counters.country_counts(clean),
         counters.country_day_counts(clean),

@@ -19,7 +19,6 @@ from postlytics.sources.feed import raw_stream_view, read_post_stream as subscri
 from postlytics.sources.relay import read_relay_stream
 from postlytics.sources.sinks import publish_stream
 from postlytics.streaming import ingest, running
-from postlytics.streaming.ingest import COUNTER_SCHEMAS
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -51,67 +50,47 @@ def read_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(view.schema).parquet(f"{folder}/records")
 
 
-def ingest_post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the stream job over the feed; return the four counters stacked."""
-    folder = new_run_folder(spark, "ingest")
+def ingest_post_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the stream job over the feed; return the four counters stacked.
+
+    With the same ``root`` again, it goes on where it stopped and adds only
+    new records; by default each run starts afresh.
+    """
+    root = root or new_run_folder(spark, "ingest")
     query = ingest.start_ingest(
-        _feed_stream(spark, data_dir), folder, inputs.countries(spark, data_dir), inputs.stop_words(spark, data_dir)
+        _feed_stream(spark, data_dir), root, inputs.countries(spark, data_dir), inputs.stop_words(spark, data_dir)
     )
     run_until_caught_up(query)
-    return ingest.read_counters(spark, folder)
+    return ingest.read_counters(spark, root)
 
 
-def _running(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    folder = new_run_folder(spark, f"running-{name}")
-    keys = ("country",) if name == "country" else ("country", "day")
-    table = f"{folder}/{name}"
+def _running(spark: SparkSession, data_dir: str, name: str, root: str | None) -> DataFrame:
+    root = root or new_run_folder(spark, f"running-{name}")
     query = running.start_running_counts(
-        _feed_stream(spark, data_dir),
-        keys,
-        table,
-        inputs.countries(spark, data_dir),
-        inputs.stop_words(spark, data_dir),
-        checkpoint=f"{folder}/_checkpoint",
+        _feed_stream(spark, data_dir), name, root, inputs.countries(spark, data_dir), inputs.stop_words(spark, data_dir)
     )
     run_until_caught_up(query)
-    return running.read_running_counts(spark, table, COUNTER_SCHEMAS[name], keys)
+    return ingest.fold_counter(spark, root, name)
 
 
-def running_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live posts per country as a stateful stream with no expiry; returns the totals once caught
-    up.
-    """
-    return _running(spark, data_dir, "country")
+def running_country_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live posts per country; returns the totals once caught up.  ``root`` as in the ingest job."""
+    return _running(spark, data_dir, "country", root)
 
 
-def running_country_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_country_day_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live posts per country and day with no watermark, so late posts update their own day."""
-    return _running(spark, data_dir, "country_day")
-
-
-def _running_words(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    folder = new_run_folder(spark, f"running-{name}")
-    query = running.start_word_counts(
-        _feed_stream(spark, data_dir),
-        name,
-        folder,
-        inputs.countries(spark, data_dir),
-        inputs.stop_words(spark, data_dir),
-        checkpoint=f"{folder}/_checkpoint",
-    )
-    run_until_caught_up(query)
-    return running.read_word_counts(spark, folder, name)
+    return _running(spark, data_dir, "country_day", root)
 
 
-def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live per-word totals kept as per-batch counts (word keys never expire, so no state is kept).
-    """
-    return _running_words(spark, data_dir, "word")
+def running_word_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live per-word totals, country or not."""
+    return _running(spark, data_dir, "word", root)
 
 
-def running_country_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live per-country word totals with first-seen marks, kept as per-batch counts."""
-    return _running_words(spark, data_dir, "country_word")
+def running_country_word_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live per-country word totals with first-seen marks."""
+    return _running(spark, data_dir, "country_word", root)
 
 
 def collect_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:

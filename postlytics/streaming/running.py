@@ -1,121 +1,50 @@
-"""Running counters over a stream of broker records.
+"""Running counters over a stream of broker records, one counter per stream.
 
-Country counters have a bounded key space (listed countries, days), so they
-are kept as stateful streaming aggregations with no watermark: a late post
-still updates its own day and no key ever expires.  Each micro-batch writes
-the keys it changed, with their new totals, to ``batch_id=N``; a key's
-current total is the one from its latest batch.
-
-Word keys grow without bound, so the word counters keep no state: each
-micro-batch writes its own counts to ``batch_id=N`` and totals are the sums
-over batches, exactly as in the ingest job.
+Each micro-batch is cleaned once and its own counts are written to
+``batch_id=N`` of a counters table, as the ingest job does for all four
+counters at once.  Totals are the sums over batches.  Nothing is kept in the
+stream's state, so no key ever expires, a late post still counts on its own
+day, and a replayed batch replaces its earlier counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators import counters, posts
 from postlytics.operators.posts import StopWords
 from postlytics.sources.feed import spread
-from postlytics.sources.sinks import ensure_table, latest_snapshot, read_rolled_up, write_batch, write_snapshot
-from postlytics.streaming.ingest import (
-    COUNTERS_SCHEMA,
-    EVERY_TWO_SECONDS,
-    ensure_counters,
-    fold_counter,
-    write_counter_rows,
-)
+from postlytics.streaming.ingest import COUNTERS_SCHEMA, EVERY_TWO_SECONDS, ensure_counters, write_counter_rows
 
-
-def running_counts(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Live posts per key over a stream of clean posts (located posts only)."""
-    return counters.located_posts(clean).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+COUNTS = {
+    "country": counters.country_counts,
+    "country_day": counters.country_day_counts,
+    "word": counters.word_counts,
+    "country_word": counters.country_word_counts,
+}
 
 
 def start_running_counts(
-    records: DataFrame,
-    keys: Sequence[str],
-    table: str,
-    countries: DataFrame,
-    stop_words: StopWords,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start a stateful running count keyed by ``keys`` (country or country, day)."""
-    live = running_counts(posts.clean_posts(records, countries, stop_words), keys)
-    ensure_table(records.sparkSession, table, _running_schema(live))
-
-    def each_batch(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, table, batch_id)
-
-    return (
-        live.writeStream.outputMode("update")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or EVERY_TWO_SECONDS))
-        .start()
-    )
-
-
-def _running_schema(live: DataFrame) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in live.schema.fields)
-
-
-def read_running_counts(
-    spark: SparkSession, table: str, schema: str, keys: Sequence[str], upto_batch: int | None = None
-) -> DataFrame:
-    """Current totals: each key's count from the latest batch that changed it
-    (among batches up to ``upto_batch`` when given)."""
-    rows = read_rolled_up(spark, table, schema)
-    if upto_batch is not None:
-        rows = rows.where(F.col("batch_id") <= upto_batch)
-    return rows.groupBy(*keys).agg(F.max_by("count", "batch_id").alias("count"))
-
-
-def roll_up_running_counts(spark: SparkSession, table: str, schema: str, keys: Sequence[str], upto_batch: int) -> None:
-    """Keep only each key's latest total up to ``upto_batch``, as one snapshot.
-
-    Every micro-batch writes the keys it changed, so a long-running stream
-    leaves many small batch folders; readers of a rolled-up table read one
-    snapshot plus the newer batches.
-    """
-    current = latest_snapshot(spark, table, schema)
-    if current is not None and current[0] >= upto_batch:
-        return
-    write_snapshot(read_running_counts(spark, table, schema, keys, upto_batch), table, upto_batch)
-
-
-def start_word_counts(
     records: DataFrame,
     name: str,
     root: str,
     countries: DataFrame,
     stop_words: StopWords,
-    checkpoint: str,
+    checkpoint: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start writing per-batch counts of the ``word`` or ``country_word`` counter."""
+    """Start writing one counter's per-batch counts; ``ingest.fold_counter`` reads the totals."""
     ensure_counters(records.sparkSession, root)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
-        if name == "word":
-            accepted = posts.classify_records(batch).where(F.col("reason").isNull())
-            clean = posts.with_words(accepted, stop_words).withColumn("country", F.lit(None).cast("string"))
-            delta = counters.word_counts(clean).select(F.lit(name).alias("counter"), "word", "count")
-        else:
-            clean = posts.clean_posts(batch, countries, stop_words)
-            delta = counters.country_word_counts(clean).withColumn("counter", F.lit(name))
-        write_counter_rows(_as_counter_rows(delta), root, batch_id)
+        clean = posts.clean_posts(spread(batch), None if name == "word" else countries, stop_words)
+        write_counter_rows(_as_counter_rows(COUNTS[name](clean).withColumn("counter", F.lit(name))), root, batch_id)
 
     return (
         records.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", checkpoint or f"{root}/_checkpoint")
         .trigger(**(trigger or EVERY_TWO_SECONDS))
         .start()
     )
@@ -125,8 +54,3 @@ def _as_counter_rows(delta: DataFrame) -> DataFrame:
     """Shape one counter's rows like the stacked counters table."""
     fields = [f.strip().split(" ") for f in COUNTERS_SCHEMA.split(",")]
     return delta.select(*[(F.col(n) if n in delta.columns else F.lit(None)).cast(t).alias(n) for n, t in fields])
-
-
-def read_word_counts(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Totals of a word counter over all batches."""
-    return fold_counter(spark, root, name)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.args import day_argument
 from postlytics.functions.text import kept_words, mentions_any
+from postlytics.operators.collector import collect_tracked_posts
 from postlytics.operators import counters, posts, reports, stored
 from postlytics.plans.merge_jobs import apply_counts
 
@@ -28,7 +29,7 @@ def countries_df(spark):
     return spark.createDataFrame([(c,) for c in COUNTRIES], "country string")
 
 
-def post(text="masks", location="India", created="Fri Apr 03 08:01:03 +0000 2020", ms="1585900863579", pid=1):
+def post(text="masks", location="India", created="Fri Apr 03 09:15:42 +0000 2020", ms="1585905342000", pid=1):
     doc = {"id": pid, "created_at": created, "timestamp_ms": ms, "text": text, "user": {"location": location}}
     return json.dumps({k: v for k, v in doc.items() if v is not None})
 
@@ -94,13 +95,13 @@ def test_rejects_and_day_fallback(spark):
         '{"text":"masks","user":5}',
         '{"timestamp_ms":"x","text":"masks"}',
         '{"timestamp_ms":"9223372036854775807","text":"masks"}',
-        '{"timestamp_ms":"1585900863579","text":"masks","user":{"location":","}}',
-        '{"timestamp_ms":"1585900863579","text":null}',
-        '{"created_at":"junk","timestamp_ms":"1585900863579","text":"masks"}',
+        '{"timestamp_ms":"1585905342000","text":"masks","user":{"location":","}}',
+        '{"timestamp_ms":"1585905342000","text":null}',
+        '{"created_at":"junk","timestamp_ms":"1585905342000","text":"masks"}',
         None,
         "",
         "[1, 2]",
-        b'{"timestamp_ms":"1585900863579","text":"ok \xff masks"}',
+        b'{"timestamp_ms":"1585905342000","text":"ok \xff masks"}',
     ]
     got = {r.offset: r.reason for r in posts.classify_records(records(spark, payloads)).collect()}
     assert got == {
@@ -112,17 +113,36 @@ def test_rejects_and_day_fallback(spark):
     assert days[6] == (dt.date(2020, 4, 3), "timestamp_ms")
 
 
+# Damaged or unusual payloads, made up for the test, that a lenient parser would accept.
+NOT_ONE_OBJECT = ['{0} trailing', '{0}{0}', '{0}}}', '{0}]}}', '{0},{0}', '[{0}]', '{0},', 'null', ' ']
+
+
+def test_only_one_whole_json_object_is_accepted(spark):
+    good = post(text="masks virus")
+    bad = [x.format(good) for x in NOT_ONE_OBJECT] + [good.replace('"', "'")]
+    parsed = posts.parse_post_json(records(spark, [good, f" {good} \r\n", *bad])).collect()
+    assert {r.offset for r in parsed if not r.corrupt} == {0, 1}
+    lines = [good, f"{good}\r\n", *bad, '{"text":{"a":"masks virus"}}', '{"text":["virus"]}']
+    relay = spark.createDataFrame(list(enumerate(lines)), "seq long, message string")
+    assert {r.seq for r in collect_tracked_posts(relay).collect()} == {0, 1}
+
+
+def test_members_of_another_type_are_null(spark):
+    row = posts.parse_post_json(records(spark, ['{"id":7,"text":{"a":1},"timestamp_ms":1585905342000,"created_at":5}'])).first()
+    assert (row.corrupt, row.post_id, row.text, row.timestamp_ms, row.created_at) == (False, 7, None, None, None)
+
+
 def test_created_at_offsets_and_weekday(spark):
-    rows = [post(created="Xyz Apr 03 23:30:00 -0500 2020"), post(created="Fri Apr 3 08:01:03 +0000 2020", ms=None)]
+    rows = [post(created="Xyz Apr 03 23:30:00 -0500 2020"), post(created="Fri Apr 3 09:15:42 +0000 2020", ms=None)]
     days = {r.offset: r.day for r in posts.post_days(records(spark, rows)).collect()}
     assert days == {0: dt.date(2020, 4, 4), 1: None}
 
 
 def hand_corpus(spark):
     """Nine made-up posts whose counters were worked out by hand."""
-    spanish = "Reportan más de un millón de contagiados por el nuevo coronavirus en el mundo https://t.example/x"
+    spanish = "Ayer horneamos pan blanco y queso en mi jardín https://t.example/x"
     rows = [
-        (1, "Fri Apr 03 08:00:00 +0000 2020", "India", "I love my country"),
+        (1, "Fri Apr 03 08:00:00 +0000 2020", "India", "I love my garden"),
         (2, "Fri Apr 03 08:00:00 +0000 2020", "Guadalajara", spanish),
         (3, "Sat Apr 04 08:00:00 +0000 2020", "Pune, India", "Donate, donate! Donation helps"),
         (4, "Sat Apr 04 08:00:00 +0000 2020", "Austin, TX, United States", "We donated masks #corona"),
@@ -144,12 +164,12 @@ def test_hand_corpus_counters(spark):
     assert days == {("India", "2020-04-03"): 1, ("India", "2020-04-04"): 2, ("United States", "2020-04-04"): 1}
     words = counters.word_counts(clean)
     top = [(r.word, r["count"]) for r in reports.top_k_words(words, 4).collect()]
-    assert top == [("masks", 4), ("helps", 2), ("love", 2), ("contagiados", 1)]
+    assert top == [("masks", 4), ("helps", 2), ("love", 2), ("ayer", 1)]
     assert words.count() == 13
     cw = counters.country_word_counts(clean)
     first = reports.first_k_per_country(cw, [F.asc("first_post_id"), F.asc("first_pos"), F.asc("word")])
     assert {r.country: list(r.words) for r in first.collect()} == {
-        "India": ["love", "country", "donate", "donation", "helps", "masks"],
+        "India": ["love", "garden", "donate", "donation", "helps", "masks"],
         "United States": ["donated", "masks"],
     }
 

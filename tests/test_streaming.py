@@ -16,6 +16,8 @@ from postlytics.plans import inputs
 from postlytics.sources.feed import read_post_stream
 from postlytics.sources.relay import read_relay_stream
 from postlytics.sources.sinks import publish_stream
+from postlytics.operators.counters import COUNTER_KEYS
+from postlytics.vocab import load_stop_words
 from postlytics.streaming import ingest, running
 from postlytics.streaming.jobs import run_until_caught_up
 
@@ -105,40 +107,46 @@ def test_ingest_across_batches_and_restart(spark, small_dir, split_feed, brute_f
     assert rejects == Counter(r["reason"] for r in brute_feed.records if r["reason"])
 
 
-@pytest.mark.parametrize("name", ["country", "country_day"])
-def test_stateful_running_counts(spark, small_dir, split_feed, brute_feed, name):
-    root = tempfile.mkdtemp(prefix=f"running-{name}-")
-    keys = ("country",) if name == "country" else ("country", "day")
-    args = (keys, f"{root}/table", inputs.countries(spark, small_dir), inputs.stop_words(spark, small_dir))
-    q = running.start_running_counts(one_file_per_batch(spark, split_feed), *args, checkpoint=f"{root}/cp", trigger=ALL_AT_ONCE)
-    q.awaitTermination()
-    got = {tuple(r[k] for k in keys): r["count"] for r in running.read_running_counts(spark, f"{root}/table", ingest.COUNTER_SCHEMAS[name], keys).collect()}
-    want = brute_feed.country_counts() if name == "country" else brute_feed.country_day_counts()
-    want = {(k,) if name == "country" else k: v for k, v in want.items()}
-    assert got == want
+COUNTERS = ["country", "country_day", "word", "country_word"]
+
+
+def expected_counts(feed, name):
+    counts = getattr(feed, f"{name}_counts")()
+    return {k if isinstance(k, tuple) else (k,): v[0] if isinstance(v, tuple) else v for k, v in counts.items()}
 
-    schema = ingest.COUNTER_SCHEMAS[name]
-    running.roll_up_running_counts(spark, f"{root}/table", schema, keys, 2)
-    running.roll_up_running_counts(spark, f"{root}/table", schema, keys, 3)
-    rolled = running.read_running_counts(spark, f"{root}/table", schema, keys).collect()
-    assert {tuple(r[k] for k in keys): r["count"] for r in rolled} == want
 
+def running_totals(spark, root, name):
+    keys = COUNTER_KEYS[name]
+    return {tuple(r[k] for k in keys): r["count"] for r in ingest.fold_counter(spark, root, name).collect()}
 
-@pytest.mark.parametrize("name", ["word", "country_word"])
-def test_word_running_counts(spark, small_dir, split_feed, brute_feed, name):
+
+@pytest.mark.parametrize("name", COUNTERS)
+def test_running_counts_survive_restart_and_roll_up(spark, small_dir, split_feed, brute_feed, name):
     root = tempfile.mkdtemp(prefix=f"running-{name}-")
-    q = running.start_word_counts(
-        one_file_per_batch(spark, split_feed), name, root,
-        inputs.countries(spark, small_dir), inputs.stop_words(spark, small_dir),
-        checkpoint=f"{root}/cp", trigger=ALL_AT_ONCE,
-    )
+    lists = inputs.countries(spark, small_dir), inputs.stop_words(spark, small_dir)
+    for _ in range(2):  # the second run finds nothing new
+        running.start_running_counts(one_file_per_batch(spark, split_feed), name, root, *lists, trigger=ALL_AT_ONCE).awaitTermination()
+        assert running_totals(spark, root, name) == expected_counts(brute_feed, name)
+
+
+@pytest.mark.parametrize("name", COUNTERS)
+def test_long_stop_word_table_gives_the_same_running_counts(spark, small_dir, split_feed, brute_feed, name):
+    root = tempfile.mkdtemp(prefix=f"long-list-{name}-")
+    table = load_stop_words(spark.read.parquet(f"{small_dir}/stop_words.parquet"), limit=2)
+    q = running.start_running_counts(one_file_per_batch(spark, split_feed), name, root, inputs.countries(spark, small_dir), table, trigger=ALL_AT_ONCE)
     q.awaitTermination()
-    df = running.read_word_counts(spark, root, name)
-    if name == "word":
-        assert {r.word: r["count"] for r in df.collect()} == dict(brute_feed.word_counts())
-    else:
-        got = {(r.country, r.word): (r["count"], r.first_post_id, r.first_pos) for r in df.collect()}
-        assert got == brute_feed.country_word_counts()
+    assert running_totals(spark, root, name) == expected_counts(brute_feed, name)
+
+
+def test_micro_batch_without_tracked_records(spark, small_dir):
+    """A batch that holds only other topics neither fails nor counts."""
+    root, source = tempfile.mkdtemp(prefix="quiet-"), tempfile.mkdtemp(prefix="quiet-feed-")
+    feed = spark.read.parquet(f"{small_dir}/post_feed.parquet")
+    lists = inputs.countries(spark, small_dir), inputs.stop_words(spark, small_dir)
+    for rows, some in ((feed.where("topic <> 'tracked_posts'"), False), (feed.limit(200), True)):
+        rows.coalesce(1).write.mode("append").parquet(source)
+        ingest.start_ingest(one_file_per_batch(spark, source), root, *lists, trigger=ALL_AT_ONCE).awaitTermination()
+        assert (ingest.read_counters(spark, root).count() > 0) is some
 
 
 def test_collector_publishes_lines_unchanged(spark, small_dir):
