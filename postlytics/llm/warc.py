@@ -231,6 +231,7 @@ def read_archives(captures: DataFrame, index: list[tuple[str, str, int, int]]) -
                 yield out.astype({"refers_to": "Int64"})
 
     files = captures.select("file").distinct()
+    files = files.repartition(max(1, files.count()))  # a file or so for each task
     return files.mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
