@@ -27,7 +27,7 @@ class Logistic:
         ridge = np.full(z.shape[1], self.penalty)
         ridge[-1] = 1e-6
         for _ in range(self.steps):
-            p = _chance(z @ self.weights)
+            p = to_chance(z @ self.weights)
             slope = z.T @ (p - y) + ridge * self.weights
             bend = (z * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ z + np.diag(ridge)
             move = np.linalg.solve(bend, slope)
@@ -43,10 +43,10 @@ class Logistic:
         return self._columns(x) @ self.weights
 
     def chance(self, x: np.ndarray) -> np.ndarray:
-        return _chance(self.logit(x))
+        return to_chance(self.logit(x))
 
 
-def _chance(logit: np.ndarray) -> np.ndarray:
+def to_chance(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -35, 35)))
 
 

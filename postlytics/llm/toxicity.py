@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.llm.labelled import sample_documents
-from postlytics.llm.linear import Logistic, _chance, out_of_fold
+from postlytics.llm.linear import Logistic, out_of_fold, to_chance
 from postlytics.session import new_run_folder
 
 # Categories without labels of their own: toxic documents with one of these words.
@@ -33,7 +33,8 @@ SAMPLE_ROWS = 8000
 FEATURES = 400
 BEGINNINGS = (4, 5, 6)
 MIN_DOCS = 5
-THRESHOLD = 0.5
+THRESHOLD = 0.4
+PENALTY = 50.0  # strong, as most of the features are rare
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -57,7 +58,7 @@ class Chain:
 
     def __init__(self, features: list[str], categories: list[str]):
         self.places = {f: i for i, f in enumerate(features)}
-        self.categories, self.models = categories, []
+        self.categories, self.models, self.fitted = categories, [], False
 
     def matrix(self, texts: list) -> np.ndarray:
         out = np.zeros((len(texts), len(self.places)))
@@ -66,9 +67,10 @@ class Chain:
         return out
 
     def fit(self, x: np.ndarray, y: np.ndarray) -> Chain:
+        self.fitted = len(y) > 0
         for k in range(len(self.categories)):
-            self.models.append(Logistic().fit(x, y[:, k]))
-            x = np.concatenate([x, _chance(out_of_fold(x, y[:, k]))[:, None]], axis=1)
+            self.models.append(Logistic(PENALTY).fit(x, y[:, k]))
+            x = np.concatenate([x, to_chance(out_of_fold(x, y[:, k], PENALTY))[:, None]], axis=1)
         return self
 
     def chances(self, texts: list) -> np.ndarray:
@@ -119,8 +121,8 @@ def score_toxicity(
     ``labels`` has ``doc_id`` and a 0/1 column for the last category; earlier
     ones missing there come from ``with_word_categories``.  ``toxic`` is
     whether the last score reaches ``threshold``.  Null and empty texts have no
-    words and score low.  Without labels every document gets even odds or less
-    and none is toxic.
+    words and score low.  Without labels no document can be told from another: all
+    get even odds and count as clean.
     """
     names, last = list(categories), categories[-1]
     folder = new_run_folder(docs.sparkSession, "toxicity")
@@ -134,7 +136,7 @@ def score_toxicity(
         for batch in batches:
             chances = chain.chances(batch["text"].tolist())
             scores = {f"{c}_score": chances[:, i] for i, c in enumerate(names)}
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": chances[:, -1] > threshold} | scores)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": chain.fitted & (chances[:, -1] >= threshold)} | scores)
 
     columns = ", ".join(f"{c}_score double" for c in names)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, f"doc_id long, toxic boolean, {columns}")
