@@ -39,3 +39,8 @@ def is_object(parsed: Column) -> Column:
 def string_member(member: Column) -> Column:
     """A variant member's value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
+
+
+def integer_member(member: Column) -> Column:
+    """A variant member's value if it is a JSON integer, else null."""
+    return F.when(F.schema_of_variant(member) == "BIGINT", F.try_variant_get(member, "$", "long"))

@@ -18,6 +18,12 @@ STRIP_PATTERN = r"[\-+.^!?:=;%,&()|\x{A9}\x{AE}\x{2000}-\x{3300}]"
 KEPT_WORD_PATTERN = r"\A[a-z]{3,}\z"
 
 
+# A hashtag: the run of letters, marks, digits and underscores after a "#" that
+# does not itself follow such a character.
+_TAG_CHARACTER = r"[\p{L}\p{M}\p{Nd}_]"
+HASHTAG_PATTERN = f"(?<!{_TAG_CHARACTER})#({_TAG_CHARACTER}+)"
+
+
 def decode_utf8(value: Column) -> Column:
     """Binary payload as text; invalid UTF-8 sequences become U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
@@ -53,3 +59,9 @@ def kept_words(text: Column, stop_words: list[str]) -> Column:
         return plain & ~token.isin(stops) if stops else plain
 
     return F.array_distinct(F.filter(tokens, keep))
+
+
+def hashtags(text: Column) -> Column:
+    """Distinct lower-cased hashtags that hold a letter, without their "#"."""
+    runs = F.regexp_extract_all(text, F.lit(HASHTAG_PATTERN), F.lit(1))
+    return F.array_distinct(F.transform(F.filter(runs, lambda run: run.rlike(r"\p{L}")), F.lower))

@@ -1,28 +1,17 @@
-"""Joins against small lookup tables."""
+"""Lookup tables small enough to be shipped whole to every task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table shipped whole to every task.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def lookup_join(
-    df: DataFrame,
-    dim: DataFrame,
-    on: str,
-    dim_key: str,
-    how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``df`` to a lookup table on ``df[on] == dim[dim_key]``.
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``table``, marked for broadcast in later joins if it has at most ``max_rows`` rows.
 
-    The lookup table is broadcast only after its row count has been
-    checked against ``max_rows``; a larger one is joined with a shuffle, and
-    adaptive execution splits a skewed key.
+    A larger one is joined with a shuffle, and adaptive execution splits a
+    skewed key.  Streams call this once, not in every micro-batch.
     """
-    rows = dim.limit(max_rows + 1).count()
-    side = F.broadcast(dim) if rows <= max_rows else dim
-    return df.join(side, df[on] == side[dim_key], how)
+    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table

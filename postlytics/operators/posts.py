@@ -22,11 +22,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.json_text import is_object, object_of, parse_object, string_member
+from postlytics.functions.json_text import integer_member, is_object, object_of, parse_object, string_member
 from postlytics.functions.dates import day_from_created_at, day_from_epoch_ms
 from postlytics.functions.location import commas_only, country_candidate
 from postlytics.functions.text import decode_utf8, kept_words, mentions_any
-from postlytics.operators.lookup import lookup_join
 from postlytics.schemas import POST_MEMBERS
 from postlytics.session import new_run_folder
 from postlytics.sources.sinks import write_table
@@ -47,8 +46,8 @@ def parse_post_json(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Parse each payload once and extract the post members the jobs use.
 
     Columns: partition, offset, the ``keep`` columns, payload, corrupt,
-    post_id, created_at, timestamp_ms, text, location.  Every extracted field
-    is null on a corrupt payload.
+    post_id, created_at, timestamp_ms, text, location, account.  Every extracted
+    field is null on a corrupt payload.
     """
     payload = decode_utf8(F.col("value"))
     doc = parse_object(payload, POST_MEMBERS)
@@ -70,6 +69,7 @@ def parse_post_json(records: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         "timestamp_ms": string_member(doc["timestamp_ms"]),
         "text": string_member(doc["text"]),
         "location": doc["user"]["location"],
+        "account": integer_member(doc["user"]["id"]),
     }
     return parsed.select(
         "partition",
@@ -124,7 +124,7 @@ def with_country(posts: DataFrame, countries: DataFrame) -> DataFrame:
     """
     names = countries.select(F.col("country").alias("_listed")).where(F.col("_listed").isNotNull()).distinct()
     with_candidate = posts.withColumn("candidate", country_candidate(F.col("location")))
-    joined = lookup_join(with_candidate, names, on="candidate", dim_key="_listed")
+    joined = with_candidate.join(names, F.col("candidate") == F.col("_listed"), "left")
     return joined.withColumnRenamed("_listed", "country")
 
 
@@ -171,12 +171,13 @@ def clean_posts(
     countries: DataFrame | None,
     stop_words: StopWords,
     keep: Iterable[str] = (),
+    members: Iterable[str] = (),
 ) -> DataFrame:
     """Accepted records as clean posts.
 
     Jobs that need no country pass None for ``countries``; all are null then.
-    Columns: partition, offset, the ``keep`` columns, post_id, day, country,
-    words.
+    Columns: partition, offset, the ``keep`` columns of the record, post_id, day,
+    country, words, the ``members`` of the parsed payload.
     """
     keep = tuple(keep)
     accepted = classify_records(records, keep).where(F.col("reason").isNull())
@@ -185,7 +186,7 @@ def clean_posts(
     else:
         located = with_country(accepted, countries)
     worded = with_words(located, stop_words)
-    return worded.select("partition", "offset", *keep, "post_id", "day", "country", "words")
+    return worded.select("partition", "offset", *keep, "post_id", "day", "country", "words", *members)
 
 
 def quarantine_rejects(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ remaining keys in ascending code-point order.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,17 +114,26 @@ def keyword_mentions_for_country(
     return _for_country(keyword_mentions(country_word_docs, keywords), countries, country)
 
 
-def first_k_per_country(ranked_words: DataFrame, order: list[F.Column], k: int = TOP_K) -> DataFrame:
-    """Each country's first k words under ``order``, as an ordered array.
+def first_seen() -> list[F.Column]:
+    """Order of the words of counters that note where a word was first seen."""
+    return [F.asc("first_post_id"), F.asc("first_pos"), F.asc("word")]
+
+
+def rank_per_country(words: DataFrame, order: list[F.Column], k: int = TOP_K) -> DataFrame:
+    """Each country's first k rows under ``order``, with their ``rank``.
 
     ``row_number() <= k`` over a per-country window lets Spark cut each
     country to k rows inside every task before the shuffle, so a country
     with millions of words still moves only k rows per task.
-    Columns: country, words.
     """
     window = Window.partitionBy("country").orderBy(*order)
-    first = ranked_words.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= k)
-    collected = first.groupBy("country").agg(F.sort_array(F.collect_list(F.struct("_rank", "word"))).alias("_w"))
+    return words.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
+
+
+def first_k_per_country(words: DataFrame, order: list[F.Column], k: int = TOP_K) -> DataFrame:
+    """Each country's first k words under ``order``, as an ordered array.  Columns: country, words."""
+    first = rank_per_country(words, order, k)
+    collected = first.groupBy("country").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("_w"))
     return collected.select("country", F.transform("_w", lambda x: x["word"]).alias("words"))
 
 
@@ -171,3 +181,28 @@ def top_words_per_day(clean: DataFrame, k: int = 10) -> DataFrame:
     window = Window.partitionBy("day").orderBy(F.desc("count"), F.asc("word"))
     ranked = counts.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
     return ranked.orderBy("day", "rank")
+
+
+REPORT_COLUMNS = {"country": "string", "day": "date", "word": "string", "rank": "int", "count": "long"}
+
+
+def counter_reports(country: DataFrame, country_day: DataFrame, word: DataFrame, country_word: DataFrame) -> DataFrame:
+    """All reports over the four counters that the stream job keeps, stacked.
+
+    ``report`` is ``country`` (ranked posts), ``country_day``, ``top_words``,
+    ``country_words`` (each country's first words) or ``donations``; columns that
+    a report lacks are null.  Columns: report, country, day, word, rank, count.
+    """
+    reports = {
+        "country": posts_per_country(country),
+        "country_day": country_day,
+        "top_words": top_k_words(word),
+        "country_words": rank_per_country(country_word, first_seen()),
+        "donations": keyword_mentions(country_word).withColumnRenamed("count_per_country", "count"),
+    }
+
+    def shaped(name: str, df: DataFrame) -> DataFrame:
+        columns = [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in REPORT_COLUMNS.items()]
+        return df.select(F.lit(name).alias("report"), *columns)
+
+    return reduce(DataFrame.unionByName, [shaped(name, df) for name, df in reports.items()])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.dates import day_from_label, day_label
+from postlytics.operators.counters import packed_first
 
 
 def _total() -> F.Column:
@@ -78,16 +79,29 @@ def audit_word_totals(word_docs: DataFrame, country_word_docs: DataFrame) -> Dat
     return both.select("word", "word_total", "country_word_total", consistent.alias("consistent"))
 
 
-def merge_counts(stored: DataFrame, new_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert: add new counts to stored totals by key, creating missing keys.
+def upsert_docs(docs: DataFrame, new_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add new counts to stored documents by key, creating missing ones.
 
-    A union followed by one aggregation, so a key present on both sides is
-    combined without a join and every task pre-aggregates before the shuffle.
-    Columns: the keys, count.
+    ``docs`` has ``_id``, ``kept_id``, the keys and ``count``.  A key keeps its
+    earliest id.  New documents get ids after all stored ones, in the order their
+    words were first seen where the counts tell it, else by key.  A union followed
+    by one aggregation needs no join.  Columns: _id, kept_id, the keys, count.
     """
-    cols = [*keys, F.col("count").cast("long").alias("count")]
-    both = stored.select(*cols).unionByName(new_counts.select(*cols))
-    return both.groupBy(*keys).agg(F.sum("count").alias("count"))
+    shape = {"_id": "string", "kept_id": "string", "first_post_id": "long", "first_pos": "int"}
+
+    def rows(df: DataFrame) -> DataFrame:
+        rest = [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in shape.items()]
+        return df.select(*keys, F.col("count").cast("long").alias("count"), *rest)
+
+    folded = rows(docs).unionByName(rows(new_counts)).groupBy(*keys).agg(
+        _total(), F.min("_id").alias("_id"), F.min("kept_id").alias("kept_id"), packed_first("first_post_id", "first_pos")
+    )
+    # An id is 24 hex digits: creation time (8), then here the place in the sorted new documents.
+    latest = docs.agg(F.max("_id")).first()[0]
+    time = f"{int(latest[:8], 16) + 1:08x}" if latest else "0" * 8
+    place = F.lpad(F.lower(F.hex(F.monotonically_increasing_id())), 16, "0")
+    ordered = folded.orderBy(F.asc_nulls_last("_id"), "first", *reversed(keys))
+    return ordered.select(F.coalesce("_id", F.concat(F.lit(time), place)).alias("_id"), "kept_id", *keys, "count")
 
 
 def labelled_days(country_day: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.operators import counters, posts, quality, reports
+from postlytics.operators import counters, posts, quality, reports, trends
 from postlytics.plans import inputs
 from postlytics.schemas import POSTS_SCHEMA
 from postlytics.session import new_run_folder
@@ -21,7 +21,7 @@ from postlytics.vocab import DONATION_WORDS
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.clean_posts(
-        inputs.feed(spark, data_dir), inputs.countries(spark, data_dir), inputs.stop_words(spark, data_dir)
+        inputs.feed(spark, data_dir), inputs.country_lookup(spark, data_dir), inputs.stop_words(spark, data_dir)
     )
 
 
@@ -37,7 +37,7 @@ def write_classified(spark: SparkSession, data_dir: str, folder: str) -> DataFra
     other.  Returns the written table read back.
     """
     classified = posts.classify_and_clean(
-        inputs.feed(spark, data_dir), inputs.countries(spark, data_dir), inputs.stop_words(spark, data_dir)
+        inputs.feed(spark, data_dir), inputs.country_lookup(spark, data_dir), inputs.stop_words(spark, data_dir)
     )
     path = f"{folder}/posts"
     classified.write.partitionBy("outcome").parquet(path)
@@ -54,7 +54,7 @@ def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_post_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post members every later step uses, and which payloads are unusable JSON."""
     parsed = posts.parse_post_json(inputs.feed(spark, data_dir))
-    return parsed.drop("payload")
+    return parsed.drop("payload", "account")
 
 
 def filter_tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def resolve_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each usable record's free-text location resolves to a listed country, with the candidate
     it was matched on.
     """
-    return posts.resolve_country(inputs.feed(spark, data_dir), inputs.countries(spark, data_dir))
+    return posts.resolve_country(inputs.feed(spark, data_dir), inputs.country_lookup(spark, data_dir))
 
 
 def post_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +172,7 @@ def keyword_mentions_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def words_per_country_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's first hundred words in first-seen order."""
     cw = counters.country_word_counts(_clean(spark, data_dir))
-    order = [F.asc("first_post_id"), F.asc("first_pos"), F.asc("word")]
-    return reports.first_k_per_country(cw, order, reports.TOP_K).orderBy("country")
+    return reports.first_k_per_country(cw, reports.first_seen()).orderBy("country")
 
 
 def late_arrivals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +196,38 @@ def top_words_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_words_per_day(_clean_words(spark, data_dir))
 
 
+def _located(spark: SparkSession, data_dir: str, *members: str) -> DataFrame:
+    """Clean posts that the country counters count."""
+    records, countries = inputs.feed(spark, data_dir), inputs.country_lookup(spark, data_dir)
+    clean = posts.clean_posts(records, countries, inputs.stop_words(spark, data_dir), members=members)
+    return counters.located_posts(clean)
+
+
+def country_posters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and accounts behind each country's count, and its busiest account, such as an
+    automated one.
+    """
+    by_account = trends.posts_by_account(_located(spark, data_dir, "account"))
+    return trends.country_posters(write_table(by_account, new_run_folder(spark, "posters")))
+
+
+def country_word_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily counts per country and word beside the trailing week's total, to spot rising words."""
+    return trends.country_word_trend(_located(spark, data_dir))
+
+
+def distinctive_country_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words a country uses more than the rest."""
+    counted = trends.words_and_posts(_located(spark, data_dir))
+    return trends.distinctive_words(write_table(counted, new_run_folder(spark, "distinctive-words")))
+
+
+def hashtag_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per hashtag and day; the word counters leave hashtags out."""
+    accepted = posts.classify_records(inputs.feed(spark, data_dir)).where(F.col("reason").isNull())
+    return trends.hashtag_day_counts(accepted)
+
+
 # Reference SQL (DuckDB dialect) for ``feed_copies``, over ``post_feed``
 # registered as a view; the tests compare it with the Spark job.
 FEED_COPIES_SQL = """

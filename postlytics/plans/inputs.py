@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlytics.operators.lookup import broadcast_if_small
 from postlytics.operators.posts import StopWords
 from postlytics.sources import stored
 from postlytics.sources.feed import read_post_feed
@@ -33,6 +34,11 @@ def countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("country string").parquet(table_path(data_dir, COUNTRY_NAMES))
 
 
+def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country list, ready to be joined to posts."""
+    return broadcast_if_small(countries(spark, data_dir))
+
+
 def stop_words(spark: SparkSession, data_dir: str) -> StopWords:
     table = spark.read.schema("word string").parquet(table_path(data_dir, STOP_WORDS))
     return load_stop_words(table)

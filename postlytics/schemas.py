@@ -35,7 +35,7 @@ RELAY_MESSAGE = StructType(
 # The few post members the jobs read.  Strings are read as variants, so that a
 # number or object in their place is seen as such and never marks the payload
 # as corrupt; only a malformed document or a ``user`` that is not an object does.
-POST_MEMBERS = "id string, created_at variant, timestamp_ms variant, text variant, user struct<location: string>"
+POST_MEMBERS = "id string, created_at variant, timestamp_ms variant, text variant, user struct<location: string, id: variant>"
 
 # Relay lines only need their text member to be checked.
 RELAY_MEMBERS = "text variant"

@@ -1,11 +1,12 @@
 """Writers: counter tables, clean and reject tables, JSON exports, the topic.
 
 Per-batch tables hold one folder per applied batch and write attempt,
-``batch_id=N/attempt=A``, where attempt names are unique and ordered by
-time.  Readers take only the newest attempt of each batch, so applying the
-same batch again (a replayed micro-batch, a retried job) replaces its rows
+``span=S/batch_id=N/attempt=A``, where attempt names are unique and ordered by
+time.  Readers take only the newest finished attempt of each batch, so applying
+the same batch again (a replayed micro-batch, a retried job) replaces its rows
 instead of adding them twice, and nothing is ever deleted.  A table's totals
-are the sums over its batches.
+are the sums over its batches.  Spans of a thousand batches let a reader that
+starts from a snapshot skip older batches without listing them.
 """
 
 from __future__ import annotations
@@ -14,110 +15,117 @@ import time
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCHES_PER_SPAN = 1000
+
 
 def new_attempt() -> str:
     """A unique name for one write attempt; later attempts sort higher."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def batch_path(table: str, batch_id: int, attempt: str | None = None) -> str:
-    base = f"{table}/batch_id={int(batch_id)}"
-    return base if attempt is None else f"{base}/attempt={attempt}"
-
-
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Iterable[str] = ()) -> str:
     """Write one batch's rows as a new attempt; returns the folder written."""
-    path = batch_path(table, batch_id, new_attempt())
+    path = f"{table}/span={batch_id // BATCHES_PER_SPAN}/batch_id={batch_id}/attempt={new_attempt()}"
     df.write.partitionBy(*partition_by).parquet(path)
     return path
 
 
-def ensure_table(spark: SparkSession, table: str, schema: str) -> None:
-    """Create an empty table folder so that it can be read before any batch."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(batch_path(table, -1, "0"))
-
-
-def _partition_values(path: str) -> dict[str, str]:
-    return dict(part.split("=", 1) for part in path.split("/") if "=" in part)
-
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob, on whatever file system it names."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
 
-def stale_attempts(files: Iterable[str]) -> list[str]:
-    """``batch_id/attempt`` keys of every attempt that a newer one replaced."""
-    attempts: dict[str, set[str]] = {}
-    for f in files:
-        values = _partition_values(f)
-        if "batch_id" in values and "attempt" in values:
-            attempts.setdefault(values["batch_id"], set()).add(values["attempt"])
-    return [f"{b}/{a}" for b, seen in attempts.items() for a in sorted(seen)[:-1]]
 
+def _finished(spark: SparkSession, pattern: str, number: str) -> dict[int, str]:
+    """The newest finished attempt under each folder ``<number>=N``, by N.
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The newest attempt of every batch, with the ``batch_id`` column.
-
-    Attempts are found from the file listing Spark makes anyway; older
-    attempts of a batch (left by a failure) are pruned like any partition.
+    Spark marks a write as finished with a ``_SUCCESS`` file; an attempt that is
+    still being written, or that died half-way, has none.
     """
-    rows = spark.read.schema(f"{schema}, batch_id int, attempt string").parquet(table)
-    stale = stale_attempts(rows.inputFiles())
-    if stale:
-        key = F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt"))
-        rows = rows.where(~key.isin(stale))
-    return rows.drop("attempt")
-
-
-def snapshot_path(table: str, upto_batch: int, attempt: str) -> str:
-    return f"{table}/_snapshots/upto={int(upto_batch)}/attempt={attempt}"
+    newest = {}
+    for marker in sorted(_matching(spark, f"{pattern}/attempt=*/_SUCCESS")):
+        folder = marker.rsplit("/", 1)[0]
+        newest[int(folder.rsplit(f"/{number}=", 1)[1].split("/")[0])] = folder
+    return newest
+
+
+def _spans(spark: SparkSession, table: str) -> list[int]:
+    return sorted(int(path.rsplit("=", 1)[1]) for path in _matching(spark, f"{table}/span=*"))
+
+
+def newest_batch(spark: SparkSession, table: str) -> int | None:
+    """The last batch written to a table, or None."""
+    for span in reversed(_spans(spark, table)):
+        batches = _finished(spark, f"{table}/span={span}/batch_id=*", "batch_id")
+        if batches:
+            return max(batches)
+    return None
+
+
+def batch_folders(
+    spark: SparkSession, table: str, after: int | None = None, upto: int | None = None
+) -> list[str]:
+    """Folders of the newest finished attempts of the batches in ``(after, upto]``."""
+    folders = []
+    for span in _spans(spark, table):
+        if after is not None and span < (after + 1) // BATCHES_PER_SPAN:
+            continue
+        if upto is not None and span > upto // BATCHES_PER_SPAN:
+            continue
+        for batch, folder in _finished(spark, f"{table}/span={span}/batch_id=*", "batch_id").items():
+            if (after is None or batch > after) and (upto is None or batch <= upto):
+                folders.append(folder)
+    return folders
+
+
+def read_batches(
+    spark: SparkSession, table: str, schema: str, after: int | None = None, upto: int | None = None
+) -> DataFrame:
+    """Rows of the batches in ``(after, upto]``, by default of all, with their ``batch_id``."""
+    schema = f"{schema}, batch_id int"
+    folders = batch_folders(spark, table, after, upto)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders).drop("span", "attempt")
+
+
+def latest_snapshot(spark: SparkSession, table: str, upto: int | None = None) -> tuple[int, str] | None:
+    """The last batch and the folder of the newest snapshot that ends by ``upto``.
+
+    Snapshots live under ``<table>/_snapshots/upto=N/attempt=A``.
+    """
+    found = _finished(spark, f"{table}/_snapshots/upto=*", "upto")
+    return max(((last, folder) for last, folder in found.items() if upto is None or last <= upto), default=None)
 
 
-def latest_snapshot(spark: SparkSession, table: str, schema: str) -> tuple[int, DataFrame] | None:
-    """The newest rolled-up snapshot of a table and the last batch it covers.
+def read_rolled_up(spark: SparkSession, table: str, schema: str, upto: int | None = None) -> DataFrame:
+    """Rows of a per-batch table up to a batch: the newest snapshot that ends by
+    then, plus every later batch.
 
-    Snapshots live under ``<table>/_snapshots/upto=N/attempt=A``; the
-    underscore keeps them out of the batch listing.  Only committed files are
-    listed.
-    """
-    try:
-        files = spark.read.schema(schema).parquet(f"{table}/_snapshots").inputFiles()
-    except AnalysisException:
-        return None
-    found = set()
-    for f in files:
-        values = _partition_values(f)
-        if "upto" in values and "attempt" in values:
-            found.add((int(values["upto"]), values["attempt"]))
-    if not found:
-        return None
-    upto, attempt = max(found)
-    return upto, spark.read.schema(schema).parquet(snapshot_path(table, upto, attempt))
-
-
-def read_rolled_up(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """Rows of a per-batch table: the latest snapshot plus every newer batch.
-
-    The result has the batch rows' columns plus ``batch_id`` (snapshot rows
-    carry the last batch they cover).  Folding it gives the same totals as
-    folding every batch.
+    Folding them gives the same totals as folding every batch.
     """
-    batches = read_batches(spark, table, schema)
-    snapshot = latest_snapshot(spark, table, schema)
+    snapshot = latest_snapshot(spark, table, upto)
     if snapshot is None:
-        return batches
-    upto, rows = snapshot
-    return batches.where(F.col("batch_id") > upto).unionByName(rows.withColumn("batch_id", F.lit(upto)))
+        return read_batches(spark, table, schema, upto=upto).drop("batch_id")
+    last, folder = snapshot
+    newer = read_batches(spark, table, schema, after=last, upto=upto).drop("batch_id")
+    return newer.unionByName(spark.read.schema(schema).parquet(folder))
 
 
-def write_snapshot(rolled_up: DataFrame, table: str, upto_batch: int) -> None:
+def write_snapshot(rolled_up: DataFrame, table: str, upto_batch: int, partition_by: Iterable[str] = ()) -> None:
     """Write a table's folded rows for batches up to ``upto_batch``.
 
     Writing the same snapshot again adds a newer attempt that readers prefer;
     batch folders are left in place and readers skip the batches a snapshot
     covers.
     """
-    rolled_up.write.parquet(snapshot_path(table, upto_batch, new_attempt()))
+    path = f"{table}/_snapshots/upto={upto_batch}/attempt={new_attempt()}"
+    rolled_up.write.partitionBy(*partition_by).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """The stream job: clean each record once and keep the four counters.
 
 Every micro-batch is cleaned once and written in three Spark jobs: the clean
-posts and rejects under ``<root>/posts/batch_id=N`` (partitioned by
+posts and rejects under ``<root>/posts`` (partitioned by
 outcome), the batch's words folded by (country, word), and the four
-counters' deltas as one table ``<root>/counters/batch_id=N`` partitioned by
+counters' deltas as one table ``<root>/counters`` partitioned by
 counter name.  A replayed micro-batch writes a newer attempt of its own
 folders, which readers prefer, and the stream checkpoint records which
 batches are done, so a restart neither loses nor double counts records.  A
@@ -22,6 +22,7 @@ from postlytics.schemas import POSTS_SCHEMA
 from postlytics.sources.feed import spread
 from postlytics.sources.sinks import (
     latest_snapshot,
+    newest_batch,
     read_batches,
     read_rolled_up,
     write_batch,
@@ -51,9 +52,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str, countries: DataFram
     clean = posts.accepted_part(spark.read.schema(POSTS_SCHEMA).parquet(posts_path))
     by_country_path = write_batch(counters.words_by_country(clean), f"{root}/words_by_country", batch_id)
     word, country_word = counters.split_words_by_country(spark.read.schema(COUNTER_SCHEMAS["country_word"]).parquet(by_country_path))
+    country_day = counters.country_day_counts(clean)
     deltas = counters.stack_counters(
-        counters.country_counts(clean),
-        counters.country_day_counts(clean),
+        country_day.groupBy("country").agg(F.sum("count").alias("count")),
+        country_day,
         word,
         country_word,
         with_first_seen=True,
@@ -70,10 +72,10 @@ def counters_table(root: str) -> str:
     return f"{root}/counters"
 
 
-def ensure_counters(spark: SparkSession, root: str) -> None:
-    """Create the (empty) counters table so it can be read before any batch."""
-    empty = spark.createDataFrame([], COUNTERS_SCHEMA)
-    empty.write.mode("ignore").partitionBy("counter").parquet(f"{counters_table(root)}/batch_id=-1/attempt=0")
+def last_batch(spark: SparkSession, root: str) -> int:
+    """The last micro-batch in the counters table, -1 before the first."""
+    newest = newest_batch(spark, counters_table(root))
+    return -1 if newest is None else newest
 
 
 def start_ingest(
@@ -85,8 +87,6 @@ def start_ingest(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the ingest job over a stream of broker records."""
-    ensure_counters(records.sparkSession, root)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, root, countries, stop_words)
 
@@ -99,16 +99,18 @@ def start_ingest(
 
 
 def fold_counter(spark: SparkSession, root: str, name: str, upto_batch: int | None = None) -> DataFrame:
-    """Totals of one counter over all its batches (or those up to
-    ``upto_batch``), starting from the latest rolled-up snapshot."""
-    rows = read_rolled_up(spark, counters_table(root), COUNTERS_SCHEMA).where(F.col("counter") == name)
-    if upto_batch is not None:
-        rows = rows.where(F.col("batch_id") <= upto_batch)
-    return fold_rows(rows, name)
+    """Totals of one counter over all its batches, or as they stood after ``upto_batch``."""
+    return fold_rows(read_rolled_up(spark, counters_table(root), COUNTERS_SCHEMA, upto_batch), name)
+
+
+def fold_new(spark: SparkSession, root: str, name: str, after: int | None, upto_batch: int) -> DataFrame:
+    """What the batches after ``after``, up to ``upto_batch``, add to one counter."""
+    return fold_rows(read_batches(spark, counters_table(root), COUNTERS_SCHEMA, after, upto_batch), name)
 
 
 def fold_rows(rows: DataFrame, name: str) -> DataFrame:
-    """Fold per-batch counter rows by key."""
+    """Fold one counter's rows by key."""
+    rows = rows.where(F.col("counter") == name)
     keys = counters.COUNTER_KEYS[name]
     total = F.sum("count").alias("count")
     if name == "country_word":
@@ -117,10 +119,22 @@ def fold_rows(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(total)
 
 
-def read_counters(spark: SparkSession, root: str) -> DataFrame:
+def read_counters(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
     """The four counters stacked: counter, country, day, word, count."""
-    tables = {name: fold_counter(spark, root, name) for name in COUNTER_SCHEMAS}
-    return counters.stack_counters(**tables)
+    return counters.stack_counters(**{name: fold_counter(spark, root, name, upto_batch) for name in COUNTER_SCHEMAS})
+
+
+def counters_then_and_now(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Every counter key's total after a micro-batch, 0 if it had none yet, beside its latest.
+
+    Columns: counter, country, day, word, count, latest_count.
+    """
+    none = F.lit(0).cast("long")
+    now = read_counters(spark, root).withColumn("latest_count", F.col("count")).withColumn("count", none)
+    then = read_counters(spark, root, batch_id).withColumn("latest_count", none)
+    keys = ("counter", "country", "day", "word")
+    totals = [F.sum(c).alias(c) for c in ("count", "latest_count")]
+    return now.unionByName(then).groupBy(*keys).agg(*totals)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -136,8 +150,8 @@ def roll_up_counters(spark: SparkSession, root: str, upto_batch: int) -> None:
     batches instead.  Run it for a batch the stream has already committed.
     """
     table = counters_table(root)
-    current = latest_snapshot(spark, table, COUNTERS_SCHEMA)
+    current = latest_snapshot(spark, table)
     if current is not None and current[0] >= upto_batch:
         return
     folded = {name: fold_counter(spark, root, name, upto_batch) for name in COUNTER_SCHEMAS}
-    write_snapshot(counters.stack_counters(**folded, with_first_seen=True), table, upto_batch)
+    write_snapshot(counters.stack_counters(**folded, with_first_seen=True), table, upto_batch, ["counter"])

@@ -10,9 +10,11 @@ live broker the same ``start_*`` functions run until stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators.collector import collect_tracked_posts as collect
+from postlytics.operators.reports import counter_reports
 from postlytics.plans import inputs
 from postlytics.session import new_run_folder
 from postlytics.sources.feed import raw_stream_view, read_post_stream as subscribe
@@ -58,16 +60,48 @@ def ingest_post_stream(spark: SparkSession, data_dir: str, root: str | None = No
     """
     root = root or new_run_folder(spark, "ingest")
     query = ingest.start_ingest(
-        _feed_stream(spark, data_dir), root, inputs.countries(spark, data_dir), inputs.stop_words(spark, data_dir)
+        _feed_stream(spark, data_dir), root, inputs.country_lookup(spark, data_dir), inputs.stop_words(spark, data_dir)
     )
     run_until_caught_up(query)
     return ingest.read_counters(spark, root)
 
 
+def reports_from_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the stream job, then answer every report from the counters it keeps.  ``root`` as there."""
+    root = root or new_run_folder(spark, "ingest")
+    ingest_post_stream(spark, data_dir, root)
+    return counter_reports(**{name: ingest.fold_counter(spark, root, name) for name in ingest.COUNTER_SCHEMAS})
+
+
+SNAPSHOT_TIME = "2020-04-13T00:00:00Z"
+
+
+def counter_table_snapshot(spark: SparkSession, data_dir: str, arrived_before: str = SNAPSHOT_TIME) -> DataFrame:
+    """The counters as they stood at an instant, beside their latest totals.
+
+    The retained feed is streamed in order of arrival: first what had arrived by
+    then, which is rolled up, then the rest.
+    """
+    root = new_run_folder(spark, "snapshot")
+    records = inputs.feed(spark, data_dir)
+    lists = inputs.country_lookup(spark, data_dir), inputs.stop_words(spark, data_dir)
+    early = F.col("timestamp") < F.lit(arrived_before).cast("timestamp")
+
+    def take_in(arrivals: DataFrame) -> int:
+        arrivals.write.mode("append").parquet(f"{root}/arrivals")
+        run_until_caught_up(ingest.start_ingest(subscribe(spark, f"{root}/arrivals"), root, *lists))
+        return ingest.last_batch(spark, root)
+
+    then = take_in(records.where(early))
+    ingest.roll_up_counters(spark, root, then)
+    take_in(records.where(~early))
+    return ingest.counters_then_and_now(spark, root, then)
+
+
 def _running(spark: SparkSession, data_dir: str, name: str, root: str | None) -> DataFrame:
     root = root or new_run_folder(spark, f"running-{name}")
     query = running.start_running_counts(
-        _feed_stream(spark, data_dir), name, root, inputs.countries(spark, data_dir), inputs.stop_words(spark, data_dir)
+        _feed_stream(spark, data_dir), name, root, inputs.country_lookup(spark, data_dir), inputs.stop_words(spark, data_dir)
     )
     run_until_caught_up(query)
     return ingest.fold_counter(spark, root, name)

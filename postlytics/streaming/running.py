@@ -1,7 +1,7 @@
 """Running counters over a stream of broker records, one counter per stream.
 
 Each micro-batch is cleaned once and its own counts are written to
-``batch_id=N`` of a counters table, as the ingest job does for all four
+a counters table, as the ingest job does for all four
 counters at once.  Totals are the sums over batches.  Nothing is kept in the
 stream's state, so no key ever expires, a late post still counts on its own
 day, and a replayed batch replaces its earlier counts.
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlytics.operators import counters, posts
 from postlytics.operators.posts import StopWords
 from postlytics.sources.feed import spread
-from postlytics.streaming.ingest import COUNTERS_SCHEMA, EVERY_TWO_SECONDS, ensure_counters, write_counter_rows
+from postlytics.streaming.ingest import COUNTERS_SCHEMA, EVERY_TWO_SECONDS, write_counter_rows
 
 COUNTS = {
     "country": counters.country_counts,
@@ -36,8 +36,6 @@ def start_running_counts(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start writing one counter's per-batch counts; ``ingest.fold_counter`` reads the totals."""
-    ensure_counters(records.sparkSession, root)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         clean = posts.clean_posts(spread(batch), None if name == "word" else countries, stop_words)
         write_counter_rows(_as_counter_rows(COUNTS[name](clean).withColumn("counter", F.lit(name))), root, batch_id)

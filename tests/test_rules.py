@@ -5,7 +5,6 @@ All posts, payloads and locations here are made up for the tests.
 
 import datetime as dt
 import json
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from postlytics.functions.args import day_argument
 from postlytics.functions.text import kept_words, mentions_any
 from postlytics.operators.collector import collect_tracked_posts
 from postlytics.operators import counters, posts, reports, stored
-from postlytics.plans.merge_jobs import apply_counts
 
 STOPS = ["the", "and", "for"]
 COUNTRIES = ["India", "United States", "Georgia", "Korea", "Korea", "Virgin Islands,British", "Peru ", "Trinidad and Tobago"]
@@ -174,15 +172,44 @@ def test_hand_corpus_counters(spark):
     }
 
 
-def test_merge_applies_a_batch_once(spark):
-    stored_docs = spark.createDataFrame([("a1", "India", 5), ("a2", "India", 2), ("a3", "Peru ", 1)], "_id string, country string, count int")
-    new = spark.createDataFrame([("India", 3), ("Chile", 4)], "country string, count long")
-    folder = tempfile.mkdtemp(prefix="merge-")
-    once = {r.country: r["count"] for r in apply_counts(stored_docs, new, ["country"], folder, batch_id=7).collect()}
-    twice = {r.country: r["count"] for r in apply_counts(stored_docs, new, ["country"], folder, batch_id=7).collect()}
-    assert once == twice == {"India": 10, "Peru ": 1, "Chile": 4}
-    later = {r.country: r["count"] for r in apply_counts(stored_docs, new, ["country"], folder, batch_id=8).collect()}
-    assert later == {"India": 13, "Peru ": 1, "Chile": 8}
+def test_upserts_keep_ids_and_storage_order(spark):
+    docs = spark.createDataFrame(
+        [("5e0000000000000000000002", "India", "mask", 5), ("5e0000000000000000000001", "India", "mask", 2),
+         ("5e0000000000000000000003", "Peru", "mask", 1)],
+        "_id string, country string, word string, count int",
+    ).withColumn("kept_id", F.col("_id"))
+    new = spark.createDataFrame(
+        [("India", "mask", 3, 1, 1), ("India", "zeal", 1, 7, 2), ("India", "aid", 4, 8, 1), ("India", "home", 1, 7, 3)],
+        "country string, word string, count long, first_post_id long, first_pos int",
+    )
+    merged = stored.upsert_docs(docs, new, ["country", "word"]).orderBy("_id").collect()
+    assert [(r.country, r.word, r["count"]) for r in merged] == [
+        ("India", "mask", 10), ("Peru", "mask", 1), ("India", "zeal", 1), ("India", "home", 1), ("India", "aid", 4),
+    ]
+    assert [r.kept_id for r in merged] == ["5e0000000000000000000001", "5e0000000000000000000003", None, None, None]
+    assert all(len(r._id) == 24 for r in merged)
+
+
+def test_audits_and_consolidation_by_hand(spark):
+    countries = spark.createDataFrame([("1", "India", 3), ("2", "India", 2), ("3", "Peru", 1)], "_id string, country string, count int")
+    days = spark.createDataFrame([("India", 5), ("Chile", 1)], "country string, count int")
+    assert {tuple(r) for r in stored.audit_country_totals(countries, days).collect()} == {
+        ("India", 5, 5, True), ("Peru", 1, None, False), ("Chile", None, 1, False),
+    }
+    words = spark.createDataFrame([("b", "mask", 4), ("a", "mask", 1), ("c", "aid", 1), ("d", "home", 2)], "_id string, word string, count int")
+    per_country = spark.createDataFrame(
+        [("2", "India", "mask", 3), ("1", "India", "mask", 1), ("3", "Peru", "aid", 2), ("4", "Peru", "donate", 1), ("5", "Peru", "donated", 2)],
+        "_id string, country string, word string, count int",
+    )
+    assert {tuple(r) for r in stored.audit_word_totals(words, per_country).collect()} == {
+        ("mask", 5, 4, True), ("aid", 1, 2, False), ("home", 2, None, True), ("donate", None, 1, False), ("donated", None, 2, False),
+    }
+    assert {tuple(r) for r in stored.consolidate_docs(words, ["word"]).collect()} == {("a", "mask", 5), ("c", "aid", 1), ("d", "home", 2)}
+    assert ("1", "India", "mask", 4) in {tuple(r) for r in stored.consolidate_docs(per_country, ["country", "word"]).collect()}
+    assert [tuple(r) for r in reports.keyword_mentions(per_country).collect()] == [("Peru", 3)]
+    assert [tuple(r) for r in reports.words_per_country(per_country, k=2).collect()] == [("India", ["mask"]), ("Peru", ["aid", "donate"])]
+    by_count = reports.words_per_country(per_country, k=2, order=reports.BY_COUNT).collect()
+    assert [tuple(r) for r in by_count] == [("India", ["mask"]), ("Peru", ["aid", "donated"])]
 
 
 def test_day_and_country_arguments(spark):

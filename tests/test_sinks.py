@@ -1,29 +1,46 @@
-"""Per-batch tables: newest attempt wins, nothing is deleted."""
+"""Per-batch tables: newest finished attempt wins, snapshots spare older batches."""
 
 import os
 import tempfile
 
-from postlytics.sources.sinks import ensure_table, read_batches, stale_attempts, write_batch
+import pytest
+
+from postlytics.sources import sinks
+from postlytics.sources.sinks import batch_folders, newest_batch, read_batches, read_rolled_up, write_batch, write_snapshot
 
 SCHEMA = "word string, count long"
 
 
-def test_newest_attempt_of_a_batch_wins(spark):
-    table = f"{tempfile.mkdtemp(prefix='sinks-')}/word"
-    ensure_table(spark, table, SCHEMA)
-    first = write_batch(spark.createDataFrame([("mask", 1)], SCHEMA), table, 0)
-    write_batch(spark.createDataFrame([("mask", 2)], SCHEMA), table, 1)
-    write_batch(spark.createDataFrame([("mask", 5)], SCHEMA), table, 0)
+@pytest.fixture
+def table():
+    return f"{tempfile.mkdtemp(prefix='sinks-')}/word"
+
+
+def counts(spark, number):
+    return spark.createDataFrame([("mask", number)], SCHEMA)
+
+
+def test_newest_finished_attempt_of_a_batch_wins(spark, table):
+    assert newest_batch(spark, table) is None and read_batches(spark, table, SCHEMA).count() == 0
+    first = write_batch(counts(spark, 1), table, 0)
+    write_batch(counts(spark, 2), table, 1)
+    write_batch(counts(spark, 5), table, 0)
+    unfinished = write_batch(counts(spark, 9), table, 1)
+    os.remove(f"{unfinished}/_SUCCESS")
     rows = sorted((r.batch_id, r["count"]) for r in read_batches(spark, table, SCHEMA).collect())
     assert rows == [(0, 5), (1, 2)]
-    assert os.path.isdir(first)
+    assert os.path.isdir(first) and newest_batch(spark, table) == 1
+
+
+def test_snapshots_spare_readers_older_batches(spark, table, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_SPAN", 2)
+    for batch in range(5):
+        write_batch(counts(spark, 10**batch), table, batch)
+    write_snapshot(counts(spark, 111), table, 2)
 
+    def total(upto=None):
+        return sum(r["count"] for r in read_rolled_up(spark, table, SCHEMA, upto).collect())
 
-def test_stale_attempts_from_a_listing():
-    files = [
-        "/t/batch_id=0/attempt=001-a/part-0.parquet",
-        "/t/batch_id=0/attempt=002-b/part-0.parquet",
-        "/t/batch_id=0/attempt=002-b/part-1.parquet",
-        "/t/batch_id=1/attempt=001-c/part-0.parquet",
-    ]
-    assert stale_attempts(files) == ["0/001-a"]
+    assert [total(b) for b in (0, 1, 2, 3, 4)] == [1, 11, 111, 1111, 11111] and total() == 11111
+    assert len(batch_folders(spark, table, after=2)) == 2
+    assert len(read_rolled_up(spark, table, SCHEMA).inputFiles()) < len(read_batches(spark, table, SCHEMA).inputFiles())

@@ -16,6 +16,7 @@ from postlytics.plans import inputs
 from postlytics.sources.feed import read_post_stream
 from postlytics.sources.relay import read_relay_stream
 from postlytics.sources.sinks import publish_stream
+from postlytics.operators import counters, posts
 from postlytics.operators.counters import COUNTER_KEYS
 from postlytics.vocab import load_stop_words
 from postlytics.streaming import ingest, running
@@ -103,6 +104,13 @@ def test_ingest_across_batches_and_restart(spark, small_dir, split_feed, brute_f
     ingest.roll_up_counters(spark, root, 3)
     assert stacked(ingest.read_counters(spark, root)) == expected_counters(brute_feed)
 
+    # Totals as of a batch do not depend on whether the newest snapshot is older.
+    then = ingest.counters_then_and_now(spark, root, 1).collect()
+    early = spark.read.parquet(*files_of_batch(root, 0), *files_of_batch(root, 1)).where("topic = 'tracked_posts'")
+    clean = posts.clean_posts(early, countries, stops)
+    assert sum(r["count"] for r in then if r.counter == "country") == counters.located_posts(clean).count()
+    assert {(r.counter, r.country, r.day, r.word): r.latest_count for r in then} == expected_counters(brute_feed)
+
     rejects = Counter(r.reason for r in ingest.read_rejects(spark, root).collect())
     assert rejects == Counter(r["reason"] for r in brute_feed.records if r["reason"])
 
@@ -183,7 +191,6 @@ def test_ingest_recovers_from_a_failed_batch(spark, small_dir, split_feed, brute
     root = tempfile.mkdtemp(prefix="ingest-failure-")
     countries = inputs.countries(spark, small_dir)
     stops = inputs.stop_words(spark, small_dir)
-    ingest.ensure_counters(spark, root)
 
     def failing(batch, batch_id):
         ingest.ingest_batch(batch, batch_id, root, countries, stops)
@@ -226,3 +233,61 @@ def test_stream_job_equals_backfill(spark, small_dir):
     assert stacked(jobs.ingest_post_stream(spark, small_dir)) == stacked(feed_jobs.backfill_counters(spark, small_dir))
     running_words = {r.word: r["count"] for r in jobs.running_word_counts(spark, small_dir).collect()}
     assert running_words == {r.word: r["count"] for r in feed_jobs.word_counts(spark, small_dir).collect()}
+
+
+def test_counters_at_an_instant_beside_the_latest(spark, small_dir, brute_feed):
+    from postlytics.plans import feed_jobs
+    from postlytics.streaming import jobs
+
+    early = {(r["partition"], r["offset"]) for r in rows(small_dir, "post_feed") if r["timestamp"].strftime("%Y-%m-%d") < "2020-04-13"}
+    then = Counter()
+    for r in feed_jobs.explode_post_words(spark, small_dir).collect():
+        then[r.word] += (r.partition, r.offset) in early
+    got = jobs.counter_table_snapshot(spark, small_dir).collect()
+    assert {(r.counter, r.country, r.day, r.word): r.latest_count for r in got} == expected_counters(brute_feed)
+    assert {r.word: r["count"] for r in got if r.counter == "word"} == then
+
+
+def test_reports_from_the_kept_counters(spark, small_dir, brute_feed):
+    from postlytics.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="reports-")
+    first = jobs.reports_from_ingest(spark, small_dir, root).collect()
+    assert Counter(jobs.reports_from_ingest(spark, small_dir, root).collect()) == Counter(first)
+    by = {name: [r for r in first if r.report == name] for name in {r.report for r in first}}
+    assert {r.country: r["count"] for r in by["country"]} == brute_feed.country_counts()
+    assert {(r.country, r.day): r["count"] for r in by["country_day"]} == brute_feed.country_day_counts()
+    top = sorted(brute_feed.word_counts().items(), key=lambda x: (-x[1], x[0]))[:100]
+    assert [(r.word, r["count"]) for r in sorted(by["top_words"], key=lambda r: r["rank"])] == top
+    lists = {}
+    for r in sorted(by["country_words"], key=lambda r: r["rank"]):
+        lists.setdefault(r.country, []).append(r.word)
+    assert lists == brute_feed.words_per_country()
+    assert {r.country: r["count"] for r in by["donations"]} == brute_feed.keyword_mentions()
+
+
+def test_stored_counters_take_in_new_records_once(spark, small_dir, split_feed):
+    """A second run adds only newer records, and a repeated one nothing."""
+    from postlytics.plans import merge_jobs
+
+    root, data = tempfile.mkdtemp(prefix="update-"), tempfile.mkdtemp(prefix="update-data-")
+    for name in os.listdir(small_dir):
+        if name != "post_feed.parquet":
+            os.symlink(f"{small_dir}/{name}", f"{data}/{name}")
+    os.mkdir(f"{data}/post_feed.parquet")
+    parts = sorted(os.listdir(split_feed))
+    results = []
+    for new in (parts[:2], [], parts[2:]):
+        for part in new:
+            shutil.copy(f"{split_feed}/{part}", f"{data}/post_feed.parquet")
+        results.append({tuple(r)[:4]: tuple(r)[4:] for r in merge_jobs.update_stored_counters(spark, data, root).collect()})
+    assert results[0] == results[1] != results[2]
+    whole = {tuple(r)[:4]: tuple(r)[4:] for r in merge_jobs.update_stored_counters(spark, small_dir).collect()}
+    assert {k: v[:2] for k, v in results[2].items()} == {k: v[:2] for k, v in whole.items()}
+    merged = {(r.country, r.word): r["count"] for r in merge_jobs.merge_country_word_counts(spark, small_dir).collect()}
+    assert merged == {(k[1], k[3]): v[0] for k, v in whole.items() if k[0] == "country_word"}
+    stored = {}
+    for doc in rows(small_dir, "country_word_totals"):
+        key = doc["country"], doc["word"]
+        stored[key] = min(stored.get(key, doc["_id"]), doc["_id"])
+    assert stored == {(k[1], k[3]): v[1] for k, v in whole.items() if k[0] == "country_word" and v[1]}
