@@ -1,16 +1,22 @@
 """Removing lines that repeat across a corpus, exactly or within a few edits.
 
-Equal lines are folded first.  Near-equal ones are found by a segment join: a
-line is cut into ``edits + 1`` segments, and any line within ``edits`` edits
-still holds one of them whole, near its old place.  Each line therefore probes
-an index of segments, keyed by line length and segment number, at the few
-places where a segment of a line of that length could stand.  Pairs that share
-a segment and nearly all letter counts are verified by a banded bit-parallel
-edit distance, which carries a whole column of the band in one integer.
-
-A line goes if an equal one, or one within ``edits``, occurs earlier, by
-document id and place in the document.  Everything is built-in Spark
-expressions, and only lines that have a partner are fetched with their text.
+Equal lines are folded first.  What counts as near-equal grows with length:
+
+- Short lines may differ by ``edits`` edits.  They are cut into ``edits + 1``
+  segments, one of which stays whole, near its old place.  Each line probes an
+  index of segments, keyed by line length and segment number, at the few places
+  where a segment could stand.
+- From the length on at which ``edits`` edits must leave ``RUN`` characters in a
+  row whole, lines may differ by one edit for every ``CHARS_PER_EDIT`` characters
+  of the longer one, if they have such a run in common.  Passages are taken at
+  places that depend on the text just before them only, so that equal runs give
+  equal passages, wherever they stand.
+
+Pairs with nearly the same letter counts are verified by a banded edit distance.
+
+A line goes if an equal one, or a near-equal one, occurs earlier, by document
+id and place in the document.  Everything is built-in Spark expressions, and
+only lines that have a partner are fetched with their text.
 """
 
 from __future__ import annotations
@@ -24,6 +30,9 @@ from postlytics.sources.sinks import write_table
 
 MAX_EDITS = 1
 MIN_CHARS = 20
+CHARS_PER_EDIT = 10
+RUN = 26
+LEAD = 10
 LETTERS = "etaoinshrdlucmgp"
 
 
@@ -49,13 +58,44 @@ def _segments(edits: int) -> tuple[str, str]:
     return f"array({', '.join(own)})", f"array({', '.join(probes)})"
 
 
-def _letter_parity() -> str:
-    """SQL: one bit per common letter, set if the line has an odd number of it.
+def _long(edits: int) -> int:
+    """The length from which ``edits`` edits leave ``RUN`` characters in a row whole."""
+    return (edits + 1) * RUN + edits
 
-    One edit changes at most two of these bits.
+
+def _limit(a: str, b: str, edits: int) -> str:
+    """SQL: the edits allowed between lines of lengths ``a`` and ``b``."""
+    longer = f"greatest({a}, {b})"
+    return f"if({longer} < {_long(edits)}, {edits}, greatest({edits}, {longer} div {CHARS_PER_EDIT}))"
+
+
+def _passages() -> tuple[str, str]:
+    """SQL arrays of keys: a longer line's own passages, and its probes.
+
+    A passage starts after a space or after ``LEAD`` other characters, so any
+    run of ``RUN`` characters holds a whole one and what decides its start.
+    Keys hold a step of line length, a fifth wide; lines that may have partners
+    in the step below probe that as well.
     """
-    odd = (f"shiftleft((length(line) - length(replace(line, '{c}', ''))) & 1, {i})" for i, c in enumerate(LETTERS))
-    return " | ".join(odd)
+    # Looking back counts characters beyond 16 bits twice, hence up to twice the lead.
+    step = "cast(floor(log(1.2D, {0})) as int)"
+    passages = f"regexp_extract_all(line, r'(?s)(?:(?<= )|(?<=[^ ]{{{LEAD},{2 * LEAD}}}))(?=(.{{{RUN - LEAD}}}))', 1)"
+    own = f"array_distinct(transform({passages}, x -> xxhash64({step.format('length(line)')}, x)))"
+    low = step.format(f"(length(line) - length(line) div {CHARS_PER_EDIT})")
+    below = f"array_distinct(transform({passages}, x -> xxhash64({low}, x)))"
+    return own, f"if({low} < {step.format('length(line)')}, {below}, cast(array() as array<bigint>))"
+
+
+def _letter_counts() -> str:
+    """SQL: how often each common letter occurs, modulo 16, in four bits each."""
+    counts = (f"shiftleft(cast((length(line) - length(replace(line, '{c}', ''))) & 15 as bigint), {4 * i})" for i, c in enumerate(LETTERS))
+    return " | ".join(counts)
+
+
+def _letters_apart(a: str, b: str) -> str:
+    """SQL: by how much two letter counts differ at least; one edit adds at most two."""
+    x, y = ([f"(shiftright({n}, {4 * i}) & 15)" for i in range(len(LETTERS))] for n in (a, b))
+    return " + ".join(f"least(({p} - {q}) & 15, ({q} - {p}) & 15)" for p, q in zip(x, y))
 
 
 def _shared(a: str, b: str, end: str) -> str:
@@ -68,57 +108,53 @@ def _shared(a: str, b: str, end: str) -> str:
     )
 
 
-def with_distance(pairs: DataFrame, edits: int) -> DataFrame:
-    """``pairs`` of strings ``a, b`` with ``distance``, right up to ``edits``.
+def with_distance(pairs: DataFrame, limit: int | str) -> DataFrame:
+    """``pairs`` of strings ``a, b`` with ``distance``, right up to ``limit``.
 
-    Larger distances come out as some number above ``edits``.  Common ends
-    are cut off first.  At text place j the band holds rows j - edits to
-    j + edits; ``up`` and ``down`` are the bits of rows one more or one less
-    than the row above, and the distance is summed along the diagonal that
-    ends in the last cell.
+    ``limit`` is a number or an SQL expression over ``pairs``.  Larger distances
+    come out as ``limit + 1``.  Common ends are cut off first.
     """
-    x = pairs.withColumn("head", F.expr(_shared("a", "b", "left")))
+    x = pairs.withColumn("most", F.expr(f"cast({limit} as int)")).withColumn("head", F.expr(_shared("a", "b", "left")))
     x = x.withColumn("ta", F.expr("substring(a, head + 1)")).withColumn("tb", F.expr("substring(b, head + 1)"))
     x = x.withColumn("tail", F.expr(_shared("ta", "tb", "right")))
-    for t, c in (("ta", "ca"), ("tb", "cb")):
-        rest = f"substring({t}, 1, length({t}) - tail)"
-        x = x.withColumn(c, F.expr(f"if({rest} = '', cast(array() as array<string>), split({rest}, ''))"))
-    full = (1 << (2 * edits + 1)) - 1
-    start = full & ~((1 << edits) - 1)
-    equal = " | ".join(f"if(coalesce(get(ca, j + {b - edits} - 1) = cb[j - 1], false), {1 << b}L, 0L)" for b in range(2 * edits + 1))
-    # Each stage names its results for the next: matches, diagonal, horizontal, vertical.
-    column = f"""transform(transform(transform(array({equal}), eq ->
-            (((((eq & s.up) + s.up) ^ s.up) | eq | s.down) & {full}L)),
-        diag -> struct(diag, (s.down | ~(diag | s.up)) & {full}L as right, diag & s.up as left)),
-        h -> struct((h.left | ~(shiftright(h.diag, 1) | h.right)) & {full}L as up, shiftright(h.diag, 1) & h.right as down,
-            s.score + if(j + size(ca) - size(cb) >= 1 and (shiftright(h.diag, size(ca) - size(cb) + {edits}) & 1L) = 0, 1, 0) as score))[0]"""
-    distance = f"""if(abs(size(ca) - size(cb)) > {edits}, {edits} + 1, aggregate(
-        if(size(cb) = 0, cast(array() as array<int>), sequence(1, size(cb))),
-        struct({start}L as up, 0L as down, abs(size(ca) - size(cb)) as score), (s, j) -> {column}, s -> s.score))"""
+    rest = "substring({0}, 1, length({0}) - tail)"
+    distance = f"""if(abs(length(ta) - length(tb)) > most, most + 1,
+        coalesce(nullif(levenshtein({rest.format('ta')}, {rest.format('tb')}, most), -1), most + 1))"""
     # Exploding keeps a filter on the distance from repeating all of the above.
     return x.select(*pairs.columns, F.explode(F.array(F.expr(distance))).alias("distance"))
 
 
 def near_lines(distinct: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
-    """Ids of lines that have an earlier one within ``edits`` edits.
+    """Ids of lines that have an earlier near-equal one.
 
     ``distinct`` has ``id, line, first``: each line once, and where it first
     occurs (any ordered value).
     """
     own, probes = _segments(edits)
+    passages, below = _passages()
+    none = "cast(array() as array<bigint>)"
+    # The shorter line of a pair may lie below the bound that the longer one reaches.
+    short = f"length(line) < {_long(edits)}"
+    long = f"length(line) >= {_long(edits)} - greatest({edits}, {_long(edits)} div {CHARS_PER_EDIT})"
     folder = new_run_folder(distinct.sparkSession, "line-pairs")
-    keyed = distinct.select("id", F.expr(_letter_parity()).alias("parity"), F.expr(own).alias("own"), F.expr(probes).alias("probes"))
+    keyed = distinct.select(
+        "id", F.length("line").alias("n"), F.expr(_letter_counts()).alias("letters"),
+        F.expr(f"concat(if({short}, {own}, {none}), if({long}, {passages}, {none}))").alias("own"),
+        F.expr(f"concat(if({short}, {probes}, {none}), if({long}, {below}, {none}))").alias("probes"),
+    )
     keyed = write_table(keyed, f"{folder}/keys")
-    index = keyed.select("id", "parity", F.explode("own").alias("key"))
-    probe = keyed.select(F.col("id").alias("other"), F.col("parity").alias("other_parity"), F.explode(F.concat("own", "probes")).alias("key"))
-    close = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * edits
-    pairs = index.join(probe, "key").where((F.col("id") != F.col("other")) & close).select("id", "other").distinct()
-    pairs = write_table(pairs, f"{folder}/pairs")
+    index = keyed.select("id", "n", "letters", F.explode("own").alias("key"))
+    probe = keyed.select(F.col("id").alias("other"), F.col("n").alias("m"), F.col("letters").alias("other_letters"), F.explode(F.concat("own", "probes")).alias("key"))
+    most = _limit("n", "m", edits)
+    close = F.expr(f"abs(n - m) <= {most} and {_letters_apart('letters', 'other_letters')} <= 2 * {most}")
+    pairs = index.join(probe, "key").where((F.col("id") != F.col("other")) & close)
+    pairs = write_table(pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct(), f"{folder}/pairs")
     wanted = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id"))).distinct()
     texts = distinct.join(broadcast_if_small(wanted), "id").select("id", "line", "first")
     right = texts.select(F.col("id").alias("other"), F.col("line").alias("b"), F.col("first").alias("other_first"))
     both = pairs.join(texts.withColumnRenamed("line", "a"), "id").join(right, "other")
-    found = with_distance(both, edits).where(F.col("distance") <= edits)
+    most = _limit("length(a)", "length(b)", edits)
+    found = with_distance(both, most).where(f"distance <= {most}")
     return found.select(F.when(F.col("first") < F.col("other_first"), F.col("other")).otherwise(F.col("id")).alias("id")).distinct()
 
 
