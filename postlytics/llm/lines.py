@@ -161,16 +161,16 @@ def near_lines(distinct: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``(id_col, dropped)``: places (from 0) of each document's repeated lines.
 
-    Documents without any are absent.  Lines shorter than ``min_chars`` never
-    count as repeated.  Rows that share an id are taken for one document.
+    Documents without any are absent.  Blank lines never count as repeated,
+    and lines shorter than ``min_chars`` only if they are equal.  Rows that share an id are taken for one document.
     """
     folder = new_run_folder(docs.sparkSession, "lines")
     placed = docs.select(docs[id_col].alias("doc"), F.posexplode(F.split(docs[text_col], "\n")).alias("pos", "line"))
-    placed = placed.where(F.length("line") >= min_chars)
+    placed = placed.where(F.col("line").rlike(r"\S"))
     first = F.min(F.struct("doc", "pos")).alias("first")
     counted = placed.groupBy("line").agg(first, F.count("*").alias("n"))
     distinct = write_table(counted.withColumn("id", F.monotonically_increasing_id()), f"{folder}/distinct")
-    marked = distinct.join(near_lines(distinct, edits).withColumn("near", F.lit(True)), "id", "left").where("near or n > 1")
+    marked = distinct.join(near_lines(distinct.where(F.length("line") >= min_chars), edits).withColumn("near", F.lit(True)), "id", "left").where("near or n > 1")
     sums = [F.xxhash64("line").alias("h"), F.hash("line").alias("g")]
     marked = marked.select(*sums, F.when(F.col("near"), None).otherwise(F.col("first")).alias("kept"))
     hits = placed.select("doc", "pos", *sums).join(marked, ["h", "g"])
