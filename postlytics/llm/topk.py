@@ -89,6 +89,8 @@ class _Lists:
     def keep_best(self, best: list, found: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> None:
         for q, ids, scores in found:
             ids, scores = np.concatenate([best[q][0], ids]), np.concatenate([best[q][1], scores])
+            falling = np.argsort(-scores, kind="stable")
+            ids, scores = ids[falling], scores[falling]
             ids, first = np.unique(ids, return_index=True)
             top = _best(scores[first], ids, self.k)
             best[q] = (ids[top], scores[first][top])
@@ -127,6 +129,8 @@ class _Lists:
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The k best per query; an id that several tasks found counts once, with its best score."""
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

@@ -65,6 +65,15 @@ def test_top_k_matches_brute_force(spark):
     assert got == expected
 
 
+def test_copies_of_a_vector_in_several_partitions_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 31)]
+    schema = "vec_id long, embedding array<double>"
+    parts = [spark.createDataFrame(rows, schema).coalesce(1) for _ in range(3)]
+    vectors = topk.scaled_vectors(parts[0].union(parts[1]).union(parts[2]))
+    got = topk.top_k(vectors, vectors.where("vec_id = 30")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(29, 19, -1))
+
+
 def mix_rows(spark, sizes):
     rows = [(n, "a b c d", source) for n, source in enumerate(s for s, count in sizes.items() for _ in range(count))]
     return spark.createDataFrame(rows, "doc_id long, text string, source string")
