@@ -31,7 +31,11 @@ ASSIGN_VALUE = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 # Runs of 20 and more that hold a digit and a letter; no ordinary word does.
-RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+# "=" belongs to a run only as padding at its end, so in NAME=value the value stands alone.
+RANDOM = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])(?=[A-Za-z0-9+/_=-]{20})"
+    r"(?:[A-Za-z0-9+/_-]{20,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?|[A-Za-z0-9+/_-]{14,19}={1,6}(?![A-Za-z0-9+/_=-]))"
+)
 # The alphabet of each encoding, in the order of its symbol values.
 ALPHABETS = {
     "hex": "0123456789abcdef",
