@@ -45,10 +45,10 @@ MARKS = frozenset(
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "content", "chosen")
+    __slots__ = ("tag", "parent", "skipped", "marked", "content", "size", "chosen")
 
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped, self.chosen = tag, parent, skipped, 0
+    def __init__(self, tag: str, parent: _Element | None, skipped: bool, marked: bool = False):
+        self.tag, self.parent, self.skipped, self.marked, self.size, self.chosen = tag, parent, skipped, marked, 0, 0
         self.content = tag in CONTENT or (parent is not None and parent.content)
 
 
@@ -90,7 +90,7 @@ class _Lines(HTMLParser):
         for open_tag, closers in CLOSED_BY.items():
             if tag in closers:
                 self.leave(open_tag, SCOPE - {open_tag})
-        self.here = _Element(tag, self.here, self.here.skipped or self.never(tag, attrs))
+        self.here = _Element(tag, self.here, self.here.skipped or self.never(tag, attrs), self.marked(tag, attrs))
 
     def never(self, tag: str, attrs: list) -> bool:
         if tag in NEVER or (tag == "header" and not self.here.content):
@@ -98,8 +98,12 @@ class _Lines(HTMLParser):
         if tag in ("html", "body"):
             return False
         marks = {k: v or "" for k, v in attrs}
-        if "hidden" in marks or marks.get("aria-hidden") == "true" or "display:none" in marks.get("style", "").replace(" ", ""):
-            return True
+        return "hidden" in marks or marks.get("aria-hidden") == "true" or "display:none" in marks.get("style", "").replace(" ", "")
+
+    def marked(self, tag: str, attrs: list) -> bool:
+        if tag in ("html", "body"):
+            return False
+        marks = {k: v or "" for k, v in attrs}
         named = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()) if named.strip() else ()
         return not MARKS.isdisjoint(words)
@@ -132,7 +136,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = _unmarked(parser.lines)
     if not lines:
         return ""
     lengths = np.array([len(t) for t, _, _ in lines], float)
@@ -151,6 +155,22 @@ def _upward(element: _Element | None) -> Iterator[_Element]:
         element = element.parent
 
 
+def _unmarked(lines: list[tuple[str, int, _Element]]) -> list[tuple[str, int, _Element]]:
+    """``lines`` without those in elements named as something other than content.
+
+    A name alone does not count against an element that is or holds the largest
+    article or main element, or that holds most of the page's text.
+    """
+    for text, _, element in lines:
+        for outer in _upward(element):
+            outer.size += len(text)
+    total = sum(len(t) for t, _, _ in lines)
+    found = {x for _, _, e in lines for x in _upward(e)}
+    held = {x for tag in CONTENT for x in _upward(max((e for e in found if e.tag == tag), key=lambda e: e.size, default=None))}
+    out = {x for x in found if x.marked and x not in held and 2 * x.size <= total}
+    return [line for line in lines if out.isdisjoint(_upward(line[2]))]
+
+
 def _region(elements: list[_Element]) -> _Element:
     """The element that holds the content, by the chosen text inside it."""
     marked = [x for e in elements for x in _upward(e) if x.content and not x.parent.content]

@@ -25,6 +25,16 @@ def test_main_text_leaves_out_everything_around_it(tag):
     assert html_text.main_text(PAGE % body) == f"A title\n\n{plain} Next line\n\n{plain}\n\nShort."
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="layout has-sidebar"><article>', "</article></div>"), ('<article class="post comments-open">', "</article>"),
+    ('<div class="layout has-sidebar">', "</div>"),
+])
+def test_names_alone_do_not_drop_the_content(start, end):
+    prose = "Long enough to be prose, with a comma and some more words in it."
+    body = f'{start}<p>{prose}</p><div class="share">Share this</div><p>{prose}</p><p>{prose}</p><p>{prose}</p>{end}'
+    assert html_text.main_text(PAGE % body) == "\n\n".join([prose] * 4)
+
+
 @pytest.mark.parametrize("html", [None, "", "<p", "<nav>x</nav>", "<script>var a = '<p>';</script>", "</div></p>"])
 def test_pages_without_content_are_empty(html):
     assert html_text.main_text(html) in ("", "<p")
