@@ -4,11 +4,12 @@ Each page is read once by the standard library's event parser into lines: the
 text between two block-level tags, with the number of tags it took.  The ratio
 of text to tags is high in prose and low in menus and link lists.  The ratios
 are smoothed with a Gaussian, so that a short paragraph among long ones is
-kept, and lines above the threshold form clusters.  The content region is the
-article or main element with the most clustered text or, in a page without
-one, the innermost container that holds nearly all of it.  All lines of the
-region are returned, except those in elements that are never content (menus,
-forms, adverts, notices, reader comments).
+kept, and lines that reach the standard deviation of the ratios and are not mostly
+links form clusters, with the short lines next to them.  The content region is the
+article or main element with the most clustered text or, in a page without one,
+the innermost container that holds all clusters.  All lines of the region are
+returned, except those in elements that are never content (menus, forms, adverts,
+notices, reader comments) and, outside article and main, in lists of links.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
 SIGMA = 1.5
-REGION_SHARE = 0.9
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -45,28 +46,33 @@ MARKS = frozenset(
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "marked", "content", "size", "chosen")
+    __slots__ = ("tag", "parent", "skipped", "marked", "content", "linked", "size", "links", "chosen")
 
     def __init__(self, tag: str, parent: _Element | None, skipped: bool, marked: bool = False):
         self.tag, self.parent, self.skipped, self.marked, self.size, self.chosen = tag, parent, skipped, marked, 0, 0
+        self.links, self.linked = 0, tag == "a" or (parent is not None and parent.linked)
         self.content = tag in CONTENT or (parent is not None and parent.content)
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, element)`` lines from parser events."""
+    """Collects ``(text, tags, element, linked)`` lines from parser events.
+
+    ``linked`` tells whether most of the text stands in links.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.here = _Element("", None, False)
-        self.lines: list[tuple[str, int, _Element]] = []
+        self.lines: list[tuple[str, int, _Element, bool]] = []
         self.text: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.here))
+            self.lines.append((text, self.tags, self.here, 2 * self.linked > len(text)))
             self.tags = 0
+        self.linked = 0
         self.text.clear()
 
     def leave(self, tag: str, within: frozenset[str] = frozenset()) -> None:
@@ -117,6 +123,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.here.skipped:
             self.text.append(data)
+            self.linked += len("".join(data.split())) if self.here.linked else 0
 
 
 def smooth(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -139,14 +146,26 @@ def main_text(html: str | None) -> str:
     lines = _unmarked(parser.lines)
     if not lines:
         return ""
-    lengths = np.array([len(t) for t, _, _ in lines], float)
-    ratio = smooth(lengths / np.array([max(1, n) for _, n, _ in lines]))
-    chosen = ratio >= ratio.mean() - ratio.std()
-    for size, (_, _, element) in zip(lengths * chosen, lines):
+    lengths = np.array([len(t) for t, *_ in lines], float)
+    ratio = smooth(lengths / np.array([max(1, n) for _, n, *_ in lines]))
+    linked = np.array([x for *_, x in lines])
+    chosen = (ratio >= ratio.std()) & ~linked
+    for size, (_, _, element, link) in zip(lengths * chosen, lines):
         for outer in _upward(element):
             outer.chosen += size
-    region = _region([e for _, _, e in lines])
-    return "\n\n".join(t for t, _, e in lines if region in _upward(e))
+            outer.links += link
+    # Short lines next to a cluster belong to it, up to the next link line.
+    for order in (range(1, len(lines)), range(len(lines) - 2, -1, -1)):
+        for i in order:
+            chosen[i] |= not linked[i] and chosen[i - order.step]
+    region = _region([e for _, _, e, _ in lines], chosen)
+    return "\n\n".join(t for t, _, e, _ in lines if region in _upward(e) and (region.content or not _link_list(e, region)))
+
+
+def _link_list(element: _Element, region: _Element) -> bool:
+    """Whether a block inside ``region`` around ``element`` has several link lines and no prose."""
+    inside = takewhile(lambda x: x is not region, _upward(element))
+    return any(x.links > 1 and not x.chosen for x in inside)
 
 
 def _upward(element: _Element | None) -> Iterator[_Element]:
@@ -155,29 +174,31 @@ def _upward(element: _Element | None) -> Iterator[_Element]:
         element = element.parent
 
 
-def _unmarked(lines: list[tuple[str, int, _Element]]) -> list[tuple[str, int, _Element]]:
+def _unmarked(lines: list[tuple[str, int, _Element, bool]]) -> list[tuple[str, int, _Element, bool]]:
     """``lines`` without those in elements named as something other than content.
 
     A name alone does not count against an element that is or holds the largest
     article or main element, or that holds most of the page's text.
     """
-    for text, _, element in lines:
+    for text, _, element, _ in lines:
         for outer in _upward(element):
             outer.size += len(text)
-    total = sum(len(t) for t, _, _ in lines)
-    found = {x for _, _, e in lines for x in _upward(e)}
+    total = sum(len(t) for t, *_ in lines)
+    found = {x for _, _, e, _ in lines for x in _upward(e)}
     held = {x for tag in CONTENT for x in _upward(max((e for e in found if e.tag == tag), key=lambda e: e.size, default=None))}
     out = {x for x in found if x.marked and x not in held and 2 * x.size <= total}
     return [line for line in lines if out.isdisjoint(_upward(line[2]))]
 
 
-def _region(elements: list[_Element]) -> _Element:
-    """The element that holds the content, by the chosen text inside it."""
+def _region(elements: list[_Element], chosen: np.ndarray) -> _Element:
+    """The article or main element with the most prose, or the smallest that holds all clusters."""
     marked = [x for e in elements for x in _upward(e) if x.content and not x.parent.content]
     if marked:
         return max(marked, key=lambda e: e.chosen)
-    *inner, root = _upward(max(elements, key=lambda e: e.chosen))
-    return next((x for x in inner if x.tag in CONTAINER and x.chosen >= REGION_SHARE * root.chosen), root)
+    held = [set(_upward(e)) for e, c in zip(elements, chosen) if c] or [set(_upward(e)) for e in elements]
+    shared = set.intersection(*held)
+    *inner, root = _upward(next(e for e in elements if shared <= set(_upward(e))))
+    return next((x for x in inner if x in shared and x.tag in CONTAINER), root)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

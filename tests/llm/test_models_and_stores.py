@@ -35,6 +35,19 @@ def test_names_alone_do_not_drop_the_content(start, end):
     assert html_text.main_text(PAGE % body) == "\n\n".join([prose] * 4)
 
 
+def test_title_and_intro_beside_a_long_body_are_kept():
+    prose = "A long paragraph, with a comma and many more words in it than the title has. " * 5
+    html = f'<div><h1>Title</h1><p>Intro</p><div class="body">{f"<p>{prose}</p>" * 20}</div></div>'
+    assert html_text.main_text(html).startswith("Title\n\nIntro\n\nA long")
+
+
+def test_link_lists_in_plain_elements_are_left_out():
+    links = "<div><ul>" + "".join(f'<li><a href="/{i}">Section {i}</a></li>' for i in range(12)) + "</ul></div>"
+    prose = "One short text, with a comma and some more words in it."
+    html = f"<body>{links}<div><h2>Title</h2><p>{prose}</p><p>Short.</p></div>{links}</body>"
+    assert html_text.main_text(html) == f"Title\n\n{prose}\n\nShort."
+
+
 @pytest.mark.parametrize("html", [None, "", "<p", "<nav>x</nav>", "<script>var a = '<p>';</script>", "</div></p>"])
 def test_pages_without_content_are_empty(html):
     assert html_text.main_text(html) in ("", "<p")
