@@ -84,8 +84,8 @@ def upsert_docs(docs: DataFrame, new_counts: DataFrame, keys: Sequence[str]) ->
 
     ``docs`` has ``_id``, ``kept_id``, the keys and ``count``.  A key keeps its
     earliest id.  New documents get ids after all stored ones, in the order their
-    words were first seen where the counts tell it, else by key.  A union followed
-    by one aggregation needs no join.  Columns: _id, kept_id, the keys, count.
+    words were first seen where the counts tell it, else by key; only these are
+    sorted.  A union followed by one aggregation needs no join.  Columns: _id, kept_id, the keys, count.
     """
     shape = {"_id": "string", "kept_id": "string", "first_post_id": "long", "first_pos": "int"}
 
@@ -96,12 +96,12 @@ def upsert_docs(docs: DataFrame, new_counts: DataFrame, keys: Sequence[str]) ->
     folded = rows(docs).unionByName(rows(new_counts)).groupBy(*keys).agg(
         _total(), F.min("_id").alias("_id"), F.min("kept_id").alias("kept_id"), packed_first("first_post_id", "first_pos")
     )
-    # An id is 24 hex digits: creation time (8), then here the place in the sorted new documents.
+    # An id is 24 hex digits: creation time (8), then here the place among the sorted new documents.
     latest = docs.agg(F.max("_id")).first()[0]
     time = f"{int(latest[:8], 16) + 1:08x}" if latest else "0" * 8
     place = F.lpad(F.lower(F.hex(F.monotonically_increasing_id())), 16, "0")
-    ordered = folded.orderBy(F.asc_nulls_last("_id"), "first", *reversed(keys))
-    return ordered.select(F.coalesce("_id", F.concat(F.lit(time), place)).alias("_id"), "kept_id", *keys, "count")
+    created = folded.where(F.col("_id").isNull()).orderBy("first", *reversed(keys)).withColumn("_id", F.concat(F.lit(time), place))
+    return folded.where(F.col("_id").isNotNull()).unionByName(created).select("_id", "kept_id", *keys, "count")
 
 
 def labelled_days(country_day: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 A stream takes in the records and remembers where it stopped, so records
 already counted are never counted again.  What its new micro-batches add is
 merged into the stored documents, and the result is written as the counter's
-next version under ``<root>/stored``.  With the same ``root`` again, a job adds
-only newer records to that version; by default each run starts from the
-exported documents.
+next version under ``stored`` in the job's folder.  With the same ``root`` again, a
+job adds only newer records to that version; by default each run starts from the
+exported documents.  Jobs may share a ``root``.
 """
 
 from __future__ import annotations
@@ -65,7 +65,8 @@ def _merge(spark: SparkSession, data_dir: str, name: str, root: str | None) -> D
     feed, countries, stop_words = _sources(spark, data_dir)
     running.start_running_counts(feed, name, root, countries, stop_words, trigger=ALL_AVAILABLE).awaitTermination()
     collection, keys = COLLECTIONS[name]
-    return update_counter(spark, inputs.stored_docs(spark, data_dir, collection), root, name).select(*keys, "count")
+    own = running.counter_root(root, name)
+    return update_counter(spark, inputs.stored_docs(spark, data_dir, collection), own, name).select(*keys, "count")
 
 
 def merge_country_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

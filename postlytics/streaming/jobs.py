@@ -104,7 +104,7 @@ def _running(spark: SparkSession, data_dir: str, name: str, root: str | None) ->
         _feed_stream(spark, data_dir), name, root, inputs.country_lookup(spark, data_dir), inputs.stop_words(spark, data_dir)
     )
     run_until_caught_up(query)
-    return ingest.fold_counter(spark, root, name)
+    return ingest.fold_counter(spark, running.counter_root(root, name), name)
 
 
 def running_country_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

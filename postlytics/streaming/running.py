@@ -5,6 +5,9 @@ a counters table, as the ingest job does for all four
 counters at once.  Totals are the sums over batches.  Nothing is kept in the
 stream's state, so no key ever expires, a late post still counts on its own
 day, and a replayed batch replaces its earlier counts.
+
+Counters may share a root folder: each keeps its checkpoint and its batches in
+a folder of its own below it.
 """
 
 from __future__ import annotations
@@ -26,6 +29,11 @@ COUNTS = {
 }
 
 
+def counter_root(root: str, name: str) -> str:
+    """The folder below ``root`` that holds one running counter."""
+    return f"{root}/running/{name}"
+
+
 def start_running_counts(
     records: DataFrame,
     name: str,
@@ -35,14 +43,19 @@ def start_running_counts(
     checkpoint: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start writing one counter's per-batch counts; ``ingest.fold_counter`` reads the totals."""
+    """Start writing one counter's per-batch counts.
+
+    ``ingest.fold_counter`` reads the totals from ``counter_root(root, name)``.
+    """
+    own = counter_root(root, name)
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         clean = posts.clean_posts(spread(batch), None if name == "word" else countries, stop_words)
-        write_counter_rows(_as_counter_rows(COUNTS[name](clean).withColumn("counter", F.lit(name))), root, batch_id)
+        write_counter_rows(_as_counter_rows(COUNTS[name](clean).withColumn("counter", F.lit(name))), own, batch_id)
 
     return (
         records.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint or f"{root}/_checkpoint")
+        .option("checkpointLocation", checkpoint or f"{own}/_checkpoint")
         .trigger(**(trigger or EVERY_TWO_SECONDS))
         .start()
     )

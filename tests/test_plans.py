@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
+from postlytics.operators import stored
 from postlytics.plans import feed_jobs, stored_jobs
 from postlytics.sources.feed import spread
 
@@ -59,3 +60,13 @@ def test_spread_adds_no_shuffle_to_a_wide_scan(spark):
     assert spread(wide, 8) is wide
     narrow = spark.range(0, 1000, 1, 1)
     assert "RoundRobinPartitioning" in plan_of(spread(narrow, 8))
+
+
+def test_upserts_sort_new_documents_only(spark):
+    docs = spark.createDataFrame([("0" * 24, "0" * 24, "mask", 3)], "_id string, kept_id string, word string, count long")
+    new = spark.createDataFrame([("mask", 2), ("virus", 1)], "word string, count long")
+    merged = stored.upsert_docs(docs, new, ["word"])
+    assert {(r.word, r["count"], r.kept_id) for r in merged.collect()} == {("mask", 5, "0" * 24), ("virus", 1, None)}
+    lines = merged._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    sorts = [i for i, line in enumerate(lines) if re.search(r"Sort \[.*\], true", line)]
+    assert len(sorts) == 1 and any("isnull(_id" in line for line in lines[sorts[0] : sorts[0] + 4])

@@ -112,7 +112,10 @@ def test_rejects_and_day_fallback(spark):
 
 
 # Damaged or unusual payloads, made up for the test, that a lenient parser would accept.
-NOT_ONE_OBJECT = ['{0} trailing', '{0}{0}', '{0}}}', '{0}]}}', '{0},{0}', '[{0}]', '{0},', 'null', ' ']
+NOT_ONE_OBJECT = [
+    '{0} trailing', '{0}{0}', '{0}}}', '{0}]}}', '{0},{0}', '[{0}]', '{0},', 'null', ' ',
+    '{0}],"x":[{{}}', '{0}],"objects":[{{}}', '{0}],"objects":[{{}},{{}}', '{0}],"objects":[{{"hash of payload":1}},{0}', '{0}}}],"objects":[{{"a":{0}',
+]
 
 
 def test_only_one_whole_json_object_is_accepted(spark):

@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from brute import Feed, mentions, rows
+from brute import Feed, decode, mentions, rows
 from postlytics.operators.collector import collect_tracked_posts
 from postlytics.plans import inputs
 from postlytics.sources.feed import read_post_stream
@@ -125,12 +125,19 @@ def expected_counts(feed, name):
 
 def running_totals(spark, root, name):
     keys = COUNTER_KEYS[name]
-    return {tuple(r[k] for k in keys): r["count"] for r in ingest.fold_counter(spark, root, name).collect()}
+    totals = ingest.fold_counter(spark, running.counter_root(root, name), name)
+    return {tuple(r[k] for k in keys): r["count"] for r in totals.collect()}
+
+
+@pytest.fixture(scope="module")
+def shared_root():
+    """One folder for all four running counters."""
+    return tempfile.mkdtemp(prefix="running-")
 
 
 @pytest.mark.parametrize("name", COUNTERS)
-def test_running_counts_survive_restart_and_roll_up(spark, small_dir, split_feed, brute_feed, name):
-    root = tempfile.mkdtemp(prefix=f"running-{name}-")
+def test_running_counts_share_a_root_and_survive_restart(spark, small_dir, split_feed, brute_feed, shared_root, name):
+    root = shared_root
     lists = inputs.countries(spark, small_dir), inputs.stop_words(spark, small_dir)
     for _ in range(2):  # the second run finds nothing new
         running.start_running_counts(one_file_per_batch(spark, split_feed), name, root, *lists, trigger=ALL_AT_ONCE).awaitTermination()
@@ -177,12 +184,12 @@ def test_collector_publishes_lines_unchanged(spark, small_dir):
     assert got == want
 
 
-def test_stream_job_uses_production_trigger(spark, small_dir):
+def test_stream_job_delivers_the_topic_as_text(spark, small_dir):
     from postlytics.streaming import jobs
 
-    df = jobs.read_post_stream(spark, small_dir)
-    n = sum(1 for r in rows(small_dir, "post_feed") if r["topic"] == "tracked_posts")
-    assert df.count() == n
+    got = Counter((r.partition, r.offset, r.payload) for r in jobs.read_post_stream(spark, small_dir).collect())
+    tracked = (r for r in rows(small_dir, "post_feed") if r["topic"] == "tracked_posts")
+    assert got == Counter((r["partition"], r["offset"], decode(r["value"])) for r in tracked)
     assert run_until_caught_up is jobs.run_until_caught_up
 
 
@@ -291,3 +298,12 @@ def test_stored_counters_take_in_new_records_once(spark, small_dir, split_feed):
         key = doc["country"], doc["word"]
         stored[key] = min(stored.get(key, doc["_id"]), doc["_id"])
     assert stored == {(k[1], k[3]): v[1] for k, v in whole.items() if k[0] == "country_word" and v[1]}
+
+
+def test_merges_may_share_a_root(spark, small_dir):
+    from postlytics.plans import merge_jobs
+
+    root = tempfile.mkdtemp(prefix="merges-")
+    for merge in (merge_jobs.merge_country_counts, merge_jobs.merge_country_day_counts, merge_jobs.merge_word_counts, merge_jobs.merge_country_word_counts):
+        alone, shared, again = (Counter(map(tuple, merge(spark, small_dir, r).collect())) for r in (None, root, root))
+        assert alone == shared == again
