@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.llm import decontaminate, html_text, lines, mixing, quality, secrets, simhash, topk, toxicity, warc
+from postlytics.llm import decontaminate, html_text, lines, mixing, outliers, phrases, quality, repeats, secrets, simhash, topk, toxicity, warc
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -60,3 +60,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches, by inner product, of every hundredth vector."""
     vectors = topk.scaled_vectors(read(spark, data_dir, "embeddings"))
     return topk.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's periodic runs, and its text with only the first round of each."""
+    return repeats.collapse_repeats(read(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases of two to four words."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and whether it passes the fixed limits and resembles its peers."""
+    return outliers.apply_quality_rules(read(spark, data_dir, "documents"))
