@@ -7,7 +7,7 @@ piece are joined to one that is a word longer, and these are counted; only frequ
 ones are extended.  The relation is written once and lies in order, so the join needs
 no shuffle, and only counts leave a task.
 
-Which phrases are frequent is told to the tasks by a bit map of fixed size.  It may
+Which phrases are frequent is told to the tasks by a bit map of a fixed size.  It may
 take a rare phrase for a frequent one but never the reverse; what it lets through
 is counted exactly, so results do not depend on its size.
 """
@@ -19,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,15 +71,9 @@ def _joined(hashes: np.ndarray, size: int) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def frequent_filter(phrases: DataFrame, size: int, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit map of ``(lang, phrase)`` rows of ``size`` words each, at most ``bits`` long."""
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            at = [int(_joined(_hashes(lang, phrase.split(" ")), size)[0]) % bits + 1 for lang, phrase in zip(batch["lang"], batch["phrase"])]
-            yield pd.DataFrame({"at": at})
-
-    at = phrases.select("lang", "phrase").mapInPandas(place, "at long")
+def _bit_map(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A bit for every row of ``hashes(hash)``, by the hash modulo ``bits``."""
+    at = hashes.select((F.pmod("hash", F.lit(bits)) + 1).alias("at"))
     parts = at.groupBy(F.bitmap_bucket_number("at").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
     out = np.zeros(bits // 8, np.uint8)
     for row in parts.toLocalIterator():  # at most ``bits`` bits in all
@@ -87,46 +82,90 @@ def frequent_filter(phrases: DataFrame, size: int, bits: int = FILTER_BITS) -> n
     return out
 
 
+def frequent_filter(phrases: DataFrame, size: int, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bit map of ``(lang, phrase)`` rows of ``size`` words each."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes = [_joined(_hashes(lang, phrase.split(" ")), size)[0] for lang, phrase in zip(batch["lang"], batch["phrase"])]
+            yield pd.DataFrame({"hash": np.array(hashes, np.uint64).view(np.int64)})
+
+    return _bit_map(phrases.select("lang", "phrase").mapInPandas(place, "hash long"), bits)
+
+
 def _frequent(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
     at = hashes % np.uint64(len(marks) * 8)
     return (marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def count_phrases(relation: DataFrame, size: int, shorter: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """``(lang, phrase, n)`` of the frequent phrases of ``size`` words, given those a word shorter."""
-    marks = relation.sparkSession.sparkContext.broadcast(frequent_filter(shorter, size - 1))
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str], np.ndarray]]:
+    """The rows of a relation of occurrences, one in memory at a time."""
+    for batch in batches:
+        for lang, words, codes in zip(*(batch.column(c) for c in ("lang", "words", "codes"))):
+            yield lang.as_py(), words.values.to_pylist(), codes.values.to_numpy().astype(np.int64)
 
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, words, codes in batch.itertuples(index=False):
-                words, codes = list(words), np.asarray(codes, np.int64)
-                if len(codes) < size:
-                    continue
-                whole = np.convolve(codes == 0, np.ones(size, int), "valid") == 0
-                known = _frequent(_joined(_hashes(lang, words)[codes], size - 1), marks.value)
-                at = np.flatnonzero(whole & known[:-1] & known[1:])
-                if not len(at):
-                    continue
-                name = codes[at]
-                for i in range(1, size):
-                    name = pd.factorize(name * len(words) + codes[at + i])[0]
-                _, first, n = np.unique(name, return_index=True, return_counts=True)
-                parts = [codes[at[first] + i].tolist() for i in range(size)]
-                yield pd.DataFrame({"lang": lang, "phrase": [" ".join([words[c] for c in row]) for row in zip(*parts)], "n": n})
-
-    counted = relation.mapInPandas(join, "lang string, phrase string, n long")
+
+def _neighbours(hashes: np.ndarray, codes: np.ndarray, size: int, marks: np.ndarray) -> np.ndarray:
+    """Where two phrases known to ``marks`` join to one of ``size`` words inside a piece."""
+    if len(codes) < size:
+        return np.zeros(0, np.int64)
+    whole = np.convolve(codes == 0, np.ones(size, int), "valid") == 0
+    known = _frequent(_joined(hashes, size - 1), marks)
+    return np.flatnonzero(whole & known[:-1] & known[1:])
+
+
+def pair_filter(relation: DataFrame, words: DataFrame, min_count: int = MIN_COUNT, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bit map of the pairs of words that can be frequent.
+
+    Most pairs are rare, so they are first counted by a hash alone.
+    """
+    marks = relation.sparkSession.sparkContext.broadcast(frequent_filter(words, 1, bits))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, codes in _blocks(batches):
+            hashes = _hashes(lang, words)[codes]
+            pairs, n = np.unique(_joined(hashes, 2)[_neighbours(hashes, codes, 2, marks.value)], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"hash": pairs.view(np.int64), "n": n.astype(np.int64)})
+
+    counted = relation.mapInArrow(join, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return _bit_map(counted.where(F.col("n") >= min_count), bits)
+
+
+def count_phrases(relation: DataFrame, size: int, shorter: np.ndarray, same: np.ndarray | None = None, min_count: int = MIN_COUNT) -> DataFrame:
+    """``(lang, phrase, n)`` of the frequent phrases of ``size`` words.
+
+    ``shorter`` is a bit map of those a word shorter, ``same`` one of phrases of this size.
+    """
+    marks = relation.sparkSession.sparkContext.broadcast((shorter, same))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shorter, same = marks.value
+        for lang, words, codes in _blocks(batches):
+            hashes = _hashes(lang, words)[codes]
+            at = _neighbours(hashes, codes, size, shorter)
+            if same is not None:
+                at = at[_frequent(_joined(hashes, size)[at], same)]
+            name = codes[at]
+            for i in range(1, size):
+                name = pd.factorize(name * len(words) + codes[at + i])[0]
+            _, first, n = np.unique(name, return_index=True, return_counts=True)
+            parts = [codes[at[first] + i].tolist() for i in range(size)]
+            phrases = [" ".join([words[c] for c in row]) for row in zip(*parts)]
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "phrase": pa.array(phrases, pa.string()), "n": n.astype(np.int64)})
+
+    counted = relation.mapInArrow(join, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def count_words(relation: DataFrame) -> DataFrame:
     """``(lang, phrase, n)`` of every single word."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, words, codes in batch.itertuples(index=False):
-                yield pd.DataFrame({"lang": lang, "phrase": words, "n": np.bincount(codes, minlength=len(words))}).iloc[1:]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, codes in _blocks(batches):
+            n = np.bincount(codes, minlength=len(words))[1:]
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "phrase": pa.array(words[1:], pa.string()), "n": n.astype(np.int64)})
 
-    counted = relation.mapInPandas(count, "lang string, phrase string, n long")
+    counted = relation.mapInArrow(count, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
@@ -159,7 +198,7 @@ def without_fragments(phrases: DataFrame, percent: int = INSIDE_PERCENT) -> Data
     return kept.where(F.col("outer_n").isNull() | (100 * F.col("outer_n") < percent * F.col("n"))).drop("outer_n")
 
 
-def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
+def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT, top: int = TOP, filter_bits: int = FILTER_BITS) -> DataFrame:
     """``(lang, rank, phrase, a, l, r, n, score)``: each language's strongest phrases of 2 to 4 words.
 
     ``a`` counts the phrase, ``l`` and ``r`` its two parts at the cut with the lowest
@@ -172,7 +211,9 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     words = write_table(count_words(relation), f"{folder}/words")
     levels = [words.where(F.col("n") >= min_count)]
     for size in range(2, LONGEST + 1):
-        levels.append(write_table(count_phrases(relation, size, levels[-1], min_count), f"{folder}/{size}"))
+        same = pair_filter(relation, levels[0], min_count, filter_bits) if size == 2 else None
+        counted = count_phrases(relation, size, frequent_filter(levels[-1], size - 1, filter_bits), same, min_count)
+        levels.append(write_table(counted, f"{folder}/{size}"))
     longer = reduce(DataFrame.unionByName, levels[1:])
     scored = weakest_cuts(without_fragments(longer), longer.unionByName(levels[0]))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n"), "phrase")

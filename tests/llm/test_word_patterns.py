@@ -100,14 +100,13 @@ def plain_collocations(rows, min_count, top):
 
 
 @pytest.mark.parametrize("bits", [1 << 26, 1 << 15])
-def test_collocations_match_a_plain_count(spark, monkeypatch, bits):
-    monkeypatch.setattr(phrases.frequent_filter, "__defaults__", (bits,))
+def test_collocations_match_a_plain_count(spark, bits):
     draw = random.Random(4)
     texts = [None, "", ".", "..!", "one"]
     for _ in range(200):
         texts.append("".join(draw.choice(["New", "york", "City", "é", "of", "A", "𝒳"]) + draw.choice([" ", " ", "  ", "\t", ". ", "\n", "\v"]) for _ in range(40)))
     langs = [draw.choice(["en", "de", None, "und"]) for _ in texts]
-    got = sorted(map(tuple, phrases.collocations(docs(spark, texts, langs), min_count=8, top=150).collect()))
+    got = sorted(map(tuple, phrases.collocations(docs(spark, texts, langs), min_count=8, top=150, filter_bits=bits).collect()))
     assert got == plain_collocations(zip(langs, texts), 8, 150)
 
 
