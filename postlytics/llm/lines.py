@@ -1,26 +1,29 @@
 """Removing lines that repeat across a corpus, exactly or within a few edits.
 
-Equal lines are folded first.  What counts as near-equal grows with length:
+Equal lines are folded first, by a hash of 128 bits.  What counts as near-equal
+follows a fixed schedule: lines of up to seven words may differ by one character, longer
+ones by one word and from forty words on by two.  An edit adds, leaves out or
+exchanges one of these units.
 
-- Short lines may differ by ``edits`` edits.  They are cut into ``edits + 1``
-  segments, one of which stays whole, near its old place.  Each line probes an
-  index of segments, keyed by line length and segment number, at the few places
-  where a segment could stand.
-- From the length on at which ``edits`` edits must leave ``RUN`` characters in a
-  row whole, lines may differ by one edit for every ``CHARS_PER_EDIT`` characters
-  of the longer one, if they have such a run in common.  Passages are taken at
-  places that depend on the text just before them only, so that equal runs give
-  equal passages, wherever they stand.
+Each line is split into one segment more than the edits allowed, so that one of
+them is whole in any near-equal line.  Lines are entered in an index under their length
+and segments, and look up lines that are as long or a little shorter at the few
+places where a segment can stand.  Lines that meet are verified by a banded bit-parallel
+edit distance.
 
-Pairs with nearly the same letter counts are verified by a banded edit distance.
+A segment may be shared by very many lines.  Each of them is first compared with the
+earliest one; most near-equal ones are found by that.  The others are dealt over many
+tasks to meet the rest, and only pairs whose words nearly balance leave the join.
 
 A line goes if an equal one, or a near-equal one, occurs earlier, by document
 id and place in the document.  Everything is built-in Spark expressions, and
-only lines that have a partner are fetched with their text.
+only lines that may have a partner are fetched with their text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,152 +31,154 @@ from postlytics.llm.sizes import broadcast_if_small
 from postlytics.session import new_run_folder
 from postlytics.sources.sinks import write_table
 
-MAX_EDITS = 1
 MIN_CHARS = 20
-CHARS_PER_EDIT = 10
-RUN = 26
-LEAD = 10
-LETTERS = "etaoinshrdlucmgp"
+MIN_WORDS = 8
+LONG_WORDS = 40
+MAX_EDITS = 2  # from LONG_WORDS words on; one below
+CROWD = 50  # lines that share a segment beyond which most are compared with the earliest only
+TASKS = 16  # over which such lines are dealt
+
+BY_WORDS = f"size(split(line, ' ')) >= {MIN_WORDS}"
+UNITS = f"if({BY_WORDS}, split(line, ' '), split(line, ''))"
+# The parity of how many units have each of 64 hashes; an edit changes at most two bits.
+BALANCE = "aggregate(units, 0L, (held, unit) -> held ^ shiftleft(1L, cast(xxhash64(unit) & 63 as int)))"
 
 
 def _segments(edits: int) -> tuple[str, str]:
-    """SQL arrays of ``(mask, key)``: a line's own segments, and its probes.
+    """SQL arrays of keys: a line's own segments, and where else a longer line finds them.
 
-    A line of ``n`` characters is cut as evenly as possible, shorter segments
-    first.  It probes lines that are shorter by 0 to ``edits``; a same-length
-    probe at a segment's own place equals the line's own key and is not
-    repeated.
+    A line of ``n`` units is cut as evenly as possible, shorter segments first.
     """
     parts = edits + 1
     own, probes = [], []
     for less in range(parts):
-        n = f"(length(line) - {less})"
+        n = f"(n - {less})"
         for i in range(parts):
             size = f"({n} div {parts} + if({i} >= {parts} - {n} % {parts}, 1, 0))"
             start = f"(1 + {i} * ({n} div {parts}) + greatest(0, {i} - ({parts} - {n} % {parts})))"
             low, high = max(-i, less - (edits - i)), min(i, less + (edits - i))
             for shift in range(low, high + 1):
-                key = f"xxhash64({n}, {i}, substring(line, {start} + {shift}, {size}))"
+                key = f"xxhash64(by_words, {edits}, {n}, {i}, slice(units, {start} + {shift}, {size}))"
                 (own if less == shift == 0 else probes).append(key)
     return f"array({', '.join(own)})", f"array({', '.join(probes)})"
 
 
-def _long(edits: int) -> int:
-    """The length from which ``edits`` edits leave ``RUN`` characters in a row whole."""
-    return (edits + 1) * RUN + edits
+def _keys() -> tuple[str, str]:
+    """SQL: a line's entries in the index, and the keys it looks up."""
+    (one, more_one), (two, more_two) = _segments(1), _segments(MAX_EDITS)
+    long = f"by_words and n >= {LONG_WORDS}"
+    # Lines just below the bound may have a partner above it.
+    both = f"by_words and n between {LONG_WORDS - MAX_EDITS} and {LONG_WORDS - 1}"
+    own = f"case when {long} then {two} when {both} then concat({one}, {two}) else {one} end"
+    return own, f"if({long}, concat({two}, {more_two}), concat({one}, {more_one}))"
 
 
-def _limit(a: str, b: str, edits: int) -> str:
-    """SQL: the edits allowed between lines of lengths ``a`` and ``b``."""
-    longer = f"greatest({a}, {b})"
-    return f"if({longer} < {_long(edits)}, {edits}, greatest({edits}, {longer} div {CHARS_PER_EDIT}))"
+def _limit(a: str, b: str) -> str:
+    """SQL: the edits allowed between lines of ``a`` and ``b`` units."""
+    return f"if(by_words and greatest({a}, {b}) >= {LONG_WORDS}, {MAX_EDITS}, 1)"
 
 
-def _passages() -> tuple[str, str]:
-    """SQL arrays of keys: a longer line's own passages, and its probes.
+def within_edits(a: str, b: str, limit: str) -> str:
+    """SQL: whether at most ``limit`` edits, up to ``MAX_EDITS``, turn array ``a`` into ``b``.
 
-    A passage starts after a space or after ``LEAD`` other characters, so any
-    run of ``RUN`` characters holds a whole one and what decides its start.
-    Keys hold a step of line length, a fifth wide; lines that may have partners
-    in the step below probe that as well.
+    Each bit of ``e0, e1...`` stands for how far ``b`` is ahead of ``a``, and is set where
+    that many edits make what was read of both equal.
     """
-    # Looking back counts characters beyond 16 bits twice, hence up to twice the lead.
-    step = "cast(floor(log(1.2D, {0})) as int)"
-    passages = f"regexp_extract_all(line, r'(?s)(?:(?<= )|(?<=[^ ]{{{LEAD},{2 * LEAD}}}))(?=(.{{{RUN - LEAD}}}))', 1)"
-    own = f"array_distinct(transform({passages}, x -> xxhash64({step.format('length(line)')}, x)))"
-    low = step.format(f"(length(line) - length(line) div {CHARS_PER_EDIT})")
-    below = f"array_distinct(transform({passages}, x -> xxhash64({low}, x)))"
-    return own, f"if({low} < {step.format('length(line)')}, {below}, cast(array() as array<bigint>))"
-
-
-def _letter_counts() -> str:
-    """SQL: how often each common letter occurs, modulo 16, in four bits each."""
-    counts = (f"shiftleft(cast((length(line) - length(replace(line, '{c}', ''))) & 15 as bigint), {4 * i})" for i, c in enumerate(LETTERS))
-    return " | ".join(counts)
+    k = MAX_EDITS
+    band = (1 << (2 * k + 1)) - 1
+    same = " | ".join(f"if(unit <=> get({b}, i + {d}), {1 << (d + k)}, 0)" for d in range(-k, k + 1))
+    steps = ["state.e0 & same"]
+    for e in range(1, k + 1):
+        less = f"state.e{e - 1}"
+        steps.append(f"(state.e{e} & same | {less} | shiftright({less}, 1) | shiftleft({steps[-1]}, 1)) & {band}")
+    start = ", ".join(f"'e{e}', {sum(1 << (k + d) for d in range(e + 1))}" for e in range(k + 1))
+    step = ", ".join(f"'e{e}', {x}" for e, x in enumerate(steps))
+    ends = f"aggregate(transform({a}, (unit, i) -> {same}), named_struct({start}), (state, same) -> named_struct({step}), s -> array({', '.join(f's.e{e}' for e in range(k + 1))}))"
+    return f"abs(size({a}) - size({b})) <= {limit} and shiftright(get({ends}, {limit}), size({b}) - size({a}) + {k}) & 1 = 1"
 
 
-def _letters_apart(a: str, b: str) -> str:
-    """SQL: by how much two letter counts differ at least; one edit adds at most two."""
-    x, y = ([f"(shiftright({n}, {4 * i}) & 15)" for i in range(len(LETTERS))] for n in (a, b))
-    return " + ".join(f"least(({p} - {q}) & 15, ({q} - {p}) & 15)" for p, q in zip(x, y))
+def placed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(doc, pos, line, h, g)`` for every line that is not blank; ``h`` and ``g`` are its hash."""
+    lines = docs.select(docs[id_col].alias("doc"), F.posexplode(F.split(docs[text_col], "\n")).alias("pos", "line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumns({"h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line")})
 
 
-def _shared(a: str, b: str, end: str) -> str:
-    """SQL: how many characters two strings share at one end, by halving steps."""
-    cut = "substring({0}, n + 1, step)" if end == "left" else "substring({0}, length({0}) - n - step + 1, step)"
-    steps = ", ".join(str(1 << i) for i in reversed(range(31)))
-    return (
-        f"aggregate(filter(array({steps}), x -> x <= least(length({a}), length({b}))), 0, (n, step) -> "
-        f"if(n + step <= least(length({a}), length({b})) and {cut.format(a)} = {cut.format(b)}, n + step, n))"
-    )
+def _with_units(placed: DataFrame) -> DataFrame:
+    """``placed`` with ``by_words``, ``units`` and their number ``n``."""
+    return placed.withColumns({"by_words": F.expr(BY_WORDS), "units": F.expr(UNITS)}).withColumn("n", F.size("units"))
 
 
-def with_distance(pairs: DataFrame, limit: int | str) -> DataFrame:
-    """``pairs`` of strings ``a, b`` with ``distance``, right up to ``limit``.
+def _distinct_lines(placed: DataFrame) -> DataFrame:
+    """``(h, g, first, copies, n, by_words, balance, own, probes)``: each line once, without its text.
 
-    ``limit`` is a number or an SQL expression over ``pairs``.  Larger distances
-    come out as ``limit + 1``.  Common ends are cut off first.
+    Lines shorter than ``MIN_CHARS`` have no keys.
     """
-    x = pairs.withColumn("most", F.expr(f"cast({limit} as int)")).withColumn("head", F.expr(_shared("a", "b", "left")))
-    x = x.withColumn("ta", F.expr("substring(a, head + 1)")).withColumn("tb", F.expr("substring(b, head + 1)"))
-    x = x.withColumn("tail", F.expr(_shared("ta", "tb", "right")))
-    rest = "substring({0}, 1, length({0}) - tail)"
-    distance = f"""if(abs(length(ta) - length(tb)) > most, most + 1,
-        coalesce(nullif(levenshtein({rest.format('ta')}, {rest.format('tb')}, most), -1), most + 1))"""
-    # Exploding keeps a filter on the distance from repeating all of the above.
-    return x.select(*pairs.columns, F.explode(F.array(F.expr(distance))).alias("distance"))
+    own, probes = _keys()
+    keys = {"balance": BALANCE, "own": f"if(long_enough, {own}, null)", "probes": f"if(long_enough, {probes}, null)"}
+    lines = _with_units(placed.withColumn("long_enough", F.length("line") >= MIN_CHARS))
+    lines = lines.select("doc", "pos", "h", "g", "n", "by_words", *[F.expr(e).alias(c) for c, e in keys.items()])
+    same = [F.any_value(c).alias(c) for c in ("n", "by_words", *keys)]
+    return lines.groupBy("h", "g").agg(F.min(F.struct("doc", "pos")).alias("first"), F.count("*").alias("copies"), *same)
 
 
-def near_lines(distinct: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def near_lines(keyed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
     """Ids of lines that have an earlier near-equal one.
 
-    ``distinct`` has ``id, line, first``: each line once, and where it first
-    occurs (any ordered value).
+    ``keyed`` has ``id, n, by_words, balance, own, probes``; ``texts_of`` gives
+    ``(id, first, by_words, units)`` for a table of ids.
     """
-    own, probes = _segments(edits)
-    passages, below = _passages()
-    none = "cast(array() as array<bigint>)"
-    # The shorter line of a pair may lie below the bound that the longer one reaches.
-    short = f"length(line) < {_long(edits)}"
-    long = f"length(line) >= {_long(edits)} - greatest({edits}, {_long(edits)} div {CHARS_PER_EDIT})"
-    folder = new_run_folder(distinct.sparkSession, "line-pairs")
-    keyed = distinct.select(
-        "id", F.length("line").alias("n"), F.expr(_letter_counts()).alias("letters"),
-        F.expr(f"concat(if({short}, {own}, {none}), if({long}, {passages}, {none}))").alias("own"),
-        F.expr(f"concat(if({short}, {probes}, {none}), if({long}, {below}, {none}))").alias("probes"),
-    )
-    keyed = write_table(keyed, f"{folder}/keys")
-    index = keyed.select("id", "n", "letters", F.explode("own").alias("key"))
-    probe = keyed.select(F.col("id").alias("other"), F.col("n").alias("m"), F.col("letters").alias("other_letters"), F.explode(F.concat("own", "probes")).alias("key"))
-    most = _limit("n", "m", edits)
-    close = F.expr(f"abs(n - m) <= {most} and {_letters_apart('letters', 'other_letters')} <= 2 * {most}")
-    pairs = index.join(probe, "key").where((F.col("id") != F.col("other")) & close)
-    pairs = write_table(pairs.select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct(), f"{folder}/pairs")
-    wanted = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id"))).distinct()
-    texts = distinct.join(broadcast_if_small(wanted), "id").select("id", "line", "first")
-    right = texts.select(F.col("id").alias("other"), F.col("line").alias("b"), F.col("first").alias("other_first"))
-    both = pairs.join(texts.withColumnRenamed("line", "a"), "id").join(right, "other")
-    most = _limit("length(a)", "length(b)", edits)
-    found = with_distance(both, most).where(f"distance <= {most}")
-    return found.select(F.when(F.col("first") < F.col("other_first"), F.col("other")).otherwise(F.col("id")).alias("id")).distinct()
-
-
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    index = keyed.select("id", "n", "balance", F.explode("own").alias("key"))
+    crowds = index.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD)
+    crowds = broadcast_if_small(write_table(crowds.select("key"), f"{folder}/crowds"))
+    sought = keyed.select(F.col("id").alias("other"), F.col("n").alias("m"), "by_words", F.col("balance").alias("other_balance"), F.explode("probes").alias("key"))
+    plausible = (F.col("id") != F.col("other")) & F.expr(f"bit_count(balance ^ other_balance) <= 2 * {_limit('n', 'm')}")
+    pair = [F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")]
+
+    met = index.join(crowds, "key", "left_anti").join(sought.join(crowds, "key", "left_anti"), "key")
+    pairs = write_table(met.where(plausible).select(*pair).distinct(), f"{folder}/pairs")
+    crowded, seeking = (write_table(x.join(crowds, "key"), f"{folder}/{name}") for x, name in ((index, "crowded"), (sought, "seeking")))
+
+    ids = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id")))
+    ids = ids.unionByName(crowded.select("id")).unionByName(seeking.select(F.col("other").alias("id")))
+    texts = write_table(texts_of(ids.distinct()), f"{folder}/texts")
+
+    def later_ones(pairs: DataFrame) -> DataFrame:
+        a = texts.select("id", "by_words", F.col("first").alias("first_a"), F.col("units").alias("a"))
+        b = texts.select(F.col("id").alias("other"), F.col("first").alias("first_b"), F.col("units").alias("b"))
+        near = pairs.join(a, "id").join(b, "other").where(F.expr(within_edits("a", "b", _limit("size(a)", "size(b)"))))
+        return near.select(F.when(F.col("first_a") < F.col("first_b"), F.col("other")).otherwise(F.col("id")).alias("id")).distinct()
+
+    firsts = crowded.join(texts.select("id", "first"), "id").groupBy("key").agg(F.min(F.struct("first", "id"))["id"].alias("id"))
+    known = write_table(later_ones(seeking.join(broadcast_if_small(firsts), "key").where("id <> other").select(*pair).distinct()), f"{folder}/known")
+    # Lines known to have an earlier partner still count as one, but need no other.
+    tasks = F.explode(F.sequence(F.lit(0), F.lit(TASKS - 1)))
+    open_ones = seeking.join(broadcast_if_small(known), seeking["other"] == known["id"], "left_anti").withColumn("task", F.pmod("other", F.lit(TASKS)).cast("int"))
+    met = crowded.withColumn("task", tasks).join(open_ones, ["key", "task"]).where(plausible)
+    rest = write_table(met.select(*pair).distinct(), f"{folder}/rest")
+    return known.unionByName(later_ones(pairs.unionByName(rest))).distinct()
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, dropped)``: places (from 0) of each document's repeated lines.
 
     Documents without any are absent.  Blank lines never count as repeated,
-    and lines shorter than ``min_chars`` only if they are equal.  Rows that share an id are taken for one document.
+    and lines shorter than ``MIN_CHARS`` only if they are equal.  Rows that share an id are taken for one document.
     """
     folder = new_run_folder(docs.sparkSession, "lines")
-    placed = docs.select(docs[id_col].alias("doc"), F.posexplode(F.split(docs[text_col], "\n")).alias("pos", "line"))
-    placed = placed.where(F.col("line").rlike(r"\S"))
-    first = F.min(F.struct("doc", "pos")).alias("first")
-    counted = placed.groupBy("line").agg(first, F.count("*").alias("n"))
-    distinct = write_table(counted.withColumn("id", F.monotonically_increasing_id()), f"{folder}/distinct")
-    marked = distinct.join(near_lines(distinct.where(F.length("line") >= min_chars), edits).withColumn("near", F.lit(True)), "id", "left").where("near or n > 1")
-    sums = [F.xxhash64("line").alias("h"), F.hash("line").alias("g")]
-    marked = marked.select(*sums, F.when(F.col("near"), None).otherwise(F.col("first")).alias("kept"))
-    hits = placed.select("doc", "pos", *sums).join(marked, ["h", "g"])
+    placed = placed_lines(docs, id_col, text_col)
+    distinct = write_table(_distinct_lines(placed).withColumn("id", F.monotonically_increasing_id()), f"{folder}/distinct")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        wanted = distinct.join(broadcast_if_small(ids), "id", "left_semi").select("id", "h", "g", "first")
+        found = placed.join(broadcast_if_small(write_table(wanted, f"{folder}/wanted")), ["h", "g"])
+        found = found.where(F.struct("doc", "pos") == F.col("first")).dropDuplicates(["id"])
+        return _with_units(found).select("id", "first", "by_words", "units")
+
+    near = near_lines(distinct, texts_of, folder)
+    near = write_table(near.withColumn("near", F.lit(True)), f"{folder}/near")
+    marked = distinct.join(broadcast_if_small(near), "id", "left").where("near or copies > 1")
+    marked = write_table(marked.select("h", "g", F.when(F.col("near"), None).otherwise(F.col("first")).alias("kept")), f"{folder}/marked")
+    hits = placed.select("doc", "pos", "h", "g").join(broadcast_if_small(marked), ["h", "g"])
     gone = hits.where(F.col("kept").isNull() | (F.struct("doc", "pos") != F.col("kept")))
     return gone.groupBy("doc").agg(F.array_sort(F.collect_set("pos")).alias("dropped")).withColumnRenamed("doc", id_col)
 
@@ -190,11 +195,11 @@ def line_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines cut from the text.
 
-    A document that repeats earlier ones in all of its lines goes; one that
-    was blank or null before stays.  Other columns are unchanged.
+    A document of which only blank lines are left goes; one that was blank or null
+    before stays.  Other columns are unchanged.
     """
     gone = repeated_lines(docs, id_col, text_col).select(F.col(id_col).alias("_cut_id"), F.col("dropped").alias("_cut"))
     kept = F.filter(F.split(text_col, "\n"), lambda x, i: ~F.array_contains("_cut", i))
     text = F.when(F.col("_cut").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     cut = docs.join(gone, docs[id_col] == gone["_cut_id"], "left").withColumn(text_col, text)
-    return cut.where(F.col("_cut").isNull() | (F.trim(text_col) != "")).drop("_cut", "_cut_id")
+    return cut.where(F.col("_cut").isNull() | F.col(text_col).rlike(r"\S")).drop("_cut", "_cut_id")
