@@ -6,18 +6,20 @@ of text to tags is high in prose and low in menus and link lists.  The ratios
 are smoothed with a Gaussian, so that a short paragraph among long ones is
 kept, and lines that reach the standard deviation of the ratios and are not mostly
 links form clusters, with the short lines next to them.  The content region is the
-article or main element with the most clustered text or, in a page without one,
-the innermost container that holds all clusters.  All lines of the region are
-returned, except those in elements that are never content (menus, forms, adverts,
-notices, reader comments) and, outside article and main, in lists of links.
+smallest container that holds all clusters, and all of its lines are returned.
+
+Some text never counts: menus, forms, adverts and the like, told by their tags,
+and containers named so, if they are not what most of the clustered text is in.
+Lists of links before or after all clusters are left out, except in an article or main
+element.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -25,9 +27,10 @@ from pyspark.sql import DataFrame
 
 SIGMA = 1.5
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BLOCK = frozenset(
+HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCK = HEADING | frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead title tr ul".split()
+    "header hr html li main menu nav ol p pre section summary table tbody tfoot thead title tr ul".split()
 )
 SPACED = frozenset("br td th".split())
 NEVER = frozenset(
@@ -37,32 +40,59 @@ CLOSED_BY = {"p": BLOCK, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]),
 SCOPE = frozenset("article aside body div footer form header main nav section table td th ul ol".split())
 CONTENT = frozenset(["article", "main"])
 CONTAINER = frozenset("article body div main section table td".split())
-# Words in class, id or role that mark an element as something other than content.
+# Words in class, id or role that mark a container as something other than content,
+# if the name ends in one; words for mere layout may follow.
+NAMED = frozenset("article div ol section span table ul".split())
 MARKS = frozenset(
     "ad ads adbox advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr masthead menu menubar modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies "
     "respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+LAYOUT = frozenset("area bar block bottom box button buttons container content form group inner item items left list outer panel right section top wrap wrapper".split())
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "marked", "content", "linked", "size", "links", "chosen")
+    """An open or closed element; ``last`` is the number of the last one inside it, ``box`` its container."""
+
+    __slots__ = ("tag", "parent", "number", "last", "skipped", "named", "content", "linked", "box", "prose", "out")
 
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool, marked: bool = False):
-        self.tag, self.parent, self.skipped, self.marked, self.size, self.chosen = tag, parent, skipped, marked, 0, 0
-        self.links, self.linked = 0, tag == "a" or (parent is not None and parent.linked)
+    def __init__(self, tag: str, parent: _Element | None, number: int, skipped: bool = False, named: bool = False):
+        self.tag, self.parent, self.number, self.last, self.skipped, self.named = tag, parent, number, number, skipped, named
+        self.linked = tag == "a" or (parent is not None and parent.linked)
         self.content = tag in CONTENT or (parent is not None and parent.content)
+        self.box = self if parent is None or tag in CONTAINER else parent.box
+        self.prose, self.out = 0.0, False
+
+    def holds(self, other: _Element) -> bool:
+        return self.number <= other.number <= self.last
+
+
+def _is_named(tag: str, marks: dict[str, str]) -> bool:
+    """Whether a container's class, id or role names something other than content."""
+    if tag not in NAMED:
+        return False
+    for name in " ".join(marks.get(k, "") for k in ("class", "id", "role")).split():
+        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        while len(words) > 1 and words[-1] in LAYOUT:
+            words.pop()
+        if words and words[-1] in MARKS:
+            return True
+    return False
 
 
 class _Lines(HTMLParser):
     """Collects ``(text, tags, element, linked)`` lines from parser events.
 
-    ``linked`` tells whether most of the text stands in links.
+    ``linked`` tells whether most of the text stands in links.  Where each tag was
+    last opened is at hand, so that unclosed tags cost no search.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.here = _Element("", None, False)
+        self.elements = [_Element("", None, 0)]
+        self.open = [self.elements[0]]
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.scopes = [0]
         self.lines: list[tuple[str, int, _Element, bool]] = []
         self.text: list[str] = []
         self.tags = self.linked = 0
@@ -70,20 +100,21 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.here, 2 * self.linked > len(text)))
+            self.lines.append((text, self.tags, self.open[-1], 2 * self.linked > len(text)))
             self.tags = 0
         self.linked = 0
         self.text.clear()
 
-    def leave(self, tag: str, within: frozenset[str] = frozenset()) -> None:
-        """Close the nearest open ``tag``, and what is open inside it."""
-        at = self.here
-        while at.parent is not None and at.tag != tag:
-            if at.tag in within:
-                return
-            at = at.parent
-        if at.parent is not None:
-            self.here = at.parent
+    def leave(self, tag: str, anywhere: bool = False) -> None:
+        """Close the nearest open ``tag`` and what is open inside it, by default only in the same scope."""
+        if not self.places[tag] or not (anywhere or self.places[tag][-1] >= self.scopes[-1]):
+            return
+        at = self.places[tag][-1]
+        while len(self.open) > at:
+            closed = self.open.pop()
+            self.places[closed.tag].pop()
+            if closed.tag in SCOPE:
+                self.scopes.pop()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCK:
@@ -95,35 +126,33 @@ class _Lines(HTMLParser):
             return
         for open_tag, closers in CLOSED_BY.items():
             if tag in closers:
-                self.leave(open_tag, SCOPE - {open_tag})
-        self.here = _Element(tag, self.here, self.here.skipped or self.never(tag, attrs), self.marked(tag, attrs))
-
-    def never(self, tag: str, attrs: list) -> bool:
-        if tag in NEVER or (tag == "header" and not self.here.content):
+                self.leave(open_tag)
+        marks = {k: v or "" for k, v in attrs}
+        here = self.open[-1]
+        element = _Element(tag, here, len(self.elements), here.skipped or self.never(tag, marks), _is_named(tag, marks))
+        self.elements.append(element)
+        self.places[tag].append(len(self.open))
+        if tag in SCOPE:
+            self.scopes.append(len(self.open))
+        self.open.append(element)
+
+    def never(self, tag: str, marks: dict[str, str]) -> bool:
+        if tag in NEVER or (tag == "header" and not self.open[-1].content):
             return True
         if tag in ("html", "body"):
             return False
-        marks = {k: v or "" for k, v in attrs}
         return "hidden" in marks or marks.get("aria-hidden") == "true" or "display:none" in marks.get("style", "").replace(" ", "")
 
-    def marked(self, tag: str, attrs: list) -> bool:
-        if tag in ("html", "body"):
-            return False
-        marks = {k: v or "" for k, v in attrs}
-        named = " ".join(marks.get(k, "") for k in ("class", "id", "role"))
-        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()) if named.strip() else ()
-        return not MARKS.isdisjoint(words)
-
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
             self.end_line()
         self.tags += 1
-        self.leave(tag, frozenset() if tag in SCOPE else SCOPE)
+        self.leave(tag, tag in SCOPE)
 
     def handle_data(self, data: str) -> None:
-        if not self.here.skipped:
+        if not self.open[-1].skipped:
             self.text.append(data)
-            self.linked += len("".join(data.split())) if self.here.linked else 0
+            self.linked += len("".join(data.split())) if self.open[-1].linked else 0
 
 
 def smooth(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -133,6 +162,44 @@ def smooth(values: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return np.convolve(np.pad(values, reach, mode="edge"), weights / weights.sum(), mode="valid")
 
 
+def _prose(lines: list[tuple[str, int, _Element, bool]]) -> np.ndarray:
+    """Which lines are prose by their smoothed text-to-tag ratio."""
+    ratio = smooth(np.array([len(t) / max(1, n) for t, n, *_ in lines]))
+    return (ratio >= ratio.std()) & ~np.array([linked for *_, linked in lines])
+
+
+def _without_named(lines: list[tuple[str, int, _Element, bool]], elements: list[_Element]) -> list[tuple[str, int, _Element, bool]]:
+    """``lines`` without those in containers named as something other than content.
+
+    A name does not count against a container that is or holds the article or main
+    element with the most prose or, in a page without one, half of all prose.
+    """
+    for (text, _, element, _), prose in zip(lines, _prose(lines)):
+        element.prose += len(text) * prose
+    for element in reversed(elements[1:]):
+        element.parent.prose += element.prose
+    best = max((e for e in elements if e.tag in CONTENT and not e.skipped), key=lambda e: e.prose, default=None)
+    for element in elements[1:]:
+        kept = element.holds(best) if best and best.prose else 2 * element.prose > elements[0].prose
+        element.out = element.parent.out or (element.named and not kept)
+    return [line for line in lines if not line[2].out]
+
+
+def _with_neighbours(prose: np.ndarray, lines: list[tuple[str, int, _Element, bool]]) -> np.ndarray:
+    """Prose lines and the short ones next to them, up to the next link line.
+
+    Outside the container of its neighbour only a heading belongs to it, or a line of
+    a container around it.
+    """
+    chosen, boxes = prose.copy(), [element.box for _, _, element, _ in lines]
+    for order in (range(1, len(lines)), range(len(lines) - 2, -1, -1)):
+        for i in order:
+            near = i - order.step
+            if chosen[near] and not chosen[i] and not lines[i][3]:
+                chosen[i] = boxes[i].holds(boxes[near]) or lines[i][2].tag in HEADING
+    return chosen
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks in order, separated by an empty line.
 
@@ -143,62 +210,22 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = _unmarked(parser.lines)
+    for element in reversed(parser.elements[1:]):
+        element.parent.last = max(element.parent.last, element.last)
+    lines = _without_named(parser.lines, parser.elements) if parser.lines else []
     if not lines:
         return ""
-    lengths = np.array([len(t) for t, *_ in lines], float)
-    ratio = smooth(lengths / np.array([max(1, n) for _, n, *_ in lines]))
-    linked = np.array([x for *_, x in lines])
-    chosen = (ratio >= ratio.std()) & ~linked
-    for size, (_, _, element, link) in zip(lengths * chosen, lines):
-        for outer in _upward(element):
-            outer.chosen += size
-            outer.links += link
-    # Short lines next to a cluster belong to it, up to the next link line.
-    for order in (range(1, len(lines)), range(len(lines) - 2, -1, -1)):
-        for i in order:
-            chosen[i] |= not linked[i] and chosen[i - order.step]
-    region = _region([e for _, _, e, _ in lines], chosen)
-    return "\n\n".join(t for t, _, e, _ in lines if region in _upward(e) and (region.content or not _link_list(e, region)))
-
-
-def _link_list(element: _Element, region: _Element) -> bool:
-    """Whether a block inside ``region`` around ``element`` has several link lines and no prose."""
-    inside = takewhile(lambda x: x is not region, _upward(element))
-    return any(x.links > 1 and not x.chosen for x in inside)
-
-
-def _upward(element: _Element | None) -> Iterator[_Element]:
-    while element is not None:
-        yield element
-        element = element.parent
-
-
-def _unmarked(lines: list[tuple[str, int, _Element, bool]]) -> list[tuple[str, int, _Element, bool]]:
-    """``lines`` without those in elements named as something other than content.
-
-    A name alone does not count against an element that is or holds the largest
-    article or main element, or that holds most of the page's text.
-    """
-    for text, _, element, _ in lines:
-        for outer in _upward(element):
-            outer.size += len(text)
-    total = sum(len(t) for t, *_ in lines)
-    found = {x for _, _, e, _ in lines for x in _upward(e)}
-    held = {x for tag in CONTENT for x in _upward(max((e for e in found if e.tag == tag), key=lambda e: e.size, default=None))}
-    out = {x for x in found if x.marked and x not in held and 2 * x.size <= total}
-    return [line for line in lines if out.isdisjoint(_upward(line[2]))]
-
-
-def _region(elements: list[_Element], chosen: np.ndarray) -> _Element:
-    """The article or main element with the most prose, or the smallest that holds all clusters."""
-    marked = [x for e in elements for x in _upward(e) if x.content and not x.parent.content]
-    if marked:
-        return max(marked, key=lambda e: e.chosen)
-    held = [set(_upward(e)) for e, c in zip(elements, chosen) if c] or [set(_upward(e)) for e in elements]
-    shared = set.intersection(*held)
-    *inner, root = _upward(next(e for e in elements if shared <= set(_upward(e))))
-    return next((x for x in inner if x in shared and x.tag in CONTAINER), root)
+    chosen = _with_neighbours(_prose(lines), lines)
+    if not chosen.any():
+        chosen[:] = True
+    held = [e for (_, _, e, _), c in zip(lines, chosen) if c]
+    ends = min(held, key=lambda e: e.number), max(held, key=lambda e: e.number)
+    region = ends[0].box
+    while not region.holds(ends[1]):
+        region = region.parent.box
+    first, last = np.flatnonzero(chosen)[[0, -1]]
+    inside = [(text, region.content or first <= i <= last or not linked) for i, (text, _, e, linked) in enumerate(lines) if region.holds(e)]
+    return "\n\n".join(text for text, kept in inside if kept)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -4,6 +4,7 @@ All texts are made up for the tests.
 """
 
 import hashlib
+import time
 import random
 
 import numpy as np
@@ -48,6 +49,38 @@ def test_link_lists_in_plain_elements_are_left_out():
     assert html_text.main_text(html) == f"Title\n\n{prose}\n\nShort."
 
 
+PROSE = "A paragraph of the article, with a comma and some more words in it."
+
+
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div>", "</div>")])
+def test_headings_and_paragraphs_stay_whatever_their_name(start, end):
+    parts = ['<h2 id="related-work">Related work</h2>', '<h2 id="search">Search</h2>', '<p class="notice-period">Notice is a month.</p>']
+    body = start + "".join(f"{part}<p>{PROSE}</p>" for part in parts) + end
+    assert html_text.main_text(PAGE % body) == "\n\n".join(f"{x}\n\n{PROSE}" for x in ("Related work", "Search", "Notice is a month."))
+
+
+def test_text_around_and_between_articles_is_kept():
+    body = f"<h1>Title</h1><article><p>{PROSE}</p></article><article><h2>Second</h2><p>{PROSE}</p></article>"
+    assert html_text.main_text(PAGE % body) == f"Title\n\n{PROSE}\n\nSecond\n\n{PROSE}"
+
+
+def test_a_list_of_sources_within_the_text_is_kept():
+    sources = "".join(f'<li><a href="/{i}">Source {i}</a></li>' for i in range(4))
+    html = f"<div><p>{PROSE}</p><ul>{sources}</ul><p>{PROSE}</p></div>"
+    assert html_text.main_text(html) == "\n\n".join([PROSE, *(f"Source {i}" for i in range(4)), PROSE])
+
+
+@pytest.mark.parametrize("unit", ["<div><p>Some text ", "<span><h2>Some text</b>", "<font>Some text<li></i>", "<ul><li><b>Some text</p>"])
+def test_unclosed_tags_take_time_in_proportion(unit):
+    start = time.process_time()
+    assert html_text.main_text(unit * (2_000_000 // len(unit))).count("Some text") == 2_000_000 // len(unit)
+    assert time.process_time() - start < 20  # a search through all open tags would take far longer
+
+
+def test_no_pages_give_no_rows(spark):
+    assert html_text.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 @pytest.mark.parametrize("html", [None, "", "<p", "<nav>x</nav>", "<script>var a = '<p>';</script>", "</div></p>"])
 def test_pages_without_content_are_empty(html):
     assert html_text.main_text(html) in ("", "<p")
