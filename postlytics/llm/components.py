@@ -1,8 +1,7 @@
 """Connected components of a link table, by alternating star contractions.
 
 Each pass replaces links by links to the smallest known neighbour, using only
-grouped minima and joins, so a node with very many links is no burden for any
-single task.  Every pass is written to the shared folder and read back: plans
+grouped minima and joins, and the links of one node are spread over many tasks.  Every pass is written to the shared folder and read back: plans
 stay short and a lost executor re-reads files.
 """
 
@@ -14,16 +13,27 @@ from pyspark.sql import functions as F
 from postlytics.session import new_run_folder
 from postlytics.sources.sinks import write_table
 
+PARTS = 256
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` with ``least``, the smallest ``low`` that their ``high`` has.
+
+    The links of a node are dealt over many tasks, each of which learns the one minimum.
+    """
+    dealt = links.withColumn("part", F.pmod(F.xxhash64("low"), F.lit(PARTS)))
+    parts = dealt.groupBy("high", "part").agg(F.min("low").alias("least"))
+    whole = parts.groupBy("high").agg(F.min("least").alias("least"))
+    return dealt.join(parts.drop("least").join(whole, "high"), ["high", "part"]).drop("part")
+
 
 def _star_pass(links: DataFrame) -> DataFrame:
     """One large-star and one small-star contraction of links ``high > low``."""
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    smallest = both.groupBy("high").agg(F.min("low").alias("least"))
-    smallest = smallest.select("high", F.least("high", "least").alias("least"))
-    large = both.where("low > high").join(smallest, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    least = large.groupBy("high").agg(F.min("low").alias("least"))
-    small = large.join(least, "high").where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    return small.unionByName(least.withColumnRenamed("least", "low")).distinct()
+    large = _with_least(both).where("low > high").select(F.col("low").alias("high"), F.least("high", "least").alias("low"))
+    small = _with_least(large)
+    ends = small.where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return ends.unionByName(small.select("high", F.col("least").alias("low"))).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

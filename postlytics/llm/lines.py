@@ -38,8 +38,6 @@ MAX_EDITS = 2  # from LONG_WORDS words on; one below
 CROWD = 50  # lines that share a segment beyond which most are compared with the earliest only
 TASKS = 16  # over which such lines are dealt
 
-BY_WORDS = f"size(split(line, ' ')) >= {MIN_WORDS}"
-UNITS = f"if({BY_WORDS}, split(line, ' '), split(line, ''))"
 # The parity of how many units have each of 64 hashes; an edit changes at most two bits.
 BALANCE = "aggregate(units, 0L, (held, unit) -> held ^ shiftleft(1L, cast(xxhash64(unit) & 63 as int)))"
 
@@ -64,13 +62,13 @@ def _segments(edits: int) -> tuple[str, str]:
 
 
 def _keys() -> tuple[str, str]:
-    """SQL: a line's entries in the index, and the keys it looks up."""
+    """SQL: a line's entries in the index, and the keys it looks up besides."""
     (one, more_one), (two, more_two) = _segments(1), _segments(MAX_EDITS)
     long = f"by_words and n >= {LONG_WORDS}"
     # Lines just below the bound may have a partner above it.
     both = f"by_words and n between {LONG_WORDS - MAX_EDITS} and {LONG_WORDS - 1}"
     own = f"case when {long} then {two} when {both} then concat({one}, {two}) else {one} end"
-    return own, f"if({long}, concat({two}, {more_two}), concat({one}, {more_one}))"
+    return own, f"if({long}, {more_two}, {more_one})"
 
 
 def _limit(a: str, b: str) -> str:
@@ -105,37 +103,37 @@ def placed_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _with_units(placed: DataFrame) -> DataFrame:
     """``placed`` with ``by_words``, ``units`` and their number ``n``."""
-    return placed.withColumns({"by_words": F.expr(BY_WORDS), "units": F.expr(UNITS)}).withColumn("n", F.size("units"))
+    worded = placed.withColumn("words", F.split("line", " ")).withColumn("by_words", F.size("words") >= MIN_WORDS)
+    return worded.withColumn("units", F.when(F.col("by_words"), F.col("words")).otherwise(F.split("line", ""))).withColumn("n", F.size("units"))
 
 
 def _distinct_lines(placed: DataFrame) -> DataFrame:
-    """``(h, g, first, copies, n, by_words, balance, own, probes)``: each line once, without its text.
+    """``(h, g, first, copies, own, probes)``: each line once, without its text.
 
     Lines shorter than ``MIN_CHARS`` have no keys.
     """
     own, probes = _keys()
-    keys = {"balance": BALANCE, "own": f"if(long_enough, {own}, null)", "probes": f"if(long_enough, {probes}, null)"}
+    keys = {"own": f"if(long_enough, {own}, null)", "probes": f"if(long_enough, {probes}, null)"}
     lines = _with_units(placed.withColumn("long_enough", F.length("line") >= MIN_CHARS))
-    lines = lines.select("doc", "pos", "h", "g", "n", "by_words", *[F.expr(e).alias(c) for c, e in keys.items()])
-    same = [F.any_value(c).alias(c) for c in ("n", "by_words", *keys)]
+    lines = lines.select("doc", "pos", "h", "g", *[F.expr(e).alias(c) for c, e in keys.items()])
+    same = [F.any_value(c).alias(c) for c in keys]
     return lines.groupBy("h", "g").agg(F.min(F.struct("doc", "pos")).alias("first"), F.count("*").alias("copies"), *same)
 
 
 def near_lines(keyed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
     """Ids of lines that have an earlier near-equal one.
 
-    ``keyed`` has ``id, n, by_words, balance, own, probes``; ``texts_of`` gives
+    ``keyed`` has ``id, own, probes``; ``texts_of`` gives
     ``(id, first, by_words, units)`` for a table of ids.
     """
-    index = keyed.select("id", "n", "balance", F.explode("own").alias("key"))
+    index = keyed.select("id", F.explode("own").alias("key"))
     crowds = index.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > CROWD)
     crowds = broadcast_if_small(write_table(crowds.select("key"), f"{folder}/crowds"))
-    sought = keyed.select(F.col("id").alias("other"), F.col("n").alias("m"), "by_words", F.col("balance").alias("other_balance"), F.explode("probes").alias("key"))
-    plausible = (F.col("id") != F.col("other")) & F.expr(f"bit_count(balance ^ other_balance) <= 2 * {_limit('n', 'm')}")
+    sought = keyed.select(F.col("id").alias("other"), F.explode(F.concat("own", "probes")).alias("key"))
     pair = [F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")]
 
     met = index.join(crowds, "key", "left_anti").join(sought.join(crowds, "key", "left_anti"), "key")
-    pairs = write_table(met.where(plausible).select(*pair).distinct(), f"{folder}/pairs")
+    pairs = write_table(met.where("id <> other").select(*pair).distinct(), f"{folder}/pairs")
     crowded, seeking = (write_table(x.join(crowds, "key"), f"{folder}/{name}") for x, name in ((index, "crowded"), (sought, "seeking")))
 
     ids = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id")))
@@ -151,9 +149,13 @@ def near_lines(keyed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], fol
     firsts = crowded.join(texts.select("id", "first"), "id").groupBy("key").agg(F.min(F.struct("first", "id"))["id"].alias("id"))
     known = write_table(later_ones(seeking.join(broadcast_if_small(firsts), "key").where("id <> other").select(*pair).distinct()), f"{folder}/known")
     # Lines known to have an earlier partner still count as one, but need no other.
+    open_ones = seeking.join(broadcast_if_small(known), seeking["other"] == known["id"], "left_anti")
+    balance = texts.select("id", "by_words", F.size("units").alias("n"), F.expr(BALANCE).alias("balance"))
+    other = balance.select(F.col("id").alias("other"), F.col("n").alias("m"), F.col("balance").alias("other_balance"))
     tasks = F.explode(F.sequence(F.lit(0), F.lit(TASKS - 1)))
-    open_ones = seeking.join(broadcast_if_small(known), seeking["other"] == known["id"], "left_anti").withColumn("task", F.pmod("other", F.lit(TASKS)).cast("int"))
-    met = crowded.withColumn("task", tasks).join(open_ones, ["key", "task"]).where(plausible)
+    left = crowded.join(balance, "id").withColumn("task", tasks)
+    right = open_ones.join(other, "other").withColumn("task", F.pmod("other", F.lit(TASKS)).cast("int"))
+    met = left.join(right, ["key", "task"]).where(f"id <> other and bit_count(balance ^ other_balance) <= 2 * {_limit('n', 'm')}")
     rest = write_table(met.select(*pair).distinct(), f"{folder}/rest")
     return known.unionByName(later_ones(pairs.unionByName(rest))).distinct()
 

@@ -50,7 +50,7 @@ def occurrences(docs: DataFrame) -> DataFrame:
             for lang, same in batch.groupby("lang"):
                 for _, texts in portions(same["text"]):
                     joined = BREAK.join(texts).translate(_PLAIN).replace(BREAK, b" . ")
-                    tokens = [BREAK, *filter(None, joined.split(b" "))]
+                    tokens = [BREAK, *joined.split()]
                     codes, words = word_codes(tokens)
                     yield pd.DataFrame({"lang": [lang], "words": [[w.decode() for w in words]], "codes": [codes.astype(np.int32)]})
 
@@ -117,18 +117,21 @@ def _neighbours(hashes: np.ndarray, codes: np.ndarray, size: int, marks: np.ndar
 def pair_filter(relation: DataFrame, words: DataFrame, min_count: int = MIN_COUNT, bits: int = FILTER_BITS) -> np.ndarray:
     """A bit map of the pairs of words that can be frequent.
 
-    Most pairs are rare, so they are first counted by a hash alone.
+    Most pairs are rare, so they are first counted by a hash alone.  It has many more
+    values than the relation has words and no more bits than that takes.
     """
+    total = words.agg(F.sum("n")).first()[0] or 0
+    values = np.uint64(16 << int(total).bit_length())
     marks = relation.sparkSession.sparkContext.broadcast(frequent_filter(words, 1, bits))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in _blocks(batches):
             hashes = _hashes(lang, words)[codes]
-            pairs, n = np.unique(_joined(hashes, 2)[_neighbours(hashes, codes, 2, marks.value)], return_counts=True)
+            pairs, n = np.unique(_joined(hashes, 2)[_neighbours(hashes, codes, 2, marks.value)] % values, return_counts=True)
             yield pa.RecordBatch.from_pydict({"hash": pairs.view(np.int64), "n": n.astype(np.int64)})
 
     counted = relation.mapInArrow(join, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return _bit_map(counted.where(F.col("n") >= min_count), bits)
+    return _bit_map(counted.where(F.col("n") >= min_count), min(bits, int(values)))
 
 
 def count_phrases(relation: DataFrame, size: int, shorter: np.ndarray, same: np.ndarray | None = None, min_count: int = MIN_COUNT) -> DataFrame:
