@@ -33,9 +33,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per use of a document in the mix, with its text."""
+    """One row per use of a document in the mix, with its text.
+
+    The columns of the mix replace those of the same name that the documents have.
+    """
     mix = mixing.mix_sources(docs).drop("source")
-    return docs.join(mix, "doc_id")
+    return docs.drop(*[c for c in mix.columns if c != "doc_id"]).join(mix, "doc_id")
 
 
 STAGES = [
