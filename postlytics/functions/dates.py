@@ -27,15 +27,19 @@ def utc_day_of_epoch_ms(ms: Column) -> Column:
     return F.date_from_unix_date(F.floor(ms / F.lit(_MS_PER_DAY)).cast("int"))
 
 
-def day_from_created_at(created_at: Column) -> Column:
-    """UTC day of a creation time such as ``Fri Apr 03 08:01:03 +0000 2020``.
+def created_ms(created_at: Column) -> Column:
+    """Epoch milliseconds of a creation time such as ``Fri Apr 03 08:01:03 +0000 2020``.
 
     The weekday is cut off unchecked; null when the rest does not parse.
     """
     instant = F.try_to_timestamp(F.substring(created_at, 5, 1 << 20), F.lit(CREATED_AT_FORMAT))
     shaped = created_at.rlike(r"\A[A-Za-z]{3} ")
-    ms = F.unix_millis(instant)
-    return F.when(shaped, utc_day_of_epoch_ms(ms))
+    return F.when(shaped, F.unix_millis(instant))
+
+
+def day_from_created_at(created_at: Column) -> Column:
+    """UTC day of a creation time; null when it does not parse."""
+    return utc_day_of_epoch_ms(created_ms(created_at))
 
 
 def epoch_ms(timestamp_ms: Column) -> Column:
@@ -59,3 +63,8 @@ def day_label(day: Column) -> Column:
 def day_from_label(label: Column) -> Column:
     """Date named by a well-formed label such as ``Apr 03, 2020``, else null."""
     return F.when(label.rlike(DAY_LABEL_SHAPE), F.try_to_date(label, DAY_LABEL_FORMAT))
+
+
+def created_instant(created_at: Column, timestamp_ms: Column) -> Column:
+    """The instant that gives a post its day: its creation time, else its epoch milliseconds."""
+    return F.timestamp_millis(F.coalesce(created_ms(created_at), epoch_ms(timestamp_ms)))

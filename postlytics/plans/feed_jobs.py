@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.operators import counters, posts, quality, reports, trends
+from postlytics.functions.dates import created_instant
+from postlytics.operators import counters, posts, quality, reports, search, sessions, trends
 from postlytics.plans import inputs
 from postlytics.schemas import POSTS_SCHEMA
 from postlytics.session import new_run_folder
@@ -228,6 +229,25 @@ def hashtag_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.hashtag_day_counts(accepted)
 
 
+SEARCHES = ("hospital beds shortage", "vaccine trial", "donate masks gloves")
+
+
+def post_search(spark: SparkSession, data_dir: str, searches: tuple[str, ...] = SEARCHES) -> DataFrame:
+    """Index all posts by word, then answer searches of several words from the index, best match first."""
+    path = f"{new_run_folder(spark, 'post-search')}/posts_by_word"
+    search.write_index(search.posts_by_word(_clean_words(spark, data_dir)), "word", path, "post_id")
+    indexed = spark.read.schema("post_id long").parquet(path).select("post_id").distinct().count()
+    return search.search_posts(spark, path, indexed, searches)
+
+
+def account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's posts grouped into bursts of activity; automated accounts hardly pause."""
+    accepted = posts.classify_records(inputs.feed(spark, data_dir)).where(F.col("reason").isNull())
+    instant = created_instant(F.col("created_at"), F.col("timestamp_ms"))
+    rows = accepted.where("post_id is not null and account is not null").select("account", "post_id", instant.alias("instant"))
+    return sessions.account_sessions(write_table(rows, new_run_folder(spark, "sessions")))
+
+
 # Reference SQL (DuckDB dialect) for ``feed_copies``, over ``post_feed``
 # registered as a view; the tests compare it with the Spark job.
 FEED_COPIES_SQL = """

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.operators import reports, stored
+from postlytics.operators import reports, search, stored
 from postlytics.plans import inputs
 from postlytics.session import new_run_folder
 from postlytics.sources.sinks import export_json, write_table
@@ -148,6 +148,16 @@ def words_for_country_by_count(spark: SparkSession, data_dir: str, country: str
     return reports.words_for_country(docs, inputs.countries(spark, data_dir), country, order=reports.BY_COUNT)
 
 
+def word_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most used stored words for every beginning of a word, written so that one beginning
+    can be read alone (``operators.search.look_up``).
+    """
+    path = f"{new_run_folder(spark, 'completions')}/prefixes"
+    suggestions = search.completions(stored.fold_word_totals(_docs(spark, data_dir, WORD_TOTALS)))
+    search.write_index(suggestions, "prefix", path, "rank")
+    return spark.read.schema(search.COMPLETIONS).parquet(path).drop("folder")
+
+
 # Reference SQL (DuckDB dialect) stating what each job above returns, over
 # the stored collections and the country list registered as views by name.
 # The tests run it beside the Spark jobs and compare the rows.
@@ -250,6 +260,14 @@ FROM (SELECT word, CAST(SUM(count) AS BIGINT) AS count FROM word_totals GROUP BY
 ORDER BY rank LIMIT 100
 """
 
+WORD_COMPLETIONS_SQL = """
+SELECT prefix, CAST(rank AS INTEGER) AS rank, word, count FROM (
+  SELECT prefix, word, count, row_number() OVER (PARTITION BY prefix ORDER BY count DESC, word) AS rank
+  FROM (SELECT word, count, unnest(list_transform(range(1, length(word) + 1), lambda n: substring(word, 1, n))) AS prefix
+        FROM (SELECT word, CAST(SUM(count) AS BIGINT) AS count FROM word_totals GROUP BY word))
+) WHERE rank <= 10
+"""
+
 KEYWORD_MENTIONS_SQL = """
 SELECT country, CAST(SUM(count) AS BIGINT) AS count_per_country FROM country_word_totals
 WHERE word IN ('donated', 'donate', 'donation', 'contribute')

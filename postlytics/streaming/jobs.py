@@ -20,7 +20,7 @@ from postlytics.session import new_run_folder
 from postlytics.sources.feed import raw_stream_view, read_post_stream as subscribe
 from postlytics.sources.relay import read_relay_stream
 from postlytics.sources.sinks import publish_stream
-from postlytics.streaming import ingest, running
+from postlytics.streaming import closing, ingest, once, running
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -66,6 +66,26 @@ def ingest_post_stream(spark: SparkSession, data_dir: str, root: str | None = No
     return ingest.read_counters(spark, root)
 
 
+def posts_counted_once(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The ingest job's four counters with every post counted once, however often it arrives.  ``root`` as there."""
+    root = root or new_run_folder(spark, "counted-once")
+    query = once.start_counting_once(
+        _feed_stream(spark, data_dir), root, inputs.country_lookup(spark, data_dir), inputs.stop_words(spark, data_dir)
+    )
+    run_until_caught_up(query)
+    return ingest.read_counters(spark, root).where(F.col("count") > 0)
+
+
+def closed_day_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each country's daily count as published when the day closed, and the records that came later.  ``root`` as there."""
+    root = root or new_run_folder(spark, "closed-days")
+    query = closing.start_closing_days(
+        _feed_stream(spark, data_dir), root, inputs.country_lookup(spark, data_dir), inputs.stop_words(spark, data_dir)
+    )
+    run_until_caught_up(query)
+    return closing.read_closed_days(spark, root)
+
+
 def reports_from_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the stream job, then answer every report from the counters it keeps.  ``root`` as there."""
     root = root or new_run_folder(spark, "ingest")

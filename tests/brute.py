@@ -41,13 +41,14 @@ def parse(payload):
     user = doc.get("user")
     if user is not None and not isinstance(user, dict):
         return True, None
-    ident = doc.get("id")
+    ident, account = doc.get("id"), (user or {}).get("id")
     return False, {
         "post_id": ident if isinstance(ident, int) else None,
         "created_at": doc.get("created_at"),
         "timestamp_ms": doc.get("timestamp_ms"),
         "text": doc.get("text"),
         "location": (user or {}).get("location"),
+        "account": account if isinstance(account, int) else None,
     }
 
 
@@ -105,7 +106,7 @@ class Feed:
                 continue
             payload = decode(r["value"])
             corrupt, f = parse(payload)
-            rec = {"partition": r["partition"], "offset": r["offset"], "payload": payload, "corrupt": corrupt, "f": f}
+            rec = {"partition": r["partition"], "offset": r["offset"], "timestamp": r["timestamp"], "payload": payload, "corrupt": corrupt, "f": f}
             if corrupt:
                 rec["reason"] = "bad_json"
             else:

@@ -26,6 +26,7 @@ CASES = {
     "countries_for_day": stored_jobs.COUNTRIES_FOR_DAY_SQL,
     "posts_for_country_day": stored_jobs.POSTS_FOR_COUNTRY_DAY_SQL,
     "top_words": stored_jobs.TOP_WORDS_SQL,
+    "word_completions": stored_jobs.WORD_COMPLETIONS_SQL,
     "keyword_mentions": stored_jobs.KEYWORD_MENTIONS_SQL,
     "keyword_mentions_for_country": stored_jobs.KEYWORD_MENTIONS_FOR_COUNTRY_SQL,
     "words_per_country": stored_jobs.WORDS_PER_COUNTRY_SQL,
