@@ -42,33 +42,40 @@ TASKS = 16  # over which such lines are dealt
 BALANCE = "aggregate(units, 0L, (held, unit) -> held ^ shiftleft(1L, cast(xxhash64(unit) & 63 as int)))"
 
 
-def _segments(edits: int) -> tuple[str, str]:
-    """SQL arrays of keys: a line's own segments, and where else a longer line finds them.
+# The hash of a segment: ``at`` gives the edits allowed, how many units shorter the line
+# sought is, the segment's number in it and by how many units it may have moved.  A line is
+# cut as evenly as possible, shorter segments first.
+_LENGTH, _PARTS = "(n - at.less)", "(at.edits + 1)"
+_LONGER_ONES = f"greatest(0, at.part - ({_PARTS} - {_LENGTH} % {_PARTS}))"
+_SIZE = f"int({_LENGTH} div {_PARTS} + if(at.part >= {_PARTS} - {_LENGTH} % {_PARTS}, 1, 0))"
+SEGMENT = f"xxhash64(by_words, at.edits, {_LENGTH}, at.part, slice(units, int(1 + at.part * ({_LENGTH} div {_PARTS}) + {_LONGER_ONES} + at.moved), {_SIZE}))"
 
-    A line of ``n`` units is cut as evenly as possible, shorter segments first.
-    """
-    parts = edits + 1
+
+def _segments(edits: int) -> tuple[list[str], list[str]]:
+    """Places of a line's own segments, and where else it looks for those of others."""
     own, probes = [], []
-    for less in range(parts):
-        n = f"(n - {less})"
-        for i in range(parts):
-            size = f"({n} div {parts} + if({i} >= {parts} - {n} % {parts}, 1, 0))"
-            start = f"(1 + {i} * ({n} div {parts}) + greatest(0, {i} - ({parts} - {n} % {parts})))"
-            low, high = max(-i, less - (edits - i)), min(i, less + (edits - i))
-            for shift in range(low, high + 1):
-                key = f"xxhash64(by_words, {edits}, {n}, {i}, slice(units, {start} + {shift}, {size}))"
-                (own if less == shift == 0 else probes).append(key)
-    return f"array({', '.join(own)})", f"array({', '.join(probes)})"
+    for less in range(edits + 1):
+        for part in range(edits + 1):
+            low, high = max(-part, less - (edits - part)), min(part, less + (edits - part))
+            for moved in range(low, high + 1):
+                place = f"named_struct('edits', {edits}, 'less', {less}, 'part', {part}, 'moved', {moved})"
+                (own if less == moved == 0 else probes).append(place)
+    return own, probes
 
 
 def _keys() -> tuple[str, str]:
-    """SQL: a line's entries in the index, and the keys it looks up besides."""
+    """SQL: a line's entries in the index, and the keys it looks up besides.
+
+    One small expression for all segments: written out, they are more than the JVM compiles.
+    """
     (one, more_one), (two, more_two) = _segments(1), _segments(MAX_EDITS)
+    array = "array({})".format
     long = f"by_words and n >= {LONG_WORDS}"
     # Lines just below the bound may have a partner above it.
-    both = f"by_words and n between {LONG_WORDS - MAX_EDITS} and {LONG_WORDS - 1}"
-    own = f"case when {long} then {two} when {both} then concat({one}, {two}) else {one} end"
-    return own, f"if({long}, {more_two}, {more_one})"
+    both = f"by_words and n >= {LONG_WORDS - MAX_EDITS}"
+    own = f"case when {long} then {array(', '.join(two))} when {both} then {array(', '.join(one + two))} else {array(', '.join(one))} end"
+    more = f"if({long}, {array(', '.join(more_two))}, {array(', '.join(more_one))})"
+    return f"transform({own}, at -> {SEGMENT})", f"transform({more}, at -> {SEGMENT})"
 
 
 def _limit(a: str, b: str) -> str:
