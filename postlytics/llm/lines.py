@@ -145,19 +145,21 @@ def near_lines(keyed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], fol
 
     ids = pairs.select("id").unionByName(pairs.select(F.col("other").alias("id")))
     ids = ids.unionByName(crowded.select("id")).unionByName(seeking.select(F.col("other").alias("id")))
-    texts = write_table(texts_of(ids.distinct()), f"{folder}/texts")
+    texts = write_table(texts_of(ids.distinct()).withColumn("balance", F.expr(BALANCE)), f"{folder}/texts")
 
     def later_ones(pairs: DataFrame) -> DataFrame:
-        a = texts.select("id", "by_words", F.col("first").alias("first_a"), F.col("units").alias("a"))
-        b = texts.select(F.col("id").alias("other"), F.col("first").alias("first_b"), F.col("units").alias("b"))
-        near = pairs.join(a, "id").join(b, "other").where(F.expr(within_edits("a", "b", _limit("size(a)", "size(b)"))))
+        a = texts.select("id", "by_words", "balance", F.col("first").alias("first_a"), F.col("units").alias("a"))
+        b = texts.select(F.col("id").alias("other"), F.col("balance").alias("other_balance"), F.col("first").alias("first_b"), F.col("units").alias("b"))
+        limit = _limit("size(a)", "size(b)")
+        plausible = f"bit_count(balance ^ other_balance) <= 2 * {limit}"
+        near = pairs.join(a, "id").join(b, "other").where(f"if({plausible}, {within_edits('a', 'b', limit)}, false)")
         return near.select(F.when(F.col("first_a") < F.col("first_b"), F.col("other")).otherwise(F.col("id")).alias("id")).distinct()
 
     firsts = crowded.join(texts.select("id", "first"), "id").groupBy("key").agg(F.min(F.struct("first", "id"))["id"].alias("id"))
     known = write_table(later_ones(seeking.join(broadcast_if_small(firsts), "key").where("id <> other").select(*pair).distinct()), f"{folder}/known")
     # Lines known to have an earlier partner still count as one, but need no other.
     open_ones = seeking.join(broadcast_if_small(known), seeking["other"] == known["id"], "left_anti")
-    balance = texts.select("id", "by_words", F.size("units").alias("n"), F.expr(BALANCE).alias("balance"))
+    balance = texts.select("id", "by_words", F.size("units").alias("n"), "balance")
     other = balance.select(F.col("id").alias("other"), F.col("n").alias("m"), F.col("balance").alias("other_balance"))
     tasks = F.explode(F.sequence(F.lit(0), F.lit(TASKS - 1)))
     left = crowded.join(balance, "id").withColumn("task", tasks)
