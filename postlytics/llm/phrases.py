@@ -14,17 +14,18 @@ is counted exactly, so results do not depend on its size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.llm.words import portions, word_codes
+from postlytics.llm.words import portions
 from postlytics.session import new_run_folder
 from postlytics.sources.sinks import write_table
 
@@ -33,33 +34,47 @@ MIN_COUNT = 30
 TOP = 2000
 INSIDE_PERCENT = 80
 FILTER_BITS = 1 << 26
+SPAN = np.uint64(1 << 22)
 BREAK = b"."
+CODEC = "zstd"
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd number whose multiples spread over all bits
 
 _PLAIN = bytes.maketrans(b",;:!?\n\v\f\r\t" + bytes(range(65, 91)), BREAK * 9 + b" " + bytes(range(97, 123)))
 
 
+def coded_words(texts: list[bytes]) -> pa.DictionaryArray:
+    """The words of some texts in order, with ``BREAK``, which has code 0, between pieces.
+
+    They stay in Arrow arrays: as Python objects they take many times the texts' memory.
+    """
+    joined = BREAK + b" " + BREAK.join(texts).translate(_PLAIN).replace(BREAK, b" . ")
+    tokens = pc.split_pattern(pa.array([joined], pa.string()), " ").values
+    return tokens.filter(pc.not_equal(tokens, "")).dictionary_encode()
+
+
 def occurrences(docs: DataFrame) -> DataFrame:
-    """``(lang, words, codes)`` from ``(lang, text)``: the words of some texts of a language in order.
+    """``(lang, words, codes, length)`` from ``(lang, text)``: the words of some texts of a language in order.
 
-    ``codes`` are places in ``words``; 0 stands between pieces.
+    ``codes`` are ``length`` places in ``words``; 0 stands between pieces.  They are
+    compressed, since Spark hands a task all its rows at once and holds them several times.
     """
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, same in batch.groupby("lang"):
-                for _, texts in portions(same["text"]):
-                    joined = BREAK.join(texts).translate(_PLAIN).replace(BREAK, b" . ")
-                    tokens = [BREAK, *joined.split()]
-                    codes, words = word_codes(tokens)
-                    yield pd.DataFrame({"lang": [lang], "words": [[w.decode() for w in words]], "codes": [codes.astype(np.int32)]})
+            for lang in pc.unique(batch.column("lang")):
+                same = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
+                for _, texts in portions(same.to_pylist()):
+                    coded = coded_words(texts)
+                    words = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+                    codes = pa.compress(coded.indices.to_numpy(), CODEC, asbytes=True)
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([lang.as_py()], pa.string()), "words": words, "codes": [codes], "length": pa.array([len(coded)], pa.int32())})
 
-    return docs.mapInPandas(split, "lang string, words array<string>, codes array<int>")
+    return docs.mapInArrow(split, "lang string, words array<string>, codes binary, length int")
 
 
-def _hashes(lang: str, words: list[str]) -> np.ndarray:
+def _hashes(lang: str, words: Iterable[str]) -> np.ndarray:
     seed = xxhash.xxh64_intdigest(lang)
-    return np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
+    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64)
 
 
 def _joined(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -98,11 +113,16 @@ def _frequent(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str], np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
     """The rows of a relation of occurrences, one in memory at a time."""
     for batch in batches:
-        for lang, words, codes in zip(*(batch.column(c) for c in ("lang", "words", "codes"))):
-            yield lang.as_py(), words.values.to_pylist(), codes.values.to_numpy().astype(np.int64)
+        for lang, words, codes, length in zip(*(batch.column(c) for c in ("lang", "words", "codes", "length"))):
+            codes = pa.decompress(codes.as_buffer(), 4 * length.as_py(), CODEC)
+            yield lang.as_py(), words.values, np.frombuffer(codes, np.int32).astype(np.int64)
+
+
+def _counts(lang: str, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"lang": pa.repeat(pa.scalar(lang, pa.string()), len(n)), "phrase": phrases, "n": n.astype(np.int64)})
 
 
 def _neighbours(hashes: np.ndarray, codes: np.ndarray, size: int, marks: np.ndarray) -> np.ndarray:
@@ -118,7 +138,8 @@ def pair_filter(relation: DataFrame, words: DataFrame, min_count: int = MIN_COUN
     """A bit map of the pairs of words that can be frequent.
 
     Most pairs are rare, so they are first counted by a hash alone.  It has many more
-    values than the relation has words and no more bits than that takes.
+    values than the relation has words and no more bits than that takes.  Hashes leave
+    a task packed by ranges of ``SPAN`` values, not as a row each.
     """
     total = words.agg(F.sum("n")).first()[0] or 0
     values = np.uint64(16 << int(total).bit_length())
@@ -126,12 +147,27 @@ def pair_filter(relation: DataFrame, words: DataFrame, min_count: int = MIN_COUN
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in _blocks(batches):
-            hashes = _hashes(lang, words)[codes]
+            hashes = _hashes(lang, words.to_pylist())[codes]
             pairs, n = np.unique(_joined(hashes, 2)[_neighbours(hashes, codes, 2, marks.value)] % values, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"hash": pairs.view(np.int64), "n": n.astype(np.int64)})
+            parts, begin = np.unique(pairs // SPAN, return_index=True)
+            ends = np.append(begin, len(pairs)) * 4
+            packed = [_binaries(x.astype(np.uint32), ends) for x in (pairs % SPAN, n)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), *packed], ["part", "pairs", "n"])
+
+    def add(key: tuple[pa.Scalar, ...], packed: pa.Table) -> pa.Table:
+        pairs, n = (np.frombuffer(b"".join(packed[c].to_pylist()), np.uint32) for c in ("pairs", "n"))
+        order = np.argsort(pairs)
+        pairs, begin = np.unique(pairs[order], return_index=True)
+        often = np.add.reduceat(n[order].astype(np.int64), begin) >= min_count
+        return pa.table({"hash": key[0].as_py() * int(SPAN) + pairs[often].astype(np.int64)})
+
+    packed = relation.mapInArrow(join, "part long, pairs binary, n binary")
+    return _bit_map(packed.groupBy("part").applyInArrow(add, "hash long"), min(bits, int(values)))
+
 
-    counted = relation.mapInArrow(join, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    return _bit_map(counted.where(F.col("n") >= min_count), min(bits, int(values)))
+def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``values`` cut into binaries at the byte offsets ``ends``."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
 
 
 def count_phrases(relation: DataFrame, size: int, shorter: np.ndarray, same: np.ndarray | None = None, min_count: int = MIN_COUNT) -> DataFrame:
@@ -144,7 +180,7 @@ def count_phrases(relation: DataFrame, size: int, shorter: np.ndarray, same: np.
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shorter, same = marks.value
         for lang, words, codes in _blocks(batches):
-            hashes = _hashes(lang, words)[codes]
+            hashes = _hashes(lang, words.to_pylist())[codes]
             at = _neighbours(hashes, codes, size, shorter)
             if same is not None:
                 at = at[_frequent(_joined(hashes, size)[at], same)]
@@ -152,9 +188,8 @@ def count_phrases(relation: DataFrame, size: int, shorter: np.ndarray, same: np.
             for i in range(1, size):
                 name = pd.factorize(name * len(words) + codes[at + i])[0]
             _, first, n = np.unique(name, return_index=True, return_counts=True)
-            parts = [codes[at[first] + i].tolist() for i in range(size)]
-            phrases = [" ".join([words[c] for c in row]) for row in zip(*parts)]
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "phrase": pa.array(phrases, pa.string()), "n": n.astype(np.int64)})
+            phrases = pc.binary_join_element_wise(*(words.take(pa.array(codes[at[first] + i])) for i in range(size)), " ")
+            yield _counts(lang, phrases, n)
 
     counted = relation.mapInArrow(join, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
@@ -166,7 +201,7 @@ def count_words(relation: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in _blocks(batches):
             n = np.bincount(codes, minlength=len(words))[1:]
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "phrase": pa.array(words[1:], pa.string()), "n": n.astype(np.int64)})
+            yield _counts(lang, words[1:], n)
 
     counted = relation.mapInArrow(count, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -110,6 +111,18 @@ def test_collocations_match_a_plain_count(spark, bits):
     assert got == plain_collocations(zip(langs, texts), 8, 150)
 
 
+def test_words_of_a_portion_take_little_more_memory_than_its_text():
+    text = " ".join(f"w{i % 5000}," if i % 9 == 0 else f"w{i % 5000}" for i in range(400_000)).encode()
+    tracemalloc.start()
+    try:
+        coded = phrases.coded_words([text, b"Last one"])
+        peak = tracemalloc.get_traced_memory()[1] + coded.nbytes
+    finally:
+        tracemalloc.stop()
+    assert coded.slice(0, 5).to_pylist() == [".", "w0", ".", "w1", "w2"] and coded.slice(len(coded) - 3).to_pylist() == [".", "last", "one"]
+    assert peak < 6 * len(text)
+
+
 def test_counts_behind_the_quality_rules(spark, repeating_texts):
     texts = [*repeating_texts, "é #a\n\n é #a\né #a\n \n|", "w1 w2 w3 w4 w5 w6 w7 w8 w9 " * 2 + "x", "a\x1cb c\x85d"]
     got = {r.doc_id: r for r in outliers.apply_quality_rules(docs(spark, texts)).collect()}
