@@ -4,66 +4,78 @@ The broker may deliver a record again, and a post may be published again much la
 The stream's state holds, for every post, the record it counts by: the one that
 arrived first.  Only new posts change the counters.  Should an earlier record of a
 known post turn up after all, what was counted is taken back and counted anew.
+
+The state is a plain minimum per post, which Spark keeps without Python.  What each
+micro-batch counted is written to ``<root>/counted``; only what has to be taken back is
+looked up there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postlytics.operators import counters, posts
-from postlytics.streaming.ingest import EVERY_TWO_SECONDS, write_counter_rows
+from postlytics.sources.sinks import read_batches, write_batch
+from postlytics.streaming.ingest import COUNTER_SCHEMAS, EVERY_TWO_SECONDS, write_counter_rows
 
-POST = "at long, partition int, offset long, post_id long, day date, country string, words string"
-ORDER = ["at", "partition", "offset"]
+COUNTED = "post string, known boolean, day date, country string, words string"
 
 
-def count_changes(clean: DataFrame) -> DataFrame:
-    """What clean records change: posts to add (``sign`` 1) and to take back (-1).
+def first_records(clean: DataFrame) -> DataFrame:
+    """The posts that a micro-batch of clean records adds or changes, by their first record.
 
-    A record without a post id is a post of its own, and its copies are the same post.
+    ``known`` tells that an earlier batch had the post.  A record without a post id is a
+    post of its own, and its copies are the same post.
     """
     post = F.when(F.col("post_id").isNotNull(), F.concat(F.lit("post "), F.col("post_id")))
     record = F.concat_ws(" ", F.lit("record"), "partition", "offset")
-    # Words are plain letters, so that a space can part them; state keeps simple types only.
-    rows = clean.select(
-        F.coalesce(post, record).alias("post"), F.unix_micros("timestamp").alias("at"), "partition", "offset", "post_id", "day", "country",
-        F.array_join("words", " ").alias("words"),
-    )
-
-    def first_record(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first = None
-        for batch in batches:
-            for row in batch[[f.split(" ")[0] for f in POST.split(", ")]].astype(object).itertuples(index=False, name=None):
-                first = row if first is None or row[:3] < first[:3] else first
-        known = state.get if state.exists else None
-        first = tuple(None if pd.isna(x) else x for x in first)
-        if known is None or first[:3] < tuple(known)[:3]:
-            state.update(first)
-            changes = [(*first, 1)] + ([(*known, -1)] if known is not None else [])
-            yield pd.DataFrame(changes, columns=[f.split(" ")[0] for f in POST.split(", ")] + ["sign"], dtype=object)
-
-    return rows.groupBy("post").applyInPandasWithState(first_record, f"{POST}, sign int", POST, "update", GroupStateTimeout.NoTimeout)
-
-
-def counter_changes(changes: DataFrame) -> DataFrame:
-    """The four counters' rows, stacked, from a batch of ``count_changes``."""
+    # Within a stream this is the start of the micro-batch, also when that is run again.
+    now = F.current_timestamp()
+    # Words are plain letters, so that a space can part them, which keeps the state small.
+    first = F.struct("timestamp", "partition", "offset", "taken", "day", "country", F.array_join("words", " ").alias("words"))
+    rows = clean.withColumn("taken", now).groupBy(F.coalesce(post, record).alias("post"))
+    kept = rows.agg(F.min(first).alias("first"), F.min("taken").alias("since"), F.max("taken").alias("until"))
+    changed = kept.where(F.col("first.taken") == now)
+    return changed.select("post", (F.col("since") != F.col("until")).alias("known"), "first.day", "first.country", "first.words")
+
+
+def count_changes(counted: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """``counted`` with ``sign`` 1, and with -1 what earlier batches in ``table`` counted for the same posts."""
+    changes = counted.withColumn("sign", F.lit(1))
+    known = counted.where("known").select("post")
+    if known.isEmpty():
+        return changes
+    earlier = read_batches(counted.sparkSession, table, COUNTED, upto=batch_id - 1).join(known, "post")
+    last = earlier.groupBy("post").agg(F.max(F.struct("batch_id", "known", "day", "country", "words")).alias("last"))
+    return changes.unionByName(last.select("post", "last.known", "last.day", "last.country", "last.words", F.lit(-1).alias("sign")))
+
+
+def write_changes(changes: DataFrame, root: str, batch_id: int) -> None:
+    """Write the four counters' rows for one batch of ``count_changes``."""
     words = F.when(F.col("words") == "", F.array().cast("array<string>")).otherwise(F.split("words", " "))
     changes = changes.withColumn("words", words)
+    total = F.sum("sign").alias("count")
+    exploded = changes.select("country", "sign", F.explode("words").alias("word"))
+    path = write_batch(exploded.groupBy("country", "word").agg(total), f"{root}/words_by_country", batch_id)
+    word, country_word = counters.split_words_by_country(changes.sparkSession.read.schema(COUNTER_SCHEMAS["country_word"]).parquet(path))
+    country_day = counters.located_posts(changes).groupBy("country", "day").agg(total)
+    country = country_day.groupBy("country").agg(F.sum("count").alias("count"))
+    write_counter_rows(counters.stack_counters(country, country_day, word, country_word, with_first_seen=True), root, batch_id)
+
+
+def write_batches(firsts: DataFrame, root: str, checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the counters by a stream of ``first_records``."""
 
-    def summed(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum("sign").alias("count"))
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        path = write_batch(batch, f"{root}/counted", batch_id)
+        counted = batch.sparkSession.read.schema(COUNTED).parquet(path)
+        write_changes(count_changes(counted, f"{root}/counted", batch_id), root, batch_id)
 
-    located = counters.located_posts(changes)
-    exploded = changes.select("country", "sign", F.posexplode_outer("words").alias("pos", "word")).where(F.col("word").isNotNull())
-    return counters.stack_counters(
-        summed(located, "country"), summed(located, "country", "day"), summed(exploded, "word"),
-        summed(exploded.where(F.col("country").isNotNull()), "country", "word"), with_first_seen=True,
+    return (
+        firsts.writeStream.outputMode("update").foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint or f"{root}/_checkpoint").trigger(**(trigger or EVERY_TWO_SECONDS)).start()
     )
 
 
@@ -72,15 +84,4 @@ def start_counting_once(
 ) -> StreamingQuery:
     """Start the job over a stream of broker records; ``ingest.read_counters`` reads the totals."""
     clean = posts.clean_posts(records, countries, stop_words, keep=("timestamp",))
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_counter_rows(counter_changes(batch), root, batch_id)
-        finally:
-            batch.unpersist()
-
-    return (
-        count_changes(clean).writeStream.outputMode("update").foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint or f"{root}/_checkpoint").trigger(**(trigger or EVERY_TWO_SECONDS)).start()
-    )
+    return write_batches(first_records(clean), root, checkpoint, trigger)

@@ -56,6 +56,28 @@ def test_posts_count_once_across_batches_and_restarts(spark, any_dir, feed_in_or
         assert +stacked(ingest.read_counters(spark, root)) == want
 
 
+def test_an_earlier_record_that_comes_late_replaces_what_was_counted(spark):
+    """Posts made up for the test; each row is a clean record."""
+    root, folder = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="clean-")
+    schema = "timestamp timestamp, partition int, offset long, post_id long, day date, country string, words array<string>"
+    at, day = dt.datetime(2020, 4, 1, 12), dt.date(2020, 4, 1)
+    batches = [
+        [(at, 0, 5, 1, day, "Peru", ["mask", "home"]), (at, 0, 6, 2, day, None, [])],
+        [(at, 0, 5, 1, day, "Peru", ["mask", "home"]), (at, 0, 4, 1, day, "Chile", ["mask"]), (at, 0, 7, None, day, "Peru", ["home"])],
+        [(at, 0, 3, 1, day, "Peru", ["stay"]), (at, 0, 7, None, day, "Peru", ["home"]), (at, 0, 9, 1, day, "Chile", ["late"])],
+    ]
+    totals = []
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = once.first_records(spark.readStream.schema(schema).parquet(folder))
+        once.write_batches(stream, root, trigger=ALL_AT_ONCE).awaitTermination()
+        counted = ingest.read_counters(spark, root).where("counter in ('country', 'word') and count <> 0")
+        totals.append({r.country or r.word: r["count"] for r in counted.collect()})
+    assert totals == [{"Peru": 1, "mask": 1, "home": 1}, {"Chile": 1, "Peru": 1, "mask": 1, "home": 1}, {"Peru": 2, "stay": 1, "home": 1}]
+    plan = once.first_records(spark.read.schema(schema).parquet(folder))._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan  # no Python call for each post
+
+
 def test_days_are_published_when_they_close(spark, any_dir):
     feed = Feed(any_dir)
     now = max(r["timestamp"] for r in feed.records)
