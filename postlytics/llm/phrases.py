@@ -34,6 +34,7 @@ MIN_COUNT = 30
 TOP = 2000
 INSIDE_PERCENT = 80
 FILTER_BITS = 1 << 26
+PIECE_BITS = 1 << 15  # Spark builds bit maps in pieces of this size
 SPAN = np.uint64(1 << 22)
 BREAK = b"."
 CODEC = "zstd"
@@ -134,34 +135,34 @@ def _neighbours(hashes: np.ndarray, codes: np.ndarray, size: int, marks: np.ndar
     return np.flatnonzero(whole & known[:-1] & known[1:])
 
 
-def pair_filter(relation: DataFrame, words: DataFrame, min_count: int = MIN_COUNT, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit map of the pairs of words that can be frequent.
+def likely_filter(relation: DataFrame, size: int, shorter: np.ndarray, words: int, min_count: int = MIN_COUNT, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bit map of the phrases of ``size`` words that can be frequent.
 
-    Most pairs are rare, so they are first counted by a hash alone.  It has many more
-    values than the relation has words and no more bits than that takes.  Hashes leave
-    a task packed by ranges of ``SPAN`` values, not as a row each.
+    ``shorter`` is a bit map of those a word shorter.  Most phrases that it lets through
+    are rare, so they are first counted by a hash alone.  It has many more values than
+    there are ``words``, and the map has no more bits than that takes.  Hashes leave a
+    task packed by ranges of ``SPAN`` values, not as a row each.
     """
-    total = words.agg(F.sum("n")).first()[0] or 0
-    values = np.uint64(16 << int(total).bit_length())
-    marks = relation.sparkSession.sparkContext.broadcast(frequent_filter(words, 1, bits))
+    values = np.uint64(max(PIECE_BITS, 16 << words.bit_length()))
+    marks = relation.sparkSession.sparkContext.broadcast(shorter)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in _blocks(batches):
             hashes = _hashes(lang, words.to_pylist())[codes]
-            pairs, n = np.unique(_joined(hashes, 2)[_neighbours(hashes, codes, 2, marks.value)] % values, return_counts=True)
-            parts, begin = np.unique(pairs // SPAN, return_index=True)
-            ends = np.append(begin, len(pairs)) * 4
-            packed = [_binaries(x.astype(np.uint32), ends) for x in (pairs % SPAN, n)]
-            yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), *packed], ["part", "pairs", "n"])
+            found, n = np.unique(_joined(hashes, size)[_neighbours(hashes, codes, size, marks.value)] % values, return_counts=True)
+            parts, begin = np.unique(found // SPAN, return_index=True)
+            ends = np.append(begin, len(found)) * 4
+            packed = [_binaries(x.astype(np.uint32), ends) for x in (found % SPAN, n)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts.view(np.int64)), *packed], ["part", "hashes", "n"])
 
     def add(key: tuple[pa.Scalar, ...], packed: pa.Table) -> pa.Table:
-        pairs, n = (np.frombuffer(b"".join(packed[c].to_pylist()), np.uint32) for c in ("pairs", "n"))
-        order = np.argsort(pairs)
-        pairs, begin = np.unique(pairs[order], return_index=True)
+        hashes, n = (np.frombuffer(b"".join(packed[c].to_pylist()), np.uint32) for c in ("hashes", "n"))
+        order = np.argsort(hashes)
+        hashes, begin = np.unique(hashes[order], return_index=True)
         often = np.add.reduceat(n[order].astype(np.int64), begin) >= min_count
-        return pa.table({"hash": key[0].as_py() * int(SPAN) + pairs[often].astype(np.int64)})
+        return pa.table({"hash": key[0].as_py() * int(SPAN) + hashes[often].astype(np.int64)})
 
-    packed = relation.mapInArrow(join, "part long, pairs binary, n binary")
+    packed = relation.mapInArrow(join, "part long, hashes binary, n binary")
     return _bit_map(packed.groupBy("part").applyInArrow(add, "hash long"), min(bits, int(values)))
 
 
@@ -173,7 +174,8 @@ def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 def count_phrases(relation: DataFrame, size: int, shorter: np.ndarray, same: np.ndarray | None = None, min_count: int = MIN_COUNT) -> DataFrame:
     """``(lang, phrase, n)`` of the frequent phrases of ``size`` words.
 
-    ``shorter`` is a bit map of those a word shorter, ``same`` one of phrases of this size.
+    ``shorter`` is a bit map of those a word shorter, ``same`` one of those of this size
+    that can be frequent.
     """
     marks = relation.sparkSession.sparkContext.broadcast((shorter, same))
 
@@ -248,9 +250,12 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     relation = write_table(occurrences(texts), f"{folder}/occurrences")
     words = write_table(count_words(relation), f"{folder}/words")
     levels = [words.where(F.col("n") >= min_count)]
+    total = levels[0].agg(F.sum("n")).first()[0] or 0
     for size in range(2, LONGEST + 1):
-        same = pair_filter(relation, levels[0], min_count, filter_bits) if size == 2 else None
-        counted = count_phrases(relation, size, frequent_filter(levels[-1], size - 1, filter_bits), same, min_count)
+        shorter = frequent_filter(levels[-1], size - 1, filter_bits)
+        # Among the longest, few with frequent parts are rare, so a first count would not pay.
+        same = likely_filter(relation, size, shorter, total, min_count, filter_bits) if size < LONGEST else None
+        counted = count_phrases(relation, size, shorter, same, min_count)
         levels.append(write_table(counted, f"{folder}/{size}"))
     longer = reduce(DataFrame.unionByName, levels[1:])
     scored = weakest_cuts(without_fragments(longer), longer.unionByName(levels[0]))

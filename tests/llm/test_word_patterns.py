@@ -111,6 +111,20 @@ def test_collocations_match_a_plain_count(spark, bits):
     assert got == plain_collocations(zip(langs, texts), 8, 150)
 
 
+def test_rare_phrases_of_frequent_pairs_do_not_leave_a_task(spark, monkeypatch):
+    texts = ["a b", "b c", "d e f"] * 10 + ["a b c"]
+    count, left = phrases.count_phrases, {}
+
+    def watch(relation, size, shorter, same, min_count):
+        left[size] = {r.phrase for r in count(relation, size, shorter, same, 1).collect()}
+        return count(relation, size, shorter, same, min_count)
+
+    monkeypatch.setattr(phrases, "count_phrases", watch)
+    got = {r.phrase: r.a for r in phrases.collocations(docs(spark, texts), min_count=8).collect()}
+    assert got == {"a b": 11, "b c": 11, "d e f": 10}
+    assert left[3] == {"d e f"}
+
+
 def test_words_of_a_portion_take_little_more_memory_than_its_text():
     text = " ".join(f"w{i % 5000}," if i % 9 == 0 else f"w{i % 5000}" for i in range(400_000)).encode()
     tracemalloc.start()
