@@ -56,8 +56,10 @@ def coded_words(texts: list[bytes]) -> pa.DictionaryArray:
 def occurrences(docs: DataFrame) -> DataFrame:
     """``(lang, words, codes, length)`` from ``(lang, text)``: the words of some texts of a language in order.
 
-    ``codes`` are ``length`` places in ``words``; 0 stands between pieces.  They are
-    compressed, since Spark hands a task all its rows at once and holds them several times.
+    ``words`` are the distinct words in one string, since every pass over the relation
+    would pay for an array's elements one by one.  ``codes`` are ``length`` places in
+    them; 0 stands between pieces.  They are compressed, since Spark hands a task all its
+    rows at once and holds them several times.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,11 +68,11 @@ def occurrences(docs: DataFrame) -> DataFrame:
                 same = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
                 for _, texts in portions(same.to_pylist()):
                     coded = coded_words(texts)
-                    words = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+                    words = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary), " ")
                     codes = pa.compress(coded.indices.to_numpy(), CODEC, asbytes=True)
                     yield pa.RecordBatch.from_pydict({"lang": pa.array([lang.as_py()], pa.string()), "words": words, "codes": [codes], "length": pa.array([len(coded)], pa.int32())})
 
-    return docs.mapInArrow(split, "lang string, words array<string>, codes binary, length int")
+    return docs.mapInArrow(split, "lang string, words string, codes binary, length int")
 
 
 def _hashes(lang: str, words: Iterable[str]) -> np.ndarray:
@@ -103,8 +105,9 @@ def frequent_filter(phrases: DataFrame, size: int, bits: int = FILTER_BITS) -> n
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes = [_joined(_hashes(lang, phrase.split(" ")), size)[0] for lang, phrase in zip(batch["lang"], batch["phrase"])]
-            yield pd.DataFrame({"hash": np.array(hashes, np.uint64).view(np.int64)})
+            for lang, same in batch.groupby("lang")["phrase"]:
+                hashes = _joined(_hashes(lang, " ".join(same).split(" ")), size)[::size]
+                yield pd.DataFrame({"hash": hashes.astype(np.int64)})
 
     return _bit_map(phrases.select("lang", "phrase").mapInPandas(place, "hash long"), bits)
 
@@ -114,12 +117,12 @@ def _frequent(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str], np.ndarray]]:
     """The rows of a relation of occurrences, one in memory at a time."""
     for batch in batches:
         for lang, words, codes, length in zip(*(batch.column(c) for c in ("lang", "words", "codes", "length"))):
             codes = pa.decompress(codes.as_buffer(), 4 * length.as_py(), CODEC)
-            yield lang.as_py(), words.values, np.frombuffer(codes, np.int32).astype(np.int64)
+            yield lang.as_py(), words.as_py().split(" "), np.frombuffer(codes, np.int32).astype(np.int64)
 
 
 def _counts(lang: str, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
@@ -148,7 +151,7 @@ def likely_filter(relation: DataFrame, size: int, shorter: np.ndarray, words: in
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in _blocks(batches):
-            hashes = _hashes(lang, words.to_pylist())[codes]
+            hashes = _hashes(lang, words)[codes]
             found, n = np.unique(_joined(hashes, size)[_neighbours(hashes, codes, size, marks.value)] % values, return_counts=True)
             parts, begin = np.unique(found // SPAN, return_index=True)
             ends = np.append(begin, len(found)) * 4
@@ -182,15 +185,18 @@ def count_phrases(relation: DataFrame, size: int, shorter: np.ndarray, same: np.
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shorter, same = marks.value
         for lang, words, codes in _blocks(batches):
-            hashes = _hashes(lang, words.to_pylist())[codes]
+            hashes = _hashes(lang, words)[codes]
             at = _neighbours(hashes, codes, size, shorter)
             if same is not None:
                 at = at[_frequent(_joined(hashes, size)[at], same)]
             name = codes[at]
             for i in range(1, size):
                 name = pd.factorize(name * len(words) + codes[at + i])[0]
-            _, first, n = np.unique(name, return_index=True, return_counts=True)
-            phrases = pc.binary_join_element_wise(*(words.take(pa.array(codes[at[first] + i])) for i in range(size)), " ")
+            n = np.bincount(name)
+            place = np.zeros(len(n), np.int64)
+            place[name] = at  # any one of a phrase's places
+            texts = pa.array(words, pa.string())
+            phrases = pc.binary_join_element_wise(*(texts.take(pa.array(codes[place + i])) for i in range(size)), " ")
             yield _counts(lang, phrases, n)
 
     counted = relation.mapInArrow(join, "lang string, phrase string, n long")
@@ -203,7 +209,7 @@ def count_words(relation: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in _blocks(batches):
             n = np.bincount(codes, minlength=len(words))[1:]
-            yield _counts(lang, words[1:], n)
+            yield _counts(lang, pa.array(words[1:], pa.string()), n)
 
     counted = relation.mapInArrow(count, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))

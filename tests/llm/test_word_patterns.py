@@ -125,6 +125,19 @@ def test_rare_phrases_of_frequent_pairs_do_not_leave_a_task(spark, monkeypatch):
     assert left[3] == {"d e f"}
 
 
+def test_distinct_words_of_a_portion_are_stored_as_one_string(spark):
+    rows = phrases.occurrences(docs(spark, ["B a, a\u2003é  b", None, ""], ["en", "de", "de"]).select("lang", "text")).collect()
+    assert {r.lang: r.words.split(" ") for r in rows} == {"en": [".", "b", "a", "a\u2003é"], "de": ["."]}
+
+
+def test_the_filter_knows_the_phrases_of_every_language(spark):
+    known = [("en", "a b"), ("de", "b c"), ("en", "é d"), ("de", "a a")]
+    marks = phrases.frequent_filter(spark.createDataFrame(known, "lang string, phrase string").coalesce(1), 2)
+    asked = [(lang, f"{a} {b}") for lang in ("en", "de") for a in "abcdé" for b in "abcdé"]
+    found = [x for x in asked if phrases._frequent(phrases._joined(phrases._hashes(x[0], x[1].split(" ")), 2), marks)[0]]
+    assert sorted(found) == sorted(known)
+
+
 def test_words_of_a_portion_take_little_more_memory_than_its_text():
     text = " ".join(f"w{i % 5000}," if i % 9 == 0 else f"w{i % 5000}" for i in range(400_000)).encode()
     tracemalloc.start()
