op10_exact_top_k: rank all queries of a block together

Symptom: The search used far more Python time than its matrix products need.
Evidence: Of 1.5 s for one task's 8,500 rows and 513 queries, the products took 0.14 s. The rest went into choosing and merging the best rows in a Python loop over the queries, into partial sorts along the wrong axis of the score matrix and into copies of it; each query's rows then left the task as a batch of their own.
Fix: A task names, scores and ranks the rows of up to 512 queries at once and returns them together. The three phases and exact scores are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 189 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 1833 -> 1087 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 55 -> 29 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 185 -> 164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -34,6 +34,7 @@ SCALE = 1024
 LISTS = 4
 QUERY_ROWS = 4096
 SCORE_ROWS = 2048
+SCORE_QUERIES = 512
 FLOAT_EXACT = 1 << 53
 
 
@@ -56,18 +57,10 @@ def _matrix(vectors: list, width: int) -> np.ndarray:
     return out
 
 
-def _products(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """Exact integer products; in floating point only where that is exact."""
-    if not rows.size or not queries.size:
-        return np.zeros((len(rows), len(queries)), np.int64)
-    if int(np.abs(rows).max()) * int(np.abs(queries).max()) * rows.shape[1] < FLOAT_EXACT:
-        return (rows.astype(np.float64) @ queries.astype(np.float64).T).astype(np.int64)
-    return rows @ queries.T
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, ties to the smaller id."""
-    return np.lexsort((ids, -scores))[:k]
+def _best(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Each query's k highest scores, ties to the smaller id; an id counts once, with its best score."""
+    falling = found.sort_values(["score", "vec_id"], ascending=[False, True])
+    return falling.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
 
 
 class _Lists:
@@ -77,8 +70,11 @@ class _Lists:
         self.ids, self.queries, self.k = ids, queries, k
         self.parts = np.array_split(np.arange(queries.shape[1]), min(LISTS, max(1, queries.shape[1])))
 
-    def partial(self, rows: np.ndarray) -> list[np.ndarray]:
-        return [_products(rows[:, p], self.queries[:, p]) for p in self.parts]
+    def partial(self, rows: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
+        """By list, the exact score of each query and row; as floats only where their sums are exact too."""
+        largest = int(np.abs(rows).max(initial=0)) * int(np.abs(queries).max(initial=0)) * rows.shape[1]
+        kind = np.float64 if largest < FLOAT_EXACT else np.int64
+        return [queries[:, p].astype(kind) @ rows[:, p].astype(kind).T for p in self.parts]
 
     def chunks(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -86,46 +82,34 @@ class _Lists:
                 some = batch.iloc[at : at + SCORE_ROWS]
                 yield some["vec_id"].to_numpy(np.int64), _matrix(some["vector"].tolist(), self.queries.shape[1])
 
-    def keep_best(self, best: list, found: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> None:
-        for q, ids, scores in found:
-            ids, scores = np.concatenate([best[q][0], ids]), np.concatenate([best[q][1], scores])
-            falling = np.argsort(-scores, kind="stable")
-            ids, scores = ids[falling], scores[falling]
-            ids, first = np.unique(ids, return_index=True)
-            top = _best(scores[first], ids, self.k)
-            best[q] = (ids[top], scores[first][top])
-
-    def leaders(self, ids: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Phase 1: rows that lead any list, with their full scores."""
-        lists = self.partial(rows)
-        total = sum(lists)
-        top = min(self.k + 1, len(ids))
-        heads = np.concatenate([np.argpartition(-x, top - 1, axis=0)[:top] for x in lists])
-        for q in range(len(self.ids)):
-            some = np.unique(heads[:, q])
-            some = some[ids[some] != self.ids[q]]
-            yield q, ids[some], total[some, q]
-
-    def sufficient(self, ids: np.ndarray, rows: np.ndarray, cutoff: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Phases 2 and 3: entries at the uniform threshold, scored in full."""
-        lists = self.partial(rows)
-        threshold = np.floor(cutoff / len(lists))
-        reached = reduce(np.logical_or, [x >= threshold for x in lists])
-        for q in np.flatnonzero(reached.any(axis=0)):
-            some = np.flatnonzero(reached[:, q] & (ids != self.ids[q]))
-            scores = sum(x[some, q] for x in lists)
-            some, scores = some[scores >= cutoff[q]], scores[scores >= cutoff[q]]
-            if len(some):
-                yield int(q), ids[some], scores
+    def leaders(self, lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Phase 1: queries and the rows that lead any of their lists."""
+        queries, rows = lists[0].shape
+        top = min(self.k + 1, rows)
+        heads = np.concatenate([np.argpartition(x, rows - top, axis=1)[:, rows - top :] for x in lists], axis=1)
+        return np.repeat(np.arange(queries), heads.shape[1]), heads.ravel()
+
+    def sufficient(self, lists: list[np.ndarray], cutoff: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phase 2: queries and the rows that reach the uniform threshold in any of their lists."""
+        threshold = np.floor(cutoff / len(lists))[:, None]
+        return np.nonzero(reduce(np.logical_or, [x >= threshold for x in lists]))
 
     def run(self, batches: Iterator[pd.DataFrame], cutoff: np.ndarray | None) -> Iterator[pd.DataFrame]:
-        empty = (np.zeros(0, np.int64), np.zeros(0, np.int64))
-        best = [empty] * len(self.ids)
+        """The best of the rows that phase 1, or with a ``cutoff`` phase 2, names; they alone are scored in full."""
+        starts = range(0, len(self.ids), SCORE_QUERIES)
+        best = dict.fromkeys(starts, pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64))
         for ids, rows in self.chunks(batches):
-            self.keep_best(best, self.leaders(ids, rows) if cutoff is None else self.sufficient(ids, rows, cutoff))
-        for q, (ids, scores) in enumerate(best):
-            if len(ids):
-                yield pd.DataFrame({"query_id": self.ids[q], "vec_id": ids, "score": scores})
+            for at in starts:
+                some = slice(at, at + SCORE_QUERIES)
+                lists = self.partial(rows, self.queries[some])
+                query, row = self.leaders(lists) if cutoff is None else self.sufficient(lists, cutoff[some])
+                scores = sum(x[query, row] for x in lists)
+                kept = self.ids[some][query] != ids[row]
+                if cutoff is not None:
+                    kept &= scores >= cutoff[some][query]
+                found = pd.DataFrame({"query_id": self.ids[some][query[kept]], "vec_id": ids[row[kept]], "score": scores[kept].astype(np.int64)})
+                best[at] = _best(pd.concat([best[at], found]), self.k)
+        yield from best.values()
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

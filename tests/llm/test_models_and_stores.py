@@ -8,6 +8,7 @@ import time
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from postlytics.llm import html_text, mixing, quality, topk, toxicity, warc
@@ -130,6 +131,45 @@ def test_copies_of_a_vector_in_several_partitions_count_once(spark):
     assert [r.vec_id for r in got] == list(range(29, 19, -1))
 
 
+def plain_top(vectors, queries, k):
+    """Every pair scored by itself; an id that comes twice has its best score."""
+    best = {}
+    for q, asked in queries.items():
+        for i, v in vectors:
+            if i != q:
+                score = sum(a * b for a, b in zip(asked, v))
+                best[q, i] = max(score, best.get((q, i), score))
+    return sorted((q, n, i, -s) for q in queries for n, (s, i) in enumerate(sorted((-s, i) for (p, i), s in best.items() if p == q)[:k], 1))
+
+
+@pytest.mark.parametrize("largest", [900, 1 << 28])
+def test_top_k_of_odd_vectors_matches_single_products(spark, monkeypatch, largest):
+    monkeypatch.setattr(topk, "SCORE_ROWS", 16)
+    monkeypatch.setattr(topk, "SCORE_QUERIES", 3)
+    draw = np.random.default_rng(6)
+    # Copies, ids with two vectors, short and empty vectors, and products past the exact range of floats.
+    vectors = [(i % 90, draw.integers(-largest, largest, draw.integers(0, 7)).tolist()) for i in range(120)] + [(100 + i, [largest, 5]) for i in range(30)]
+    queries = {q: v for q, v in vectors[90:] if q % 4 == 0}
+    schema = "vec_id long, vector array<long>"
+    width = max(map(len, queries.values()))
+    rows = spark.createDataFrame(vectors, schema).repartition(3)
+    got = sorted(map(tuple, topk.top_k(rows, spark.createDataFrame(list(queries.items()), schema), k=7).collect()))
+    assert got == plain_top([(i, v[:width]) for i, v in vectors], queries, 7)
+
+
+def test_a_task_returns_its_scores_in_few_frames():
+    ids = np.arange(300)
+    vectors = np.stack([ids, ids[::-1]], axis=1)
+    lists = topk._Lists(ids, vectors, 5)
+    frames = list(lists.run(iter([pd.DataFrame({"vec_id": ids, "vector": list(vectors)})]), None))
+    assert len(frames) == 1 and len(frames[0]) == 5 * len(ids)
+
+
+def test_top_k_without_queries_or_vectors_gives_no_rows(spark):
+    some = spark.createDataFrame([(1, [1]), (2, [2])], "vec_id long, vector array<long>")
+    assert topk.top_k(some, some.where("false")).count() == topk.top_k(some.where("false"), some).count() == 0
+
+
 def mix_rows(spark, sizes):
     rows = [(n, "a b c d", source) for n, source in enumerate(s for s, count in sizes.items() for _ in range(count))]
     return spark.createDataFrame(rows, "doc_id long, text string, source string")
